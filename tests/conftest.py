@@ -54,15 +54,13 @@ def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(spark_df, base: str, sql: str, tol: float = 1e-6):
