@@ -30,21 +30,21 @@ def with_positions(df: DataFrame, order_cols: list, group_cols: list[str] | None
                                                for c in order_cols]
     ordered = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     ordered = reliable_checkpoint(ordered)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    counts = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.min("_mid").alias("_first"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
+    tagged = ordered.select("*", F.spark_partition_id().alias("_wp_pid"),
+                            F.monotonically_increasing_id().alias("_wp_mid"))
+    counts = tagged.groupBy("_wp_pid", *group_cols).agg(F.count(F.lit(1)).alias("_wp_n"),
+                                                      F.min("_wp_mid").alias("_wp_first"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_wp_pid").rowsBetween(
         Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    counts = counts.withColumn("_wp_before", F.coalesce(F.sum("_wp_n").over(earlier), F.lit(0)))
     # null-safe match on the group columns: null labels form a group too
-    counts = counts.select(F.col("_pid").alias("_cpid"),
-                           *[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
-                           "_first", "_before")
-    cond = F.col("_pid") == F.col("_cpid")
+    counts = counts.select(F.col("_wp_pid").alias("_wp_cpid"),
+                           *[F.col(c).alias(f"_wp_g{i}") for i, c in enumerate(group_cols)],
+                           "_wp_first", "_wp_before")
+    cond = F.col("_wp_pid") == F.col("_wp_cpid")
     for i, c in enumerate(group_cols):
-        cond = cond & tagged[c].eqNullSafe(F.col(f"_g{i}"))
+        cond = cond & tagged[c].eqNullSafe(F.col(f"_wp_g{i}"))
     joined = tagged.join(counts, on=cond, how="inner")
-    joined = joined.withColumn(pos_col, F.col("_before") + F.col("_mid") - F.col("_first"))
-    drop = ["_pid", "_cpid", "_mid", "_first", "_before"] + [f"_g{i}" for i in range(len(group_cols))]
+    joined = joined.withColumn(pos_col, F.col("_wp_before") + F.col("_wp_mid") - F.col("_wp_first"))
+    drop = ["_wp_pid", "_wp_cpid", "_wp_mid", "_wp_first", "_wp_before"] + [f"_wp_g{i}" for i in range(len(group_cols))]
     return joined.drop(*drop)
