@@ -74,8 +74,12 @@ def assert_same_rows(spark_df, base: str, sql: str, tol: float = 1e-6):
     got.sort(key=_key)
     exp.sort(key=_key)
     for g, e in zip(got, exp):
-        for a, b in zip(g, e):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), (g, e)
-            else:
-                assert a == b, (g, e)
+        assert _close(g, e, tol), (g, e)
+
+
+def _close(a, b, tol) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
