@@ -141,3 +141,70 @@ def refresh_sentiments(reviews: DataFrame, new_logits: DataFrame,
              .select("product_id", "user_id", "sentiment_score"))
     return (stored.withColumn("origin", F.lit("stored"))
             .unionByName(fresh.withColumn("origin", F.lit("new"))))
+
+
+# Offline scorer lexicon: words that lean a review positive or negative.
+POSITIVE_WORDS = ["love", "loves", "loved", "great", "fun", "excellent", "perfect", "awesome",
+                  "amazing", "sturdy", "happy", "favorite", "best", "good", "enjoy", "enjoyed",
+                  "charming", "cheerful", "durable", "handy", "recommend", "beautiful", "nice"]
+NEGATIVE_WORDS = ["broke", "broken", "bad", "poor", "cheap", "disappointed", "disappointing",
+                  "waste", "missing", "terrible", "awful", "worst", "flimsy", "boring", "return",
+                  "returned", "defective", "useless", "not", "never", "hate"]
+LOGIT_SCHEMA = ("product_id string, user_id string, logit_neg double, logit_neu double, "
+                "logit_pos double, model_version string, scored_at timestamp")
+
+
+def review_documents(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews as (product_id, user_id, document) to score."""
+    from ..functions.columns import review_document
+    return reviews.select(F.col("parent_asin").alias("product_id"), "user_id",
+                          review_document("title", "text").alias("document")).distinct()
+
+
+def score_lexicon(docs: DataFrame, model_version: str = "lexicon-1") -> DataFrame:
+    """Offline classifier: logits from counts of positive and negative words, in the JVM.
+
+    Stands in for an external model with the same output; it reads the
+    whole document.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.col("document")), F.lit(r"[\p{L}']+"), 0)
+    pos = F.size(F.filter(tokens, lambda t: F.array_contains(
+        F.array(*[F.lit(w) for w in POSITIVE_WORDS]), t)))
+    neg = F.size(F.filter(tokens, lambda t: F.array_contains(
+        F.array(*[F.lit(w) for w in NEGATIVE_WORDS]), t)))
+    return docs.select("product_id", "user_id", (F.lit(0.7) * neg).alias("logit_neg"),
+                       F.lit(0.5).alias("logit_neu"), (F.lit(0.7) * pos).alias("logit_pos"),
+                       F.lit(model_version).alias("model_version"),
+                       F.current_timestamp().alias("scored_at"))
+
+
+def score_with(docs: DataFrame, scorer, model_version: str, batch_size: int = 500) -> DataFrame:
+    """Run a caller's classifier over documents in batches, one logit row per document.
+
+    ``scorer(documents: pandas.Series) -> array of shape (n, 3)`` returns
+    negative, neutral and positive logits. A failing batch is left out (its
+    pairs stay unscored and are retried by the next refresh).
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(LOGIT_SCHEMA)
+
+    def call(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start:start + batch_size]
+                try:
+                    logits = scorer(part["document"].reset_index(drop=True))
+                except Exception:
+                    continue
+                yield pd.DataFrame({
+                    "product_id": part["product_id"].to_numpy(),
+                    "user_id": part["user_id"].to_numpy(),
+                    "logit_neg": [float(x[0]) for x in logits],
+                    "logit_neu": [float(x[1]) for x in logits],
+                    "logit_pos": [float(x[2]) for x in logits],
+                    "model_version": model_version,
+                    "scored_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
+
+    return docs.mapInPandas(call, schema)

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import reliable_checkpoint
+
 DEFAULT_BLOCK_ROWS = 2048
 
 
@@ -198,3 +200,100 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     ranked = partial.withColumn("rank", F.row_number().over(w))
     ranked = ranked.join(depths, "seed_id").filter(F.col("rank") <= F.col("_depth"))
     return ranked.select("seed_id", "side", "rank", "neighbour_id", "sim", "score")
+
+
+SIGNATURE_BITS = 48
+
+
+def _signatures(items: DataFrame, tables: int, seed: int) -> DataFrame:
+    """Random-hyperplane signatures: one ``SIGNATURE_BITS``-bit key per table per item."""
+    schema = T.StructType([T.StructField("id", T.StringType()),
+                           T.StructField("vec", T.ArrayType(T.DoubleType())),
+                           T.StructField("sig", T.ArrayType(T.LongType()))])
+
+    def sign(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            mat = _matrix(pdf, False, None)
+            rng = np.random.default_rng(seed + mat.shape[1])
+            planes = rng.standard_normal((tables, SIGNATURE_BITS, mat.shape[1]))
+            weights = (1 << np.arange(SIGNATURE_BITS - 1, -1, -1, dtype=np.int64))
+            sigs = []
+            for t in range(tables):
+                bits = (mat @ planes[t].T) > 0
+                sigs.append(bits.astype(np.int64) @ weights)
+            sig = np.stack(sigs, axis=1)
+            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "sig": list(sig)})
+
+    return items.mapInPandas(sign, schema)
+
+
+def approx_top_neighbours(items: DataFrame, n: int = 8, tables: int = 12,
+                          max_bucket: int = 1024, seed: int = 17) -> DataFrame:
+    """Approximate top ``n`` neighbours per item with exact scores (random-hyperplane LSH).
+
+    Items are bucketed by signature prefixes in ``tables`` independent
+    tables; only items sharing a bucket are compared, with one exact matrix
+    product per bucket. Prefix length adapts per bucket: a bucket larger
+    than ``max_bucket`` is split by more signature bits, so no bucket holds
+    more than ``max_bucket`` items unless their signatures are identical,
+    in which case it is split into hash chunks. Items without a usable
+    (non-zero) vector are left out. Output: seed_id, rank, neighbour_id, sim.
+    """
+    usable = items.filter(F.col("vec").isNotNull() & F.exists(
+        "vec", lambda x: x != F.lit(0.0)))
+    total = usable.count()
+    if total == 0:
+        return usable.sparkSession.createDataFrame(
+            [], "seed_id string, rank int, neighbour_id string, sim double")
+    k = max(1, min(SIGNATURE_BITS, math.ceil(math.log2(max(2, total / max_bucket))) + 1))
+    sig = _signatures(usable, tables, seed)
+    rows = sig.select("id", "vec", F.posexplode("sig").alias("tbl", "sig"))
+    rows = rows.withColumn("bits", F.lit(k))
+    step = 4
+    settled = None
+    while True:
+        keyed = rows.withColumn("bucket", F.expr(
+            f"shiftrightunsigned(sig, {SIGNATURE_BITS} - bits)"))
+        sizes = keyed.groupBy("tbl", "bits", "bucket").agg(F.count(F.lit(1)).alias("_sz"))
+        keyed = keyed.join(sizes, ["tbl", "bits", "bucket"])
+        small = keyed.filter((F.col("_sz") <= max_bucket)
+                             | (F.col("bits") >= SIGNATURE_BITS))
+        settled = small if settled is None else settled.unionByName(small)
+        big = keyed.filter((F.col("_sz") > max_bucket) & (F.col("bits") < SIGNATURE_BITS))
+        big = big.drop("bucket", "_sz").withColumn(
+            "bits", F.least(F.col("bits") + step, F.lit(SIGNATURE_BITS)))
+        big = reliable_checkpoint(big)
+        if big.isEmpty():
+            break
+        rows = big
+    chunks = F.when(F.col("_sz") > max_bucket,
+                    F.pmod(F.xxhash64("id"), F.ceil(F.col("_sz") / max_bucket))).otherwise(0)
+    grouped = settled.withColumn("_chunk", chunks.cast("long")).select(
+        "tbl", "bits", "bucket", "_chunk", "id", "vec")
+    out_schema = T.StructType([T.StructField("seed_id", T.StringType()),
+                               T.StructField("neighbour_id", T.StringType()),
+                               T.StructField("sim", T.DoubleType())])
+
+    def best_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < 2:
+            return pd.DataFrame({"seed_id": [], "neighbour_id": [], "sim": []})
+        mat = _matrix(pdf, False, None)
+        ids = pdf["id"].to_numpy(dtype=object)
+        _, id_rank = np.unique(ids.astype(str), return_inverse=True)
+        sim = _sims(mat, mat)
+        score = sim.copy()
+        np.fill_diagonal(score, -1.0)
+        ranks = np.broadcast_to(id_rank, score.shape)
+        order = np.lexsort((ranks, -score), axis=1)[:, :min(n, len(pdf) - 1)]
+        r = np.repeat(np.arange(len(pdf)), order.shape[1])
+        c = order.ravel()
+        return pd.DataFrame({"seed_id": ids[r], "neighbour_id": ids[c], "sim": sim[r, c]})
+
+    found = grouped.groupBy("tbl", "bits", "bucket", "_chunk").applyInPandas(
+        best_in_bucket, out_schema)
+    found = found.dropDuplicates(["seed_id", "neighbour_id"])
+    w = Window.partitionBy("seed_id").orderBy(F.desc("sim"), F.asc("neighbour_id"))
+    ranked = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return ranked.select("seed_id", F.col("rank").cast("int"), "neighbour_id", "sim")

@@ -120,3 +120,53 @@ def read_vector_file(spark: SparkSession, path: str) -> DataFrame:
 def read_vector_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON lines ``{"productid": ..., "vector": [...]}``, split across tasks."""
     return spark.read.schema(VECTOR_FILE_SCHEMA).json(path)
+
+
+EMBED_SCHEMA = T.StructType([T.StructField("productid", T.StringType()),
+                             T.StructField("field", T.StringType()),
+                             T.StructField("embedded_at", T.TimestampType()),
+                             T.StructField("vector", T.ArrayType(T.DoubleType()))])
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+
+
+def embed_hashed(products: DataFrame, field: str = "description", dim: int = 32) -> DataFrame:
+    """Offline encoder: hashed bag of words, L2-normalised, computed in the JVM.
+
+    Stands in for an external text encoder with the same output shape.
+    """
+    from pyspark.ml.feature import HashingTF, Normalizer
+    from pyspark.ml.functions import vector_to_array
+
+    rows = products.filter(F.col(field).isNotNull()).select(
+        "productid", F.regexp_extract_all(F.lower(F.col(field)), F.lit(TOKEN_PATTERN), 0)
+        .alias("_tokens"))
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(rows)
+    unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
+    return unit.select("productid", F.lit(field).alias("field"),
+                       F.current_timestamp().alias("embedded_at"),
+                       vector_to_array("_unit").alias("vector"))
+
+
+def embed_with(products: DataFrame, encoder, field: str = "description",
+               batch_size: int = 50) -> DataFrame:
+    """Encode ``field`` of every product with a caller's encoder, ``batch_size`` texts per call.
+
+    ``encoder(texts: pandas.Series) -> list of float sequences`` is loaded
+    once per task by the caller's closure. Rows whose batch fails are left
+    out, so a rerun picks them up.
+    """
+    rows = products.filter(F.col(field).isNotNull()).select("productid", F.col(field).alias("_t"))
+
+    def call(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start:start + batch_size]
+                try:
+                    vecs = [list(map(float, v)) for v in encoder(part["_t"].reset_index(drop=True))]
+                except Exception:
+                    continue
+                yield pd.DataFrame({"productid": part["productid"].to_numpy(), "field": field,
+                                    "embedded_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                                    "vector": vecs})
+
+    return rows.mapInPandas(call, EMBED_SCHEMA)

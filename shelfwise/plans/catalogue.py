@@ -241,3 +241,17 @@ def run_catalogue_refresh(spark: SparkSession, products: DataFrame, phrases: Dat
     report["removed"] = removed.count()
     report["stages"] = stages
     return report
+
+
+def page_rows(spark: SparkSession, base: str, size: int = 500, number: int = 0) -> DataFrame:
+    """Page ``number`` of the catalogue ordered by product id, ``size`` rows per page."""
+    from ..operators.relational import page
+    rows = read_table(spark, base, "products", ["productid", "title", "store"])
+    return page(rows, "productid", size, number).select("pos", "productid", "title", "store")
+
+
+PAGE_ROWS_SQL = """
+SELECT pos, productid, title, store FROM (
+  SELECT row_number() OVER (ORDER BY productid) - 1 AS pos, productid, title, store
+  FROM products) WHERE pos < 500
+"""

@@ -136,3 +136,68 @@ def approx_reviewers_per_product(spark: SparkSession, base: str) -> DataFrame:
     from ..operators.relational import approx_distinct_per_key
     return approx_distinct_per_key(read_table(spark, base, "reviews", ["parent_asin", "user_id"]),
                                    "parent_asin", "user_id", "approx_reviewers", "review_rows")
+
+
+def ingest_raw_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Typed, validated, de-duplicated reviews with their scoring document."""
+    from ..operators.ingest import validate_reviews
+    from ..sources.tables import read_raw_reviews, table_path
+    valid, _ = validate_reviews(read_raw_reviews(spark, table_path(base, "reviews")))
+    return valid
+
+
+INGEST_RAW_REVIEWS_SQL = """
+SELECT DISTINCT rating, title, text, images, asin, parent_asin, user_id, ts, helpful_vote,
+       verified_purchase, coalesce(title, '') || chr(10) || chr(10) || coalesce(text, '')
+       AS review_document
+FROM reviews
+WHERE rating >= 1.0 AND rating <= 5.0 AND ts IS NOT NULL
+  AND regexp_replace(asin, '^\\s+|\\s+$', '', 'g') <> ''
+  AND regexp_replace(parent_asin, '^\\s+|\\s+$', '', 'g') <> ''
+  AND regexp_replace(user_id, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+
+def run_ingest_raw_reviews(spark: SparkSession, path: str, table: str, quarantine: str,
+                           fmt: str = "parquet") -> dict:
+    """Read raw review files, write the typed table and the quarantine; return row counts."""
+    from ..operators.ingest import validate_reviews
+    from ..sources.tables import read_raw_reviews
+    raw = read_raw_reviews(spark, path, fmt)
+    valid, rejected = validate_reviews(raw)
+    valid.write.mode("overwrite").parquet(table)
+    rejected.write.mode("overwrite").parquet(quarantine)
+    read = raw.count()
+    kept = spark.read.parquet(table).count()
+    bad = spark.read.parquet(quarantine).count()
+    return {"read": read, "kept": kept, "rejected": bad, "repeated": read - bad - kept}
+
+
+def score_review_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
+    """Class logits per distinct review from the classifier plug point (offline lexicon)."""
+    return sent.score_lexicon(sent.review_documents(read_table(spark, base, "reviews")))
+
+
+def run_refresh_sentiments(spark: SparkSession, reviews: DataFrame, new_logits: DataFrame,
+                           root: str, run_id: str) -> DataFrame:
+    """One incremental sentiment run against the table stored under ``root``.
+
+    The table is the union of its versions (one per run). A run writes only
+    the new rows, as version ``run_id``; a run whose version is complete is
+    not recomputed, so a stopped or repeated run leaves the same table. A
+    missing table starts empty.
+    """
+    from ..session import path_exists
+    from ..sources.sinks import version_done, write_version
+    from ..sources.tables import SENTIMENT_SCHEMA
+    cols = ["product_id", "user_id", "sentiment_score"]
+    if not version_done(spark, root, run_id):
+        if path_exists(spark, root):
+            stored = spark.read.parquet(root).filter(F.col("version") != run_id).select(*cols)
+        else:
+            stored = spark.createDataFrame([], SENTIMENT_SCHEMA)
+        fresh = sent.refresh_sentiments(reviews, new_logits, stored).filter("origin = 'new'")
+        write_version(fresh.select(*cols), root, run_id)
+    table = spark.read.parquet(root)
+    return table.select(*cols, F.when(F.col("version") == run_id, F.lit("new"))
+                        .otherwise(F.lit("stored")).alias("origin"))

@@ -85,3 +85,16 @@ r AS (SELECT a, b, s, row_number() OVER (PARTITION BY a ORDER BY s DESC, b) AS r
 SELECT a AS productid, list(b ORDER BY rk) AS neighbours, list(s ORDER BY rk) AS scores
 FROM r WHERE rk <= 8 GROUP BY a
 """
+
+
+def approx_product_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate top 8 neighbours per product (hyperplane LSH, exact scores)."""
+    from ..operators.similarity import approx_top_neighbours
+    nb = approx_top_neighbours(description_items(spark, base), 8)
+    return nb.select(nb["seed_id"].alias("productid"), "rank", "neighbour_id",
+                     nb["sim"].alias("similarity_score"))
+
+
+def embed_products(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
+    """Vectors of each product's ``field`` from the encoder plug point (offline hashing)."""
+    return vec.embed_hashed(read_table(spark, base, "products"), field)
