@@ -98,3 +98,11 @@ def approx_product_neighbours(spark: SparkSession, base: str) -> DataFrame:
 def embed_products(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Vectors of each product's ``field`` from the encoder plug point (offline hashing)."""
     return vec.embed_hashed(read_table(spark, base, "products"), field)
+
+
+def title_pair_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Edge table of title-vector similarity: every unordered catalogue pair."""
+    return pair_similarity(spark, base, "title")
+
+
+TITLE_PAIR_SIMILARITY_SQL = PAIR_SIMILARITY_SQL.replace("field = 'description'", "field = 'title'")
