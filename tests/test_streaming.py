@@ -66,9 +66,11 @@ def test_totals_stream_survives_restart(spark, base):
     for f in files[:3]:
         os.link(f, os.path.join(src, os.path.basename(f)))
     sm.run_running_totals(sm.request_totals_stream(sm.event_stream(spark, src)), out, ckpt)
-    for f in files[3:]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-        os.utime(os.path.join(src, os.path.basename(f)))
+    later = time.time() + 10
+    for i, f in enumerate(files[3:]):
+        dest = os.path.join(src, os.path.basename(f))
+        os.link(f, dest)
+        os.utime(dest, (later + i, later + i))
     sm.run_running_totals(sm.request_totals_stream(sm.event_stream(spark, src)), out, ckpt)
     got = sm.current_totals(spark, out, ["endpoint", "status"])
     expect = ev.kind_totals(events, "request", ["endpoint", "status"], "requests")
