@@ -40,7 +40,8 @@ def pair_sentiments(logits: DataFrame, rounded: bool = True) -> DataFrame:
     ``rounded`` stores the mean with 8 decimals, as the sentiment table does;
     the trust score uses the exact mean.
     """
-    distinct_rows = logits.select(*LOGIT_COLUMNS).distinct()
+    # one shuffle by pair serves the dedupe and the per-pair mean
+    distinct_rows = logits.select(*LOGIT_COLUMNS).repartition("product_id", "user_id").distinct()
     scored = distinct_rows.select(
         "product_id", "user_id",
         sentiment_from_logits("logit_neg", "logit_neu", "logit_pos").alias("s"))
@@ -57,6 +58,8 @@ def distinct_review_votes(reviews: DataFrame) -> DataFrame:
     """
     fp = row_fingerprint(REVIEW_COLUMNS)
     keyed = reviews.select("parent_asin", "user_id", "helpful_vote", *fp)
+    # one shuffle by pair serves the dedupe, the per-pair sums and the sentiment join
+    keyed = keyed.repartition("parent_asin", "user_id")
     return keyed.distinct().select("parent_asin", "user_id", "helpful_vote")
 
 

@@ -37,9 +37,15 @@ DEFAULT_BLOCK_ROWS = 2048
 
 
 def block_count(items: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    """Number of blocks so that a block holds about ``block_rows`` items."""
+    """Number of blocks: about ``block_rows`` items per block, and at least enough
+    block pairs (B*(B+1)/2) to give every core of the cluster a group."""
     n = items.count()
-    return max(1, math.ceil(n / block_rows))
+    by_size = max(1, math.ceil(n / block_rows))
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    by_cores = 1
+    while by_cores * (by_cores + 1) // 2 < cores and by_cores < max(1, n):
+        by_cores += 1
+    return max(by_size, by_cores)
 
 
 def _replicate(items: DataFrame, blocks: int) -> DataFrame:
@@ -148,7 +154,8 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                                T.StructField("side", T.StringType()),
                                T.StructField("neighbour_id", T.StringType()),
                                T.StructField("sim", T.DoubleType()),
-                               T.StructField("score", T.DoubleType())])
+                               T.StructField("score", T.DoubleType()),
+                               T.StructField("_depth", T.IntegerType())])
 
     def best_in_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
         lb, rb = int(pdf["_lb"].iloc[0]), int(pdf["_rb"].iloc[0])
@@ -185,20 +192,20 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                 out.append(pd.DataFrame({
                     "seed_id": ids[seeds][r], "side": side,
                     "neighbour_id": ids[cands][order[r, c]],
-                    "sim": s_sim[r, c], "score": s_score[r, c]}))
+                    "sim": s_sim[r, c], "score": s_score[r, c],
+                    "_depth": depth[seeds][r].astype("int32")}))
         if not out:
-            return pd.DataFrame({c: pd.Series(dtype=object if c in ("seed_id", "side",
-                                                                    "neighbour_id") else float)
-                                 for c in ["seed_id", "side", "neighbour_id", "sim", "score"]})
+            return pd.DataFrame({"seed_id": pd.Series(dtype=object),
+                                 "side": pd.Series(dtype=object),
+                                 "neighbour_id": pd.Series(dtype=object),
+                                 "sim": pd.Series(dtype=float), "score": pd.Series(dtype=float),
+                                 "_depth": pd.Series(dtype="int32")})
         return pd.concat(out, ignore_index=True)
 
     partial = rep.groupBy("_lb", "_rb").applyInPandas(best_in_block_pair, out_schema)
-    depths = items.select(F.col("id").alias("seed_id"),
-                          F.col(depth_col).cast("int").alias("_depth")).filter(
-        F.col("_depth").isNotNull())
     w = Window.partitionBy("seed_id", "side").orderBy(F.desc("score"), F.asc("neighbour_id"))
     ranked = partial.withColumn("rank", F.row_number().over(w))
-    ranked = ranked.join(depths, "seed_id").filter(F.col("rank") <= F.col("_depth"))
+    ranked = ranked.filter(F.col("rank") <= F.col("_depth"))
     return ranked.select("seed_id", "side", "rank", "neighbour_id", "sim", "score")
 
 

@@ -2,20 +2,25 @@
 
 Each micro-batch is handled by ``foreachBatch``:
 
-1. its rows are staged under ``staged/batch=<id>`` (items without a product
-   id go to ``quarantine/batch=<id>``);
-2. requests are *closed* once the latest submission time seen, minus
+1. items without a product id go to ``quarantine/batch=<id>``; items of a
+   request that was already decided (they arrived later than the lateness
+   bound) are quarantined too, never applied twice;
+2. the batch's items join the *open pool* carried over from the previous
+   batch (requests not yet decided), so a batch reads only recent rows, not
+   the whole history;
+3. requests are *closed* once the latest submission time seen, minus
    ``lateness``, passes their earliest submission: all their items have
    arrived, and so have those of every request ordered before them;
-3. closed, undecided requests are decided with the batch rule
-   (``insert_ratings`` in reject mode) against the stored ratings plus the
-   rows inserted by earlier micro-batches, and the decisions and inserted
-   rows are written under ``decisions/batch=<id>`` and ``inserted/batch=<id>``.
-
-Every write of batch ``id`` reads only outputs of earlier batches and
-overwrites its own folders, so a replayed micro-batch gives the same
-result. When the source is drained, a final step decides every request
-still open. The inserted rows then equal one batch run over all requests.
+4. closed requests are decided with the batch rule (``insert_ratings`` in
+   reject mode) against the stored ratings plus the rows inserted by earlier
+   micro-batches; inserted rows, decisions and the remaining open pool are
+   written under ``inserted/``, ``decisions/`` and ``open/`` as ``batch=<id>``,
+   with the latest submission time seen under ``horizon/``.
+
+Batch ``id`` reads only outputs of earlier batches and overwrites its own
+folders, so a replayed micro-batch gives the same result. When the source is
+drained, a final step decides every request still open; the inserted rows
+then equal one batch run over all requests.
 """
 
 from __future__ import annotations
@@ -30,6 +35,12 @@ from ..sources.tables import SCHEMAS
 LATENESS_SECONDS = 3 * 3600
 FINAL = 2 ** 31 - 1  # batch label of the step that closes every remaining request
 
+_INSERTED = ("request_id bigint, user_id string, parent_asin string, rating double, "
+             "favorite boolean, review_id bigint")
+_DECIDED = "request_id bigint, inserted boolean"
+_REQUEST = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                     for f in SCHEMAS["rating_requests"].fields)
+
 
 def rating_request_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream of rating submissions from the files in ``path`` (explicit schema)."""
@@ -37,53 +48,73 @@ def rating_request_stream(spark: SparkSession, path: str, files_per_trigger: int
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def _read_before(spark: SparkSession, root: str, part: str, batch_id: int,
-                 schema: str) -> DataFrame:
+def _before(spark: SparkSession, root: str, part: str, batch_id: int, schema: str) -> DataFrame:
+    """Union of ``part`` outputs of batches before ``batch_id``."""
     path = f"{root}/{part}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.filter(F.col("batch") < batch_id).drop("batch")
+    return spark.read.parquet(path).filter(F.col("batch") < batch_id).drop("batch")
 
 
-_INSERTED = ("request_id bigint, user_id string, parent_asin string, rating double, "
-             "favorite boolean, review_id bigint")
-_DECIDED = "request_id bigint, inserted boolean"
-_STAGED = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                    for f in SCHEMAS["rating_requests"].fields)
+def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int,
+                   schema: str) -> DataFrame:
+    """The ``part`` output of the latest batch before ``batch_id`` (a snapshot)."""
+    path = f"{root}/{part}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path).filter(F.col("batch") < batch_id)
+    last = df.agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return df.filter(F.col("batch") == last).drop("batch")
 
 
 def process_batch(spark: SparkSession, stored: DataFrame, root: str, batch: DataFrame | None,
                   batch_id: int, lateness_seconds: int | None = LATENESS_SECONDS) -> None:
-    """Stage one micro-batch and decide the requests it closes (``lateness_seconds=None``
-    closes all)."""
+    """Handle one micro-batch (``batch=None`` with ``lateness_seconds=None`` closes all)."""
     root = root.rstrip("/")
+    decided = _before(spark, root, "decisions", batch_id, _DECIDED).select("request_id")
+    pool = _latest_before(spark, root, "open", batch_id, _REQUEST)
+    previous_horizon = _latest_before(spark, root, "horizon", batch_id,
+                                      "horizon timestamp").agg(F.max("horizon")).first()[0]
     if batch is not None:
-        batch.filter(F.col("parent_asin").isNotNull()).write.mode("overwrite").parquet(
-            f"{root}/staged/batch={batch_id}")
-        batch.filter(F.col("parent_asin").isNull()).withColumn(
-            "reason", F.lit("missing parent_asin")).write.mode("overwrite").parquet(
-            f"{root}/quarantine/batch={batch_id}")
-    staged = _read_before(spark, root, "staged", batch_id + 1, _STAGED)
-    decided = _read_before(spark, root, "decisions", batch_id, _DECIDED)
-    inserted = _read_before(spark, root, "inserted", batch_id, _INSERTED)
-    items = request_items(staged).join(decided.select("request_id"), "request_id", "left_anti")
-    if lateness_seconds is not None:
-        horizon = staged.agg(F.max("submitted_at")).first()[0]
-        if horizon is None:
-            return
-        cut = F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-        items = items.filter(F.col("_first") < cut)
+        fresh = batch.select(*SCHEMAS["rating_requests"].fieldNames())
+        late = fresh.join(decided, "request_id", "left_semi")
+        quarantine = (fresh.filter(F.col("parent_asin").isNull())
+                      .withColumn("reason", F.lit("missing parent_asin"))
+                      .unionByName(late.filter(F.col("parent_asin").isNotNull())
+                                   .withColumn("reason", F.lit("request already decided"))))
+        quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        fresh = fresh.filter(F.col("parent_asin").isNotNull()).join(
+            decided, "request_id", "left_anti")
+        pool = pool.unionByName(fresh)
+    horizon = pool.agg(F.max("submitted_at")).first()[0]
+    if previous_horizon is not None and (horizon is None or previous_horizon > horizon):
+        horizon = previous_horizon
+    firsts = request_items(pool).select("request_id", "_first").distinct()
+    if lateness_seconds is None:
+        closing = firsts.select("request_id")
+    elif horizon is None:
+        closing = firsts.select("request_id").limit(0)
+    else:
+        cut = F.lit(horizon).cast("timestamp") - F.expr(
+            f"INTERVAL {int(lateness_seconds)} SECONDS")
+        closing = firsts.filter(F.col("_first") < cut).select("request_id")
+    closed_items = pool.join(closing, "request_id", "left_semi")
     prior = stored.select("review_id", "user_id", "parent_asin").unionByName(
-        inserted.select("review_id", "user_id", "parent_asin"))
-    open_requests = items.drop("_first")
-    rows = insert_ratings(prior, open_requests, "reject")
+        _before(spark, root, "inserted", batch_id, _INSERTED).select(
+            "review_id", "user_id", "parent_asin"))
+    rows = insert_ratings(prior, closed_items, "reject")
     rows.write.mode("overwrite").parquet(f"{root}/inserted/batch={batch_id}")
     done = spark.read.parquet(f"{root}/inserted/batch={batch_id}").select(
         "request_id").distinct().withColumn("inserted", F.lit(True))
-    outcome = open_requests.select("request_id").distinct().join(done, "request_id", "left")
-    outcome.select("request_id", F.coalesce("inserted", F.lit(False)).alias("inserted")) \
-        .write.mode("overwrite").parquet(f"{root}/decisions/batch={batch_id}")
+    outcome = closing.join(done, "request_id", "left").select(
+        "request_id", F.coalesce(F.col("inserted"), F.lit(False)).alias("inserted"))
+    outcome.write.mode("overwrite").parquet(f"{root}/decisions/batch={batch_id}")
+    still_open = pool.join(closing, "request_id", "left_anti")
+    still_open.write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
+    spark.createDataFrame([(horizon,)], "horizon timestamp").write.mode("overwrite").parquet(
+        f"{root}/horizon/batch={batch_id}")
 
 
 def run_rating_ingest(spark: SparkSession, stream: DataFrame, stored: DataFrame, root: str,
