@@ -47,6 +47,18 @@ def softmax3(a, b, c) -> tuple[Column, Column, Column]:
     return ea / total, eb / total, ec / total
 
 
+def combined_score(sim, trust) -> Column:
+    """Similarity plus trust score, a missing trust score counting as 0, 8 decimals."""
+    return round8(col_(sim) + F.coalesce(col_(trust), F.lit(0.0)))
+
+
+def contains_any(text, phrases: list[str]) -> Column:
+    """Sorted phrases of a short list found in the lower-cased text (empty when none)."""
+    low = F.lower(col_(text))
+    arr = F.array(*[F.lit(p) for p in phrases]) if phrases else F.array().cast("array<string>")
+    return F.array_sort(F.filter(arr, lambda p: F.coalesce(F.contains(low, p), F.lit(False))))
+
+
 def sentiment_from_logits(neg, neu, pos) -> Column:
     """Sentiment in [-1, 1]: -p_neg + 0.5*p_neu + p_pos of the softmax, 8 decimals."""
     p_neg, p_neu, p_pos = softmax3(neg, neu, pos)

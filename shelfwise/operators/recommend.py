@@ -127,6 +127,30 @@ def score_lists(lists: DataFrame, seeds: DataFrame, n: int = TOP_N) -> DataFrame
                       F.col("neighbour_id").alias("product_id"), "score")
 
 
+def exclude_rated(cands: DataFrame, ratings: DataFrame, scope: str = "user",
+                  product_col: str = "neighbour_id") -> DataFrame:
+    """Drop candidates already rated: by that user (``scope='user'``) or by anyone.
+
+    Null product ids in the ratings never match (an anti-join, not NOT IN,
+    so one null cannot empty the result).
+    """
+    rated = usable_ratings(ratings)
+    if scope == "user":
+        keys = rated.select("user_id", F.col("parent_asin").alias(product_col)).distinct()
+        return cands.join(keys, ["user_id", product_col], "left_anti")
+    if scope == "anyone":
+        keys = rated.select(F.col("parent_asin").alias(product_col)).distinct()
+        return cands.join(keys, product_col, "left_anti")
+    raise ValueError("scope must be 'user' or 'anyone'")
+
+
+def with_titles(cands: DataFrame, products: DataFrame,
+                product_col: str = "neighbour_id") -> DataFrame:
+    """Candidates with their catalogue title; candidates missing from the catalogue drop."""
+    titles = products.select(F.col("productid").alias(product_col), "title")
+    return cands.join(titles, product_col, "inner")
+
+
 def with_trust(items: DataFrame, trust: DataFrame) -> DataFrame:
     """Attach each candidate's trust score (null when it has none)."""
     return items.join(trust.select(F.col("product_id").alias("id"),

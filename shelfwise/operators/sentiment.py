@@ -69,22 +69,29 @@ def _votes_per_pair(review_votes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"), F.sum(v).alias("sum_v"), F.max(v).alias("max_v"))
 
 
-def _trust_from_pairs(pairs: DataFrame, count_name: str) -> DataFrame:
-    """pairs: product_id, rows (joined rows), s_sum (sum s), sv_sum (sum s*v), max_v."""
+def _trust_from_pairs(pairs: DataFrame, count_name: str, base_weight: float = 1.0) -> DataFrame:
+    """pairs: product_id, rows (joined rows), s_sum (sum s), sv_sum (sum s*v), max_v.
+
+    mean(s * (v/m + w) / (1 + w)) = (sum(s*v)/m + w*sum(s)) / ((1 + w) * n).
+    """
     agg = pairs.groupBy("product_id").agg(
         F.sum("rows").alias(count_name), F.sum("s_sum").alias("s_sum"),
         F.sum("sv_sum").alias("sv_sum"), F.max("max_v").alias("m"))
+    w = F.lit(float(base_weight))
     score = F.when(F.col("m") == 0, F.lit(0.0)).otherwise(
-        (F.col("sv_sum") / F.col("m") + F.col("s_sum")) / (F.lit(2.0) * F.col(count_name)))
+        (F.col("sv_sum") / F.col("m") + w * F.col("s_sum"))
+        / ((F.lit(1.0) + w) * F.col(count_name)))
     return agg.select("product_id", round8(score).alias("trust_score"),
                       F.col(count_name).cast("long").alias(count_name))
 
 
-def trust_scores(reviews: DataFrame, sentiments: DataFrame) -> DataFrame:
+def trust_scores(reviews: DataFrame, sentiments: DataFrame,
+                 base_weight: float = 1.0) -> DataFrame:
     """Trust score per product from distinct reviews and pair sentiments.
 
     sentiments: product_id, user_id, sentiment_score (one row per pair).
-    Products with no review joined to a sentiment are absent.
+    Each review weighs (v/m + base_weight) / (1 + base_weight). Products with
+    no review joined to a sentiment are absent.
     """
     per_pair = _votes_per_pair(distinct_review_votes(reviews))
     joined = per_pair.join(
@@ -95,7 +102,7 @@ def trust_scores(reviews: DataFrame, sentiments: DataFrame) -> DataFrame:
         F.col("parent_asin").alias("product_id"), F.col("n_reviews").alias("rows"),
         (F.col("s") * F.col("n_reviews")).alias("s_sum"),
         (F.col("s") * F.col("sum_v")).alias("sv_sum"), "max_v")
-    return _trust_from_pairs(pairs, "scored_reviews")
+    return _trust_from_pairs(pairs, "scored_reviews", base_weight)
 
 
 def trust_scores_fanout(reviews: DataFrame, logits: DataFrame) -> DataFrame:

@@ -37,37 +37,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY review_id DESC)
 """
 
 
-def recommend_similar(spark: SparkSession, base: str) -> DataFrame:
+def recommend_similar(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 1 for all users (each seed's list cut by product id)."""
-    return rec.recommend_similar(description_items(spark, base), _ratings(spark, base), "id")
+    return rec.recommend_similar(description_items(spark, base, field), _ratings(spark, base), "id")
 
 
-def recommend_similar_by_score(spark: SparkSession, base: str) -> DataFrame:
+def recommend_similar_by_score(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 1 with each seed's list cut by similarity."""
-    return rec.recommend_similar(description_items(spark, base), _ratings(spark, base), "score")
+    return rec.recommend_similar(description_items(spark, base, field), _ratings(spark, base), "score")
 
 
-def recommend_trusted(spark: SparkSession, base: str) -> DataFrame:
+def recommend_trusted(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 2 for all users: similarity plus trust score."""
-    return rec.recommend_trusted(description_items(spark, base), _ratings(spark, base),
+    return rec.recommend_trusted(description_items(spark, base, field), _ratings(spark, base),
                                  _trust(spark, base))
 
 
-def recommend_reranked(spark: SparkSession, base: str) -> DataFrame:
+def recommend_reranked(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 3 for all users with the default ranker."""
-    return rec.recommend_reranked(description_items(spark, base), _ratings(spark, base))
+    return rec.recommend_reranked(description_items(spark, base, field), _ratings(spark, base))
 
 
-def recommend_trusted_reranked(spark: SparkSession, base: str) -> DataFrame:
+def recommend_trusted_reranked(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 4 for all users with the default ranker."""
-    return rec.recommend_trusted_reranked(description_items(spark, base),
+    return rec.recommend_trusted_reranked(description_items(spark, base, field),
                                           _ratings(spark, base), _trust(spark, base))
 
 
 def rerank_with_ranker(spark: SparkSession, base: str) -> DataFrame:
     """Model 3 lists reranked through the ranker plug point (offline ranker by default)."""
     from pyspark.sql import functions as F
-    items = description_items(spark, base)
+    items = description_items(spark, base, field)
     ratings = _ratings(spark, base)
     seeds, rated = rec.user_seeds(ratings), rec.rated_products(ratings)
     cands = rec.cut_by_id(rec.seed_candidates(items, seeds, rated, 16, split_sides=True), 16)

@@ -82,3 +82,44 @@ def test_top_n_per_group_partial_limit_in_plan(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert out.count() == 6
+
+
+def test_small_column_functions(spark):
+    from shelfwise.functions.columns import combined_score, contains_any
+    df = spark.createDataFrame([(0.123456789, None, "A Prat and a NERK"),
+                                (0.5, 0.25, None)], "s double, t double, x string")
+    got = df.select(combined_score("s", "t").alias("c"),
+                    contains_any("x", ["nerk", "prat", "zzz"]).alias("m")).collect()
+    assert got[0]["c"] == 0.12345679 and got[1]["c"] == 0.75
+    assert list(got[0]["m"]) == ["nerk", "prat"] and list(got[1]["m"]) == []
+
+
+def test_exclusion_scopes_and_titles(spark):
+    from shelfwise.operators import recommend as rec
+    cands = spark.createDataFrame([("u1", "p1"), ("u1", "p2"), ("u2", "p1"), ("u2", "p3")],
+                                  "user_id string, neighbour_id string")
+    ratings = spark.createDataFrame([(1, "u1", "p1", 3.0, False), (2, "u3", "p3", 1.0, None),
+                                     (3, "u2", None, 1.0, None)],
+                                    "review_id long, user_id string, parent_asin string, "
+                                    "rating double, favorite boolean")
+    mine = sorted(map(tuple, rec.exclude_rated(cands, ratings, "user").collect()))
+    anyone = sorted(map(tuple, rec.exclude_rated(cands, ratings, "anyone").collect()))
+    assert mine == [("u1", "p2"), ("u2", "p1"), ("u2", "p3")]
+    assert anyone == [("u1", "p2")]
+    products = spark.createDataFrame([("p1", "One"), ("p2", None)], "productid string, title string")
+    titled = sorted(map(tuple, rec.with_titles(cands, products).select(
+        "user_id", "neighbour_id", "title").collect()), key=str)
+    assert titled == sorted([("u1", "p1", "One"), ("u1", "p2", None), ("u2", "p1", "One")], key=str)
+
+
+def test_trust_base_weight(spark):
+    from shelfwise.operators import sentiment as sent
+    reviews = spark.createDataFrame([("P", "a", 0), ("P", "b", 2)],
+                                    "parent_asin string, user_id string, helpful_vote int")
+    for c in ["rating", "title", "text", "images", "asin", "ts", "verified_purchase"]:
+        reviews = reviews.withColumn(c, F.lit(None))
+    sents = spark.createDataFrame([("P", "a", 1.0), ("P", "b", 1.0)],
+                                  "product_id string, user_id string, sentiment_score double")
+    # w = 3: ((0/2 + 3)/4 + (2/2 + 3)/4) / 2 = (0.75 + 1.0) / 2
+    got = sent.trust_scores(reviews, sents, base_weight=3.0).first()["trust_score"]
+    assert got == 0.875
