@@ -137,10 +137,10 @@ def exclude_rated(cands: DataFrame, ratings: DataFrame, scope: str = "user",
     rated = usable_ratings(ratings)
     if scope == "user":
         keys = rated.select("user_id", F.col("parent_asin").alias(product_col)).distinct()
-        return cands.join(keys, ["user_id", product_col], "left_anti")
+        return cands.join(keys, ["user_id", product_col], "left_anti").select(*cands.columns)
     if scope == "anyone":
         keys = rated.select(F.col("parent_asin").alias(product_col)).distinct()
-        return cands.join(keys, product_col, "left_anti")
+        return cands.join(keys, product_col, "left_anti").select(*cands.columns)
     raise ValueError("scope must be 'user' or 'anyone'")
 
 
