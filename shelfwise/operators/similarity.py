@@ -33,7 +33,13 @@ from pyspark.sql import types as T
 
 from ..session import reliable_checkpoint
 
-DEFAULT_BLOCK_ROWS = 2048
+# Items per block. Dense vectors are short, so blocks are large (few copies of
+# each vector in the shuffle) and seeds are scored in chunks of CHUNK_ROWS to
+# bound the similarity matrix held at once. Sparse vectors are densified over
+# the terms a block pair uses, so their blocks are smaller.
+DEFAULT_BLOCK_ROWS = 16384
+SPARSE_BLOCK_ROWS = 1024
+CHUNK_ROWS = 2048
 
 
 def block_count(items: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -99,7 +105,7 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
     array<int> and ``weights`` array<double> (sparse); vectors may be null.
     Output: product1_id < product2_id, similarity_score.
     """
-    blocks = blocks or block_count(items, block_rows)
+    blocks = blocks or block_count(items, SPARSE_BLOCK_ROWS if sparse else block_rows)
     payload = ["indices", "weights"] if sparse else ["vec"]
     rep = _replicate(items.select("id", *payload), blocks)
     out_schema = T.StructType([T.StructField("product1_id", T.StringType()),
@@ -110,22 +116,28 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
         lb, rb = int(pdf["_lb"].iloc[0]), int(pdf["_rb"].iloc[0])
         mat = _matrix(pdf, sparse, None)
         ids = pdf["id"].to_numpy(dtype=object)
-        in_l = (pdf["_b"] == lb).to_numpy()
-        in_r = (pdf["_b"] == rb).to_numpy()
-        li, ri = np.nonzero(in_l)[0], np.nonzero(in_r)[0]
-        s = _sims(mat[li], mat[ri])
-        a, b = np.meshgrid(np.arange(len(li)), np.arange(len(ri)), indexing="ij")
-        a, b, s = a.ravel(), b.ravel(), s.ravel()
-        id_a, id_b = ids[li][a], ids[ri][b]
-        if lb == rb:
-            keep = id_a < id_b
-        else:
-            keep = np.ones(len(a), dtype=bool)
-        id_a, id_b, s = id_a[keep], id_b[keep], s[keep]
-        first = np.where(id_a < id_b, id_a, id_b)
-        second = np.where(id_a < id_b, id_b, id_a)
-        return pd.DataFrame({"product1_id": first, "product2_id": second,
-                             "similarity_score": s})
+        li = np.nonzero((pdf["_b"] == lb).to_numpy())[0]
+        ri = np.nonzero((pdf["_b"] == rb).to_numpy())[0]
+        right = mat[ri]
+        parts = []
+        for start in range(0, len(li), CHUNK_ROWS):
+            rows = li[start:start + CHUNK_ROWS]
+            s = _sims(mat[rows], right)
+            a, b = np.meshgrid(np.arange(len(rows)), np.arange(len(ri)), indexing="ij")
+            a, b, s = a.ravel(), b.ravel(), s.ravel()
+            id_a, id_b = ids[rows][a], ids[ri][b]
+            if lb == rb:
+                keep = id_a < id_b
+                id_a, id_b, s = id_a[keep], id_b[keep], s[keep]
+            first = np.where(id_a < id_b, id_a, id_b)
+            second = np.where(id_a < id_b, id_b, id_a)
+            parts.append(pd.DataFrame({"product1_id": first, "product2_id": second,
+                                       "similarity_score": s}))
+        if not parts:
+            return pd.DataFrame({"product1_id": pd.Series(dtype=object),
+                                 "product2_id": pd.Series(dtype=object),
+                                 "similarity_score": pd.Series(dtype=float)})
+        return pd.concat(parts, ignore_index=True)
 
     return rep.groupBy("_lb", "_rb").applyInPandas(score_block_pair, out_schema)
 
@@ -143,7 +155,7 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     Output: seed_id, side, rank (from 1), neighbour_id, sim, score; ranks up
     to the seed's depth.
     """
-    blocks = blocks or block_count(items, block_rows)
+    blocks = blocks or block_count(items, SPARSE_BLOCK_ROWS if sparse else block_rows)
     payload = ["indices", "weights"] if sparse else ["vec"]
     cols = ["id", *payload, F.col(depth_col).cast("int").alias("_depth"),
             (F.coalesce(F.col(bonus_col), F.lit(0.0)) if bonus_col else F.lit(0.0))
@@ -169,31 +181,35 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
         out = []
         directions = [(lb, rb)] if lb == rb else [(lb, rb), (rb, lb)]
         for sb, cb in directions:
-            seeds = np.nonzero((blk == sb) & ~np.isnan(depth))[0]
+            all_seeds = np.nonzero((blk == sb) & ~np.isnan(depth))[0]
             cands = np.nonzero(blk == cb)[0]
-            if len(seeds) == 0 or len(cands) == 0:
+            if len(all_seeds) == 0 or len(cands) == 0:
                 continue
-            sim = _sims(mat[seeds], mat[cands])
-            score = _round8(sim + bonus[cands][None, :]) if use_bonus else sim
-            cand_rank = np.broadcast_to(id_rank[cands], score.shape)
-            order = np.lexsort((cand_rank, -score), axis=1)
-            s_rank = np.take_along_axis(cand_rank, order, 1)
-            s_sim = np.take_along_axis(sim, order, 1)
-            s_score = np.take_along_axis(score, order, 1)
-            seed_rank = id_rank[seeds][:, None]
-            sides = ([("A", s_rank > seed_rank), ("B", s_rank < seed_rank)] if split_sides
-                     else [("", s_rank != seed_rank)])
-            limit = depth[seeds][:, None]
-            for side, mask in sides:
-                keep = mask & (np.cumsum(mask, axis=1) <= limit)
-                r, c = np.nonzero(keep)
-                if len(r) == 0:
-                    continue
-                out.append(pd.DataFrame({
-                    "seed_id": ids[seeds][r], "side": side,
-                    "neighbour_id": ids[cands][order[r, c]],
-                    "sim": s_sim[r, c], "score": s_score[r, c],
-                    "_depth": depth[seeds][r].astype("int32")}))
+            right = mat[cands]
+            cand_bonus = bonus[cands][None, :]
+            for start in range(0, len(all_seeds), CHUNK_ROWS):
+                seeds = all_seeds[start:start + CHUNK_ROWS]
+                sim = _sims(mat[seeds], right)
+                score = _round8(sim + cand_bonus) if use_bonus else sim
+                cand_rank = np.broadcast_to(id_rank[cands], score.shape)
+                order = np.lexsort((cand_rank, -score), axis=1)
+                s_rank = np.take_along_axis(cand_rank, order, 1)
+                s_sim = np.take_along_axis(sim, order, 1)
+                s_score = np.take_along_axis(score, order, 1)
+                seed_rank = id_rank[seeds][:, None]
+                sides = ([("A", s_rank > seed_rank), ("B", s_rank < seed_rank)] if split_sides
+                         else [("", s_rank != seed_rank)])
+                limit = depth[seeds][:, None]
+                for side, mask in sides:
+                    keep = mask & (np.cumsum(mask, axis=1) <= limit)
+                    r, c = np.nonzero(keep)
+                    if len(r) == 0:
+                        continue
+                    out.append(pd.DataFrame({
+                        "seed_id": ids[seeds][r], "side": side,
+                        "neighbour_id": ids[cands][order[r, c]],
+                        "sim": s_sim[r, c], "score": s_score[r, c],
+                        "_depth": depth[seeds][r].astype("int32")}))
         if not out:
             return pd.DataFrame({"seed_id": pd.Series(dtype=object),
                                  "side": pd.Series(dtype=object),

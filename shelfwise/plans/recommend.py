@@ -64,7 +64,7 @@ def recommend_trusted_reranked(spark: SparkSession, base: str, field: str = "des
                                           _ratings(spark, base), _trust(spark, base))
 
 
-def rerank_with_ranker(spark: SparkSession, base: str) -> DataFrame:
+def rerank_with_ranker(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 3 lists reranked through the ranker plug point (offline ranker by default)."""
     from pyspark.sql import functions as F
     items = description_items(spark, base, field)
