@@ -162,8 +162,8 @@ def recommend_similar(items: DataFrame, ratings: DataFrame, order: str = "id",
     """Model 1: seeds' vector neighbours, rated products excluded, top ``n`` per user.
 
     ``order='id'`` takes each side's best ``per_seed`` (larger ids, smaller
-    ids) and keeps the first ``per_seed`` by product id, as the original
-    service does; ``order='score'`` keeps the ``per_seed`` most similar.
+    ids) and keeps the first ``per_seed`` of them by product id;
+    ``order='score'`` keeps the ``per_seed`` most similar.
     """
     seeds, rated = user_seeds(ratings), rated_products(ratings)
     if order == "id":

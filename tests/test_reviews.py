@@ -28,7 +28,7 @@ def test_review_job_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
 
 
-def test_trust_contract_edges(spark):
+def test_trust_edge_cases(spark):
     reviews = spark.createDataFrame(
         [("P1", "u1", 0), ("P1", "u2", 0),          # all votes zero -> 0.0
          ("P2", "u1", None), ("P2", "u2", 4),       # null vote counts as 0
