@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogue as cat
-from ..sources.sinks import version_done, write_version
+from ..sources.sinks import write_version
 from ..sources.tables import read_table
 
 
@@ -217,20 +217,18 @@ def run_catalogue_refresh(spark: SparkSession, products: DataFrame, phrases: Dat
     stages = []
 
     def stage(name: str, build):
-        if not version_done(spark, root, name):
-            write_version(build(), root, name)
+        path = write_version(build(), root, name)
         stages.append(name)
-        return spark.read.parquet(f"{root.rstrip('/')}/version={name}")
+        return spark.read.parquet(path)
 
     kept = stage("1_purged", lambda: cat.purge_inappropriate(products, phrases)[0])
-    stage("1_removed_ids", lambda: cat.purge_inappropriate(products, phrases)[1]
-          .filter("removed").select("productid"))
+    removed = stage("1_removed_ids", lambda: cat.purge_inappropriate(products, phrases)[1]
+                    .filter("removed").select("productid"))
     imaged = stage("2_images", lambda: cat.apply_main_image(kept))
     described = stage("3_descriptions", lambda: cat.apply_text(
         imaged, cat.fill_text(imaged, completions, "description"), "description"))
     final = stage("4_summaries", lambda: cat.apply_text(
         described, cat.fill_text(described, completions, "summary"), "summary"))
-    removed = spark.read.parquet(f"{root.rstrip('/')}/version=1_removed_ids")
     counts = final.agg(
         F.count(F.lit(1)).alias("kept"),
         F.sum(F.col("description").isNotNull().cast("int")).alias("descriptions_written"),

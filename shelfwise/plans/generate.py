@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import generate as gen
 from ..operators import ratings as rt
-from ..sources.sinks import append_rows, read_or_empty
+from ..sources.sinks import append_rows, publish_table, read_or_empty
 from ..sources.tables import GENERATED_PRODUCT_SCHEMA, read_table
 
 
@@ -46,15 +46,15 @@ def run_new_products(spark: SparkSession, replies: DataFrame, table: str, reject
                      run_prefix: str) -> dict:
     """Append accepted concepts to the generated-products table (created when missing).
 
-    Rejected candidates are written with their reason. ``run_prefix`` keeps
-    ids of different runs apart.
+    Rejected candidates are published under the ``rejected`` root with their
+    reason. ``run_prefix`` keeps ids of different runs apart.
     """
     read_or_empty(spark, table, GENERATED_PRODUCT_SCHEMA)
     rows, bad = gen.new_products(gen.parse_concepts(replies), id_prefix=run_prefix)
     append_rows(rows, table, GENERATED_PRODUCT_SCHEMA)
-    bad.write.mode("overwrite").parquet(rejected)
+    rejected_path = publish_table(bad, rejected)
     return {"appended": spark.read.parquet(table).count(),
-            "rejected": spark.read.parquet(rejected).count()}
+            "rejected": spark.read.parquet(rejected_path).count()}
 
 
 def _history_sample(spark: SparkSession, base: str, k: int = 10, seed: int = 42) -> DataFrame:

@@ -160,16 +160,20 @@ WHERE rating >= 1.0 AND rating <= 5.0 AND ts IS NOT NULL
 
 def run_ingest_raw_reviews(spark: SparkSession, path: str, table: str, quarantine: str,
                            fmt: str = "parquet") -> dict:
-    """Read raw review files, write the typed table and the quarantine; return row counts."""
+    """Read raw review files, publish the typed table and the quarantine; return row counts.
+
+    ``table`` and ``quarantine`` are table roots; each run publishes a new version.
+    """
     from ..operators.ingest import validate_reviews
+    from ..sources.sinks import publish_table
     from ..sources.tables import read_raw_reviews
     raw = read_raw_reviews(spark, path, fmt)
     valid, rejected = validate_reviews(raw)
-    valid.write.mode("overwrite").parquet(table)
-    rejected.write.mode("overwrite").parquet(quarantine)
+    table_path = publish_table(valid, table)
+    quarantine_path = publish_table(rejected, quarantine)
     read = raw.count()
-    kept = spark.read.parquet(table).count()
-    bad = spark.read.parquet(quarantine).count()
+    kept = spark.read.parquet(table_path).count()
+    bad = spark.read.parquet(quarantine_path).count()
     return {"read": read, "kept": kept, "rejected": bad, "repeated": read - bad - kept}
 
 
@@ -185,19 +189,15 @@ def run_refresh_sentiments(spark: SparkSession, reviews: DataFrame, new_logits:
     The table is the union of its versions (one per run). A run writes only
     the new rows, as version ``run_id``; a run whose version is complete is
     not recomputed, so a stopped or repeated run leaves the same table. A
-    missing table starts empty.
+    missing table starts empty. Nothing is ever deleted.
     """
-    from ..session import path_exists
-    from ..sources.sinks import version_done, write_version
-    from ..sources.tables import SENTIMENT_SCHEMA
+    from ..sources.sinks import read_versions, version_done, write_version
     cols = ["product_id", "user_id", "sentiment_score"]
+    schema = "product_id string, user_id string, sentiment_score double"
     if not version_done(spark, root, run_id):
-        if path_exists(spark, root):
-            stored = spark.read.parquet(root).filter(F.col("version") != run_id).select(*cols)
-        else:
-            stored = spark.createDataFrame([], SENTIMENT_SCHEMA)
+        stored = read_versions(spark, root, schema, keep=lambda v: v != run_id).select(*cols)
         fresh = sent.refresh_sentiments(reviews, new_logits, stored).filter("origin = 'new'")
         write_version(fresh.select(*cols), root, run_id)
-    table = spark.read.parquet(root)
+    table = read_versions(spark, root, schema)
     return table.select(*cols, F.when(F.col("version") == run_id, F.lit("new"))
                         .otherwise(F.lit("stored")).alias("origin"))

@@ -7,8 +7,8 @@ Windowed metrics are aggregated per 5-minute event-time window and appended
 once, when the watermark (latest event time minus ``LATENESS``) passes the
 window's end; late rows inside that delay still count in their own window.
 Sinks are exactly-once: the file sink commits through its own log, and the
-running-totals sink writes each micro-batch to a folder named by its batch
-id, overwritten if the batch is replayed after a restart.
+running-totals sink stores each micro-batch as a version named by its batch
+id; a batch replayed after a restart finds its committed version.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.events import LATENCY_BUCKETS, WINDOW, WINDOW_SECONDS, bucket_counts, \
     p90_from_buckets
 from ..operators.relational import latest_per_key
+from ..sources.sinks import read_versions, write_version
 from ..sources.tables import SCHEMAS
 
 # Rows arrive at most 90 minutes late; the watermark waits two hours.
@@ -92,21 +93,24 @@ def run_closed_windows(stream: DataFrame, out_path: str, checkpoint: str) -> Non
 
 
 def run_running_totals(stream: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Write each micro-batch's updated totals under ``out_root/batch=<id>``.
+    """Store each micro-batch's updated totals as version ``<batch id>`` under ``out_root``.
 
-    A replayed batch overwrites its own folder, so restarts never double count.
+    A replayed batch finds its committed version and writes nothing, so
+    restarts never double count.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch={batch_id}")
+        write_version(batch, out_root, batch_id)
 
     query = (stream.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current_totals(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
+def current_totals(spark: SparkSession, out_root: str, keys: list[str],
+                   schema: str = "endpoint string, status string, requests bigint") -> DataFrame:
     """Current totals: per key, the row of the latest micro-batch that updated it."""
-    rows = spark.read.parquet(out_root)
+    rows = read_versions(spark, out_root, schema).withColumn(
+        "batch", F.col("version").cast("long")).drop("version")
     latest = latest_per_key(rows, keys, "batch")
     return latest.drop("batch")
 

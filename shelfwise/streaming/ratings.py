@@ -2,7 +2,7 @@
 
 Each micro-batch is handled by ``foreachBatch``:
 
-1. items without a product id go to ``quarantine/batch=<id>``; items of a
+1. items without a product id go to ``quarantine/``; items of a
    request that was already decided (they arrived later than the lateness
    bound) are quarantined too, never applied twice;
 2. the batch's items join the *open pool* carried over from the previous
@@ -14,11 +14,12 @@ Each micro-batch is handled by ``foreachBatch``:
 4. closed requests are decided with the batch rule (``insert_ratings`` in
    reject mode) against the stored ratings plus the rows inserted by earlier
    micro-batches; inserted rows, decisions and the remaining open pool are
-   written under ``inserted/``, ``decisions/`` and ``open/`` as ``batch=<id>``,
-   with the latest submission time seen under ``horizon/``.
+   stored under ``inserted/``, ``decisions/`` and ``open/`` as version
+   ``<batch id>``, with the latest submission time seen under ``horizon/``.
 
-Batch ``id`` reads only outputs of earlier batches and overwrites its own
-folders, so a replayed micro-batch gives the same result. When the source is
+Batch ``id`` reads only outputs of earlier batches, and a replayed batch
+finds its own committed versions instead of writing them again, so it gives
+the same result and nothing is ever deleted. When the source is
 drained, a final step decides every request still open; the inserted rows
 then equal one batch run over all requests.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ratings import insert_ratings, request_items
-from ..session import path_exists
+from ..sources.sinks import committed_versions, read_version, read_versions, write_version
 from ..sources.tables import SCHEMAS
 
 LATENESS_SECONDS = 3 * 3600
@@ -50,23 +51,17 @@ def rating_request_stream(spark: SparkSession, path: str, files_per_trigger: int
 
 def _before(spark: SparkSession, root: str, part: str, batch_id: int, schema: str) -> DataFrame:
     """Union of ``part`` outputs of batches before ``batch_id``."""
-    path = f"{root}/{part}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col("batch") < batch_id).drop("batch")
+    rows = read_versions(spark, f"{root}/{part}", schema, keep=lambda v: int(v) < batch_id)
+    return rows.drop("version")
 
 
 def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int,
                    schema: str) -> DataFrame:
     """The ``part`` output of the latest batch before ``batch_id`` (a snapshot)."""
-    path = f"{root}/{part}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path).filter(F.col("batch") < batch_id)
-    last = df.agg(F.max("batch")).first()[0]
-    if last is None:
+    earlier = [int(v) for v in committed_versions(spark, f"{root}/{part}") if int(v) < batch_id]
+    if not earlier:
         return spark.createDataFrame([], schema)
-    return df.filter(F.col("batch") == last).drop("batch")
+    return read_version(spark, f"{root}/{part}", max(earlier), schema)
 
 
 def process_batch(spark: SparkSession, stored: DataFrame, root: str, batch: DataFrame | None,
@@ -84,7 +79,7 @@ def process_batch(spark: SparkSession, stored: DataFrame, root: str, batch: Data
                       .withColumn("reason", F.lit("missing parent_asin"))
                       .unionByName(late.filter(F.col("parent_asin").isNotNull())
                                    .withColumn("reason", F.lit("request already decided"))))
-        quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        write_version(quarantine, f"{root}/quarantine", batch_id)
         fresh = fresh.filter(F.col("parent_asin").isNotNull()).join(
             decided, "request_id", "left_anti")
         pool = pool.unionByName(fresh)
@@ -105,16 +100,15 @@ def process_batch(spark: SparkSession, stored: DataFrame, root: str, batch: Data
         _before(spark, root, "inserted", batch_id, _INSERTED).select(
             "review_id", "user_id", "parent_asin"))
     rows = insert_ratings(prior, closed_items, "reject")
-    rows.write.mode("overwrite").parquet(f"{root}/inserted/batch={batch_id}")
-    done = spark.read.parquet(f"{root}/inserted/batch={batch_id}").select(
+    inserted_path = write_version(rows, f"{root}/inserted", batch_id)
+    done = spark.read.parquet(inserted_path).select(
         "request_id").distinct().withColumn("inserted", F.lit(True))
     outcome = closing.join(done, "request_id", "left").select(
         "request_id", F.coalesce(F.col("inserted"), F.lit(False)).alias("inserted"))
-    outcome.write.mode("overwrite").parquet(f"{root}/decisions/batch={batch_id}")
-    still_open = pool.join(closing, "request_id", "left_anti")
-    still_open.write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
-    spark.createDataFrame([(horizon,)], "horizon timestamp").write.mode("overwrite").parquet(
-        f"{root}/horizon/batch={batch_id}")
+    write_version(outcome, f"{root}/decisions", batch_id)
+    write_version(pool.join(closing, "request_id", "left_anti"), f"{root}/open", batch_id)
+    write_version(spark.createDataFrame([(horizon,)], "horizon timestamp"), f"{root}/horizon",
+                  batch_id)
 
 
 def run_rating_ingest(spark: SparkSession, stream: DataFrame, stored: DataFrame, root: str,
@@ -132,7 +126,4 @@ def run_rating_ingest(spark: SparkSession, stream: DataFrame, stored: DataFrame,
 
 def inserted_rows(spark: SparkSession, root: str) -> DataFrame:
     """All rows the stream inserted so far."""
-    path = f"{root.rstrip('/')}/inserted"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _INSERTED)
-    return spark.read.parquet(path).drop("batch")
+    return read_versions(spark, f"{root.rstrip('/')}/inserted", _INSERTED).drop("version")

@@ -84,7 +84,8 @@ def test_catalogue_refresh_is_idempotent_and_resumable(spark, base):
     again = P.run_catalogue_refresh(spark, products, phrases, completions, root)
     assert first == again
     assert first["kept"] + first["removed"] == products.count()
-    written = spark.read.parquet(f"{root}/version=4_summaries").select(*cols)
+    from shelfwise.sources.sinks import committed_attempt
+    written = spark.read.parquet(committed_attempt(spark, root, "4_summaries")).select(*cols)
     assert written.exceptAll(once.select(*cols)).count() == 0
 
 
