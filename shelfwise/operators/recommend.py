@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import round8
 from .relational import top_n_per_group
-from .similarity import top_neighbours
+from .similarity import block_count, top_neighbours
 
 RECENT = 8
 TOP_N = 8
@@ -79,6 +79,7 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     items: id, vec (and ``bonus_col``) for every catalogue product.
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
     """
+    blocks = blocks or block_count(items)
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     need = seeds.select("user_id", "seed_id").join(counts, "user_id", "left").select(
         "user_id", "seed_id", (F.lit(fetch) + F.coalesce(F.col("_r"), F.lit(0))).alias("_need"))
@@ -178,7 +179,8 @@ def recommend_trusted(items: DataFrame, ratings: DataFrame, trust: DataFrame,
                       n: int = TOP_N, per_seed: int = 8) -> DataFrame:
     """Model 2: neighbours ranked by similarity + trust score (0 when absent)."""
     seeds, rated = user_seeds(ratings), rated_products(ratings)
-    lists = seed_candidates(with_trust(items, trust), seeds, rated, per_seed, bonus_col="trust")
+    lists = seed_candidates(with_trust(items, trust), seeds, rated, per_seed, bonus_col="trust",
+                            blocks=block_count(items))
     return score_lists(lists, seeds, n)
 
 
@@ -206,7 +208,8 @@ def recommend_trusted_reranked(items: DataFrame, ratings: DataFrame, trust: Data
     """Model 4: model 2 candidates over-fetched to ``fetch``, reranked, ``n`` kept per seed."""
     keep = n if keep is None else keep
     seeds, rated = user_seeds(ratings), rated_products(ratings)
-    cands = seed_candidates(with_trust(items, trust), seeds, rated, fetch, bonus_col="trust")
+    cands = seed_candidates(with_trust(items, trust), seeds, rated, fetch, bonus_col="trust",
+                            blocks=block_count(items))
     if ranker is None:
         lists = cut_by_score(cands, keep, "score")
     else:
