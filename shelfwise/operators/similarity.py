@@ -142,6 +142,48 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
     return rep.groupBy("_lb", "_rb").applyInPandas(score_block_pair, out_schema)
 
 
+def _best_per_row(score: np.ndarray, mask: np.ndarray, depth: np.ndarray,
+                  cand_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the ``depth`` best allowed columns by (score desc, id rank asc); exact.
+
+    A partial selection keeps a few more than ``depth`` columns per row and
+    sorts only those. A row whose cut falls inside a run of equal scores that
+    may continue outside the kept columns is redone exactly on its own.
+    """
+    masked = np.where(mask, score, -np.inf)
+    allowed = mask.sum(axis=1)
+    want = np.minimum(depth.astype(np.int64), allowed)
+    kmax = int(want.max()) if len(want) else 0
+    if kmax == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    width = masked.shape[1]
+    keep = min(width, kmax + 8)
+    if keep < width:
+        idx = np.argpartition(-masked, keep - 1, axis=1)[:, :keep]
+    else:
+        idx = np.broadcast_to(np.arange(width), masked.shape)
+    vals = np.take_along_axis(masked, idx, 1)
+    order = np.lexsort((cand_rank[idx], -vals), axis=1)
+    idx = np.take_along_axis(idx, order, 1)
+    vals = np.take_along_axis(vals, order, 1)
+    rows = np.arange(len(want))
+    cut = vals[rows, np.maximum(want - 1, 0)]
+    floor = vals[:, -1]
+    exact = (keep == width) | (cut > floor) | (want == 0)
+    out_r, out_c = [], []
+    take = (np.arange(keep)[None, :] < want[:, None]) & exact[:, None]
+    r, c = np.nonzero(take)
+    out_r.append(r)
+    out_c.append(idx[r, c])
+    for row in np.nonzero(~exact)[0]:
+        threshold = cut[row]
+        cols = np.nonzero(mask[row] & (masked[row] >= threshold))[0]
+        best = np.lexsort((cand_rank[cols], -masked[row, cols]))[:want[row]]
+        out_c.append(cols[best])
+        out_r.append(np.full(len(best), row, dtype=np.int64))
+    return np.concatenate(out_r), np.concatenate(out_c)
+
+
 def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str | None = None,
                    split_sides: bool = False, blocks: int | None = None, sparse: bool = False,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -187,29 +229,25 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                 continue
             right = mat[cands]
             cand_bonus = bonus[cands][None, :]
+            cand_ids = ids[cands]
+            cand_rank = id_rank[cands]
             for start in range(0, len(all_seeds), CHUNK_ROWS):
                 seeds = all_seeds[start:start + CHUNK_ROWS]
                 sim = _sims(mat[seeds], right)
                 score = _round8(sim + cand_bonus) if use_bonus else sim
-                cand_rank = np.broadcast_to(id_rank[cands], score.shape)
-                order = np.lexsort((cand_rank, -score), axis=1)
-                s_rank = np.take_along_axis(cand_rank, order, 1)
-                s_sim = np.take_along_axis(sim, order, 1)
-                s_score = np.take_along_axis(score, order, 1)
                 seed_rank = id_rank[seeds][:, None]
-                sides = ([("A", s_rank > seed_rank), ("B", s_rank < seed_rank)] if split_sides
-                         else [("", s_rank != seed_rank)])
-                limit = depth[seeds][:, None]
+                sides = ([("A", cand_rank[None, :] > seed_rank),
+                          ("B", cand_rank[None, :] < seed_rank)] if split_sides
+                         else [("", cand_rank[None, :] != seed_rank)])
                 for side, mask in sides:
-                    keep = mask & (np.cumsum(mask, axis=1) <= limit)
-                    r, c = np.nonzero(keep)
-                    if len(r) == 0:
+                    rows, cols = _best_per_row(score, mask, depth[seeds], cand_rank)
+                    if len(rows) == 0:
                         continue
                     out.append(pd.DataFrame({
-                        "seed_id": ids[seeds][r], "side": side,
-                        "neighbour_id": ids[cands][order[r, c]],
-                        "sim": s_sim[r, c], "score": s_score[r, c],
-                        "_depth": depth[seeds][r].astype("int32")}))
+                        "seed_id": ids[seeds][rows], "side": side,
+                        "neighbour_id": cand_ids[cols],
+                        "sim": sim[rows, cols], "score": score[rows, cols],
+                        "_depth": depth[seeds][rows].astype("int32")}))
         if not out:
             return pd.DataFrame({"seed_id": pd.Series(dtype=object),
                                  "side": pd.Series(dtype=object),
