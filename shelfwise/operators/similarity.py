@@ -142,16 +142,25 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
     return rep.groupBy("_lb", "_rb").applyInPandas(score_block_pair, out_schema)
 
 
-def _best_per_row(score: np.ndarray, mask: np.ndarray, depth: np.ndarray,
-                  cand_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _finish(raw: np.ndarray) -> np.ndarray:
+    """Similarity from a dot product of unit vectors: 8 decimals, clamped to [0, 1]."""
+    return np.clip(_round8(raw), 0.0, 1.0)
+
+
+def _best_per_row(score: np.ndarray, mask: np.ndarray | None, depth: np.ndarray,
+                  cand_rank: np.ndarray, finish=None) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the ``depth`` best allowed columns by (score desc, id rank asc); exact.
 
-    A partial selection keeps a few more than ``depth`` columns per row and
-    sorts only those. A row whose cut falls inside a run of equal scores that
+    With ``finish`` (a non-decreasing function), ``score`` holds raw values and
+    the ranking is by ``finish(score)``, applied only to the columns kept. A
+    partial selection keeps a few more than ``depth`` columns per row and
+    sorts only those; a row whose cut falls inside a run of equal values that
     may continue outside the kept columns is redone exactly on its own.
+    ``mask`` None allows every column.
     """
-    masked = np.where(mask, score, -np.inf)
-    allowed = mask.sum(axis=1)
+    fin = finish if finish is not None else (lambda x: x)
+    masked = score if mask is None else np.where(mask, score, -np.inf)
+    allowed = (np.full(score.shape[0], score.shape[1]) if mask is None else mask.sum(axis=1))
     want = np.minimum(depth.astype(np.int64), allowed)
     kmax = int(want.max()) if len(want) else 0
     if kmax == 0:
@@ -162,13 +171,15 @@ def _best_per_row(score: np.ndarray, mask: np.ndarray, depth: np.ndarray,
         idx = np.argpartition(-masked, keep - 1, axis=1)[:, :keep]
     else:
         idx = np.broadcast_to(np.arange(width), masked.shape)
-    vals = np.take_along_axis(masked, idx, 1)
+    raw = np.take_along_axis(masked, idx, 1)
+    vals = np.where(np.isneginf(raw), -np.inf, fin(raw))
     order = np.lexsort((cand_rank[idx], -vals), axis=1)
     idx = np.take_along_axis(idx, order, 1)
     vals = np.take_along_axis(vals, order, 1)
     rows = np.arange(len(want))
     cut = vals[rows, np.maximum(want - 1, 0)]
-    floor = vals[:, -1]
+    floor_raw = raw.min(axis=1)
+    floor = np.where(np.isneginf(floor_raw), -np.inf, fin(floor_raw))
     exact = (keep == width) | (cut > floor) | (want == 0)
     out_r, out_c = [], []
     take = (np.arange(keep)[None, :] < want[:, None]) & exact[:, None]
@@ -176,9 +187,10 @@ def _best_per_row(score: np.ndarray, mask: np.ndarray, depth: np.ndarray,
     out_r.append(r)
     out_c.append(idx[r, c])
     for row in np.nonzero(~exact)[0]:
-        threshold = cut[row]
-        cols = np.nonzero(mask[row] & (masked[row] >= threshold))[0]
-        best = np.lexsort((cand_rank[cols], -masked[row, cols]))[:want[row]]
+        allowed_row = np.ones(width, dtype=bool) if mask is None else mask[row]
+        row_vals = np.where(allowed_row, fin(masked[row]), -np.inf)
+        cols = np.nonzero(allowed_row & (row_vals >= cut[row]))[0]
+        best = np.lexsort((cand_rank[cols], -row_vals[cols]))[:want[row]]
         out_c.append(cols[best])
         out_r.append(np.full(len(best), row, dtype=np.int64))
     return np.concatenate(out_r), np.concatenate(out_c)
@@ -233,20 +245,31 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
             cand_rank = id_rank[cands]
             for start in range(0, len(all_seeds), CHUNK_ROWS):
                 seeds = all_seeds[start:start + CHUNK_ROWS]
-                sim = _sims(mat[seeds], right)
-                score = _round8(sim + cand_bonus) if use_bonus else sim
+                raw = mat[seeds] @ right.T
                 seed_rank = id_rank[seeds][:, None]
-                sides = ([("A", cand_rank[None, :] > seed_rank),
-                          ("B", cand_rank[None, :] < seed_rank)] if split_sides
-                         else [("", cand_rank[None, :] != seed_rank)])
+                if split_sides:
+                    sides = [("A", cand_rank[None, :] > seed_rank),
+                             ("B", cand_rank[None, :] < seed_rank)]
+                elif sb == cb:
+                    sides = [("", cand_rank[None, :] != seed_rank)]
+                else:
+                    sides = [("", None)]
+                if use_bonus:
+                    sim = _finish(raw)
+                    score = _round8(sim + cand_bonus)
                 for side, mask in sides:
-                    rows, cols = _best_per_row(score, mask, depth[seeds], cand_rank)
+                    if use_bonus:
+                        rows, cols = _best_per_row(score, mask, depth[seeds], cand_rank)
+                        s_sim, s_score = sim[rows, cols], score[rows, cols]
+                    else:
+                        rows, cols = _best_per_row(raw, mask, depth[seeds], cand_rank, _finish)
+                        s_sim = _finish(raw[rows, cols])
+                        s_score = s_sim
                     if len(rows) == 0:
                         continue
                     out.append(pd.DataFrame({
                         "seed_id": ids[seeds][rows], "side": side,
-                        "neighbour_id": cand_ids[cols],
-                        "sim": sim[rows, cols], "score": score[rows, cols],
+                        "neighbour_id": cand_ids[cols], "sim": s_sim, "score": s_score,
                         "_depth": depth[seeds][rows].astype("int32")}))
         if not out:
             return pd.DataFrame({"seed_id": pd.Series(dtype=object),
