@@ -42,15 +42,20 @@ SPARSE_BLOCK_ROWS = 1024
 CHUNK_ROWS = 2048
 
 
+MIN_BLOCK_ROWS = 256
+
+
 def block_count(items: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    """Number of blocks: about ``block_rows`` items per block, and at least enough
-    block pairs (B*(B+1)/2) to give every core of the cluster a group."""
+    """Number of blocks: about ``block_rows`` items per block, and enough block
+    pairs (B*(B+1)/2) for two groups per core, but no block under
+    ``MIN_BLOCK_ROWS`` items only to occupy more cores."""
     n = items.count()
     by_size = max(1, math.ceil(n / block_rows))
     cores = items.sparkSession.sparkContext.defaultParallelism
     by_cores = 1
-    while by_cores * (by_cores + 1) // 2 < cores and by_cores < max(1, n):
+    while by_cores * (by_cores + 1) // 2 < 2 * cores:
         by_cores += 1
+    by_cores = min(by_cores, max(1, math.ceil(n / MIN_BLOCK_ROWS)))
     return max(by_size, by_cores)
 
 

@@ -1,6 +1,5 @@
 """Keyed change operators, positions and JSON rows on small hand-made tables."""
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
