@@ -60,13 +60,23 @@ def block_count(items: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
 
 
 def _replicate(items: DataFrame, blocks: int) -> DataFrame:
-    """Each item once per block pair (min(b, x), max(b, x)) it takes part in."""
+    """Each item once per block pair (min(b, x), max(b, x)) it takes part in.
+
+    The work per block pair is a matrix product, not proportional to the
+    shuffled bytes, so the rows are hash-partitioned on the pair's index
+    with an explicit partition count (twice the number of pairs, to limit
+    pairs sharing a task) instead of being left to byte-based coalescing,
+    which would pack all pairs of a small catalogue into one task.
+    """
     b = F.pmod(F.xxhash64(F.col("id")), F.lit(blocks)).cast("int")
     with_block = items.withColumn("_b", b)
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_x")
     rep = with_block.select("*", other)
-    return rep.select("*", F.least("_b", "_x").alias("_lb"),
-                      F.greatest("_b", "_x").alias("_rb")).drop("_x")
+    rep = rep.select("*", F.least("_b", "_x").alias("_lb"),
+                     F.greatest("_b", "_x").alias("_rb")).drop("_x")
+    rep = rep.withColumn("_g", F.col("_lb") * F.lit(blocks) + F.col("_rb"))
+    groups = blocks * (blocks + 1) // 2
+    return rep.repartition(2 * groups, "_g")
 
 
 def _round8(x: np.ndarray) -> np.ndarray:
@@ -144,7 +154,7 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
                                  "similarity_score": pd.Series(dtype=float)})
         return pd.concat(parts, ignore_index=True)
 
-    return rep.groupBy("_lb", "_rb").applyInPandas(score_block_pair, out_schema)
+    return rep.groupBy("_g").applyInPandas(score_block_pair, out_schema)
 
 
 def _finish(raw: np.ndarray) -> np.ndarray:
@@ -284,7 +294,7 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                                  "_depth": pd.Series(dtype="int32")})
         return pd.concat(out, ignore_index=True)
 
-    partial = rep.groupBy("_lb", "_rb").applyInPandas(best_in_block_pair, out_schema)
+    partial = rep.groupBy("_g").applyInPandas(best_in_block_pair, out_schema)
     w = Window.partitionBy("seed_id", "side").orderBy(F.desc("score"), F.asc("neighbour_id"))
     ranked = partial.withColumn("rank", F.row_number().over(w))
     ranked = ranked.filter(F.col("rank") <= F.col("_depth"))
