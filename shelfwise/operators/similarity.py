@@ -40,6 +40,11 @@ from ..session import reliable_checkpoint
 DEFAULT_BLOCK_ROWS = 16384
 SPARSE_BLOCK_ROWS = 1024
 CHUNK_ROWS = 2048
+# Cells (seed x candidate) scored at once: bounds a task's matrices to ~64 MB each.
+CHUNK_CELLS = 8_000_000
+# The all-pairs form returns every pair of a group at once, so its blocks are
+# sized by output: 2048 x 2048 pairs per group.
+ALL_PAIRS_BLOCK_ROWS = 2048
 
 
 MIN_BLOCK_ROWS = 256
@@ -112,15 +117,20 @@ def _sims(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(_round8(left @ right.T), 0.0, 1.0)
 
 
+def _chunk_rows(candidates: int) -> int:
+    return max(1, min(CHUNK_ROWS, CHUNK_CELLS // max(1, candidates)))
+
+
 def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
-              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+              block_rows: int = ALL_PAIRS_BLOCK_ROWS) -> DataFrame:
     """Every unordered pair of distinct items with its similarity.
 
     items: ``id`` string plus ``vec`` array<double> (dense) or ``indices``
     array<int> and ``weights`` array<double> (sparse); vectors may be null.
     Output: product1_id < product2_id, similarity_score.
     """
-    blocks = blocks or block_count(items, SPARSE_BLOCK_ROWS if sparse else block_rows)
+    blocks = blocks or block_count(items, min(block_rows, SPARSE_BLOCK_ROWS) if sparse
+                                   else block_rows)
     payload = ["indices", "weights"] if sparse else ["vec"]
     rep = _replicate(items.select("id", *payload), blocks)
     out_schema = T.StructType([T.StructField("product1_id", T.StringType()),
@@ -135,8 +145,9 @@ def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
         ri = np.nonzero((pdf["_b"] == rb).to_numpy())[0]
         right = mat[ri]
         parts = []
-        for start in range(0, len(li), CHUNK_ROWS):
-            rows = li[start:start + CHUNK_ROWS]
+        step = _chunk_rows(len(ri))
+        for start in range(0, len(li), step):
+            rows = li[start:start + step]
             s = _sims(mat[rows], right)
             a, b = np.meshgrid(np.arange(len(rows)), np.arange(len(ri)), indexing="ij")
             a, b, s = a.ravel(), b.ravel(), s.ravel()
@@ -258,8 +269,9 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
             cand_bonus = bonus[cands][None, :]
             cand_ids = ids[cands]
             cand_rank = id_rank[cands]
-            for start in range(0, len(all_seeds), CHUNK_ROWS):
-                seeds = all_seeds[start:start + CHUNK_ROWS]
+            step = _chunk_rows(len(cands))
+            for start in range(0, len(all_seeds), step):
+                seeds = all_seeds[start:start + step]
                 raw = mat[seeds] @ right.T
                 seed_rank = id_rank[seeds][:, None]
                 if split_sides:
