@@ -64,11 +64,17 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Read one table with its declared schema, optionally only some columns."""
+    """Read one table with its declared schema, optionally only some columns.
+
+    A declared column missing from older files of the table (for example a
+    text column added later) reads as nulls of its declared type.
+    """
     df = spark.read.parquet(table_path(base, name))
     schema = SCHEMAS.get(name)
     if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        have = set(df.columns)
+        df = df.select(*[(F.col(f.name) if f.name in have else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in schema.fields])
     if columns:
         df = df.select(*columns)
     return df

@@ -122,3 +122,13 @@ def test_trust_base_weight(spark):
     # w = 3: ((0/2 + 3)/4 + (2/2 + 3)/4) / 2 = (0.75 + 1.0) / 2
     got = sent.trust_scores(reviews, sents, base_weight=3.0).first()["trust_score"]
     assert got == 0.875
+
+
+def test_missing_declared_column_reads_as_nulls(spark, base):
+    import tempfile
+    from shelfwise.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{base}/products.parquet").drop("summary").write.parquet(
+        f"{folder}/products.parquet")
+    df = read_table(spark, folder, "products")
+    assert "summary" in df.columns and df.filter(F.col("summary").isNotNull()).count() == 0
