@@ -13,7 +13,8 @@ Every model follows the same shape:
 Exactness without caps: excluding a user's rated products removes at most
 R_u candidates (R_u = number of products the user rated), so the best
 ``fetch + R_u`` neighbours of a seed always hold the best ``fetch``
-unrated ones. Each seed's neighbour depth is the largest such need among
+unrated ones; when larger and smaller ids are ranked apart, each side
+needs only ``fetch`` plus the user's rated products on that side. Each seed's neighbour depth is the largest such need among
 its users. To stop a popular seed's deep list from being read by every one
 of its users, neighbour ranks are grouped in power-of-two tiers and a
 (user, seed) joins only the tiers it needs: at most ``2 * (fetch + R_u)``
@@ -80,17 +81,34 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
     """
     blocks = blocks or block_count(items)
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    need = seeds.select("user_id", "seed_id").join(counts, "user_id", "left").select(
-        "user_id", "seed_id", (F.lit(fetch) + F.coalesce(F.col("_r"), F.lit(0))).alias("_need"))
-    depth = need.groupBy("seed_id").agg(F.max("_need").alias("_depth"))
+    if split_sides:
+        # per side, only the user's rated products on that side of the seed can be excluded
+        mine = seeds.select("user_id", "seed_id").join(
+            rated.select("user_id", F.col("product_id").alias("_p")), "user_id", "left")
+        per_side = mine.groupBy("user_id", "seed_id").agg(
+            F.sum(F.when(F.col("_p") > F.col("seed_id"), 1).otherwise(0)).alias("_ra"),
+            F.sum(F.when(F.col("_p") < F.col("seed_id"), 1).otherwise(0)).alias("_rb"))
+        need = per_side.select("user_id", "seed_id", F.explode(F.array(
+            F.struct(F.lit("A").alias("side"), (F.lit(fetch) + F.col("_ra")).alias("_need")),
+            F.struct(F.lit("B").alias("side"), (F.lit(fetch) + F.col("_rb")).alias("_need"))
+        )).alias("_s")).select("user_id", "seed_id", "_s.side", "_s._need")
+        depth = need.groupBy("seed_id").agg(
+            F.max(F.when(F.col("side") == "A", F.col("_need"))).alias("_depth"),
+            F.max(F.when(F.col("side") == "B", F.col("_need"))).alias("_depth_b"))
+    else:
+        counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
+        need = seeds.select("user_id", "seed_id").join(counts, "user_id", "left").select(
+            "user_id", "seed_id", F.lit("").alias("side"),
+            (F.lit(fetch) + F.coalesce(F.col("_r"), F.lit(0))).alias("_need"))
+        depth = need.groupBy("seed_id").agg(F.max("_need").alias("_depth"),
+                                            F.max("_need").alias("_depth_b"))
     seeded = items.join(depth.withColumnRenamed("seed_id", "id"), "id", "left")
     nb = top_neighbours(seeded, "_depth", bonus_col=bonus_col, split_sides=split_sides,
-                        blocks=blocks)
+                        blocks=blocks, depth_b_col="_depth_b")
     nb = nb.withColumn("_tier", _tier(F.col("rank"), fetch))
-    wanted = need.select("user_id", "seed_id", "_need", F.explode(
+    wanted = need.select("user_id", "seed_id", "side", "_need", F.explode(
         F.sequence(F.lit(0), _tier(F.col("_need"), fetch))).alias("_tier"))
-    cand = wanted.join(nb, ["seed_id", "_tier"]).filter(F.col("rank") <= F.col("_need"))
+    cand = wanted.join(nb, ["seed_id", "side", "_tier"]).filter(F.col("rank") <= F.col("_need"))
     cand = cand.join(rated.select("user_id", F.col("product_id").alias("neighbour_id")),
                      ["user_id", "neighbour_id"], "left_anti")
     best = top_n_per_group(cand, ["user_id", "seed_id", "side"],

@@ -224,7 +224,8 @@ def _best_per_row(score: np.ndarray, mask: np.ndarray | None, depth: np.ndarray,
 
 def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str | None = None,
                    split_sides: bool = False, blocks: int | None = None, sparse: bool = False,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS,
+                   depth_b_col: str | None = None) -> DataFrame:
     """Per seed item, its best candidates among all other items, exactly.
 
     items: ``id``, the vector column(s), ``depth_col`` (int; null for items
@@ -232,12 +233,15 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     Score = sim, or round8(sim + bonus) with a bonus. Candidates are ranked
     by (score desc, id asc); with ``split_sides`` candidates with a larger id
     (side 'A') and a smaller id (side 'B') are ranked separately.
+    With ``split_sides`` and ``depth_b_col``, ``depth_col`` is the depth of
+    side 'A' and ``depth_b_col`` that of side 'B'.
     Output: seed_id, side, rank (from 1), neighbour_id, sim, score; ranks up
     to the seed's depth.
     """
     blocks = blocks or block_count(items, SPARSE_BLOCK_ROWS if sparse else block_rows)
     payload = ["indices", "weights"] if sparse else ["vec"]
     cols = ["id", *payload, F.col(depth_col).cast("int").alias("_depth"),
+            F.col(depth_b_col or depth_col).cast("int").alias("_depth_b"),
             (F.coalesce(F.col(bonus_col), F.lit(0.0)) if bonus_col else F.lit(0.0))
             .cast("double").alias("_bonus")]
     rep = _replicate(items.select(*cols), blocks)
@@ -256,12 +260,15 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
         # binary id order as integers, so comparisons and tie-breaks stay vectorised
         _, id_rank = np.unique(ids.astype(str), return_inverse=True)
         blk = pdf["_b"].to_numpy()
-        depth = pdf["_depth"].to_numpy(dtype="float64")
+        depth_a = pdf["_depth"].to_numpy(dtype="float64")
+        depth_b = pdf["_depth_b"].to_numpy(dtype="float64")
+        is_seed = ~np.isnan(depth_a) | ~np.isnan(depth_b)
+        depth_a, depth_b = np.nan_to_num(depth_a), np.nan_to_num(depth_b)
         bonus = pdf["_bonus"].to_numpy(dtype="float64")
         out = []
         directions = [(lb, rb)] if lb == rb else [(lb, rb), (rb, lb)]
         for sb, cb in directions:
-            all_seeds = np.nonzero((blk == sb) & ~np.isnan(depth))[0]
+            all_seeds = np.nonzero((blk == sb) & is_seed)[0]
             cands = np.nonzero(blk == cb)[0]
             if len(all_seeds) == 0 or len(cands) == 0:
                 continue
@@ -275,21 +282,21 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                 raw = mat[seeds] @ right.T
                 seed_rank = id_rank[seeds][:, None]
                 if split_sides:
-                    sides = [("A", cand_rank[None, :] > seed_rank),
-                             ("B", cand_rank[None, :] < seed_rank)]
+                    sides = [("A", cand_rank[None, :] > seed_rank, depth_a[seeds]),
+                             ("B", cand_rank[None, :] < seed_rank, depth_b[seeds])]
                 elif sb == cb:
-                    sides = [("", cand_rank[None, :] != seed_rank)]
+                    sides = [("", cand_rank[None, :] != seed_rank, depth_a[seeds])]
                 else:
-                    sides = [("", None)]
+                    sides = [("", None, depth_a[seeds])]
                 if use_bonus:
                     sim = _finish(raw)
                     score = _round8(sim + cand_bonus)
-                for side, mask in sides:
+                for side, mask, depth in sides:
                     if use_bonus:
-                        rows, cols = _best_per_row(score, mask, depth[seeds], cand_rank)
+                        rows, cols = _best_per_row(score, mask, depth, cand_rank)
                         s_sim, s_score = sim[rows, cols], score[rows, cols]
                     else:
-                        rows, cols = _best_per_row(raw, mask, depth[seeds], cand_rank, _finish)
+                        rows, cols = _best_per_row(raw, mask, depth, cand_rank, _finish)
                         s_sim = _finish(raw[rows, cols])
                         s_score = s_sim
                     if len(rows) == 0:
@@ -297,7 +304,7 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
                     out.append(pd.DataFrame({
                         "seed_id": ids[seeds][rows], "side": side,
                         "neighbour_id": cand_ids[cols], "sim": s_sim, "score": s_score,
-                        "_depth": depth[seeds][rows].astype("int32")}))
+                        "_depth": depth[rows].astype("int32")}))
         if not out:
             return pd.DataFrame({"seed_id": pd.Series(dtype=object),
                                  "side": pd.Series(dtype=object),

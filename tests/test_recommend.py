@@ -120,3 +120,50 @@ def test_cards_and_cold_start(spark, base):
     c = P.cold_start_products(spark, base, seed=8).collect()
     assert a == b and len(a) == 8 and len({r["productid"] for r in a}) == 8
     assert [r["rank"] for r in a] == list(range(1, 9)) and a != c
+
+
+def _brute_model1_by_id(items, ratings, per_seed, n):
+    import math
+    vec = dict(items)
+
+    def cos(a, b):
+        va, vb = vec[a], vec[b]
+        na, nb = math.sqrt(sum(x * x for x in va)), math.sqrt(sum(x * x for x in vb))
+        return min(max(round(sum(x * y for x, y in zip(va, vb)) / (na * nb), 8), 0.0), 1.0)
+
+    out = {}
+    for user in {r[1] for r in ratings}:
+        rows = sorted([r for r in ratings if r[1] == user and r[2]], key=lambda r: -r[0])
+        rated = {r[2] for r in rows}
+        seeds = {}
+        for r in rows[:8]:
+            seeds.setdefault(r[2], r)
+        scores = {}
+        for seed, r in seeds.items():
+            sides = []
+            for keep in (lambda o: o > seed, lambda o: o < seed):
+                ranked = sorted((-cos(seed, o), o) for o in vec if keep(o) and o not in rated)
+                sides += [o for _, o in ranked[:per_seed]]
+            lst = sorted(sides)[:per_seed]
+            w = (r[3] or 0.0) * (1.5 if r[4] else 1.0) * (1 + 0.1 * min(len(lst), 5))
+            for o in lst:
+                scores[o] = scores.get(o, 0.0) + w
+        ranked = sorted((-round(v, 8), o) for o, v in scores.items())[:n]
+        out[user] = [o for _, o in ranked]
+    return out
+
+
+def test_side_cut_with_heavy_rater_stays_exact(spark):
+    items = [(f"p{i:02d}", [1.0 + (i % 5), (i * 7 % 13) / 10.0, (i % 3) * 0.5])
+             for i in range(30)]
+    ratings = ([(i, "u1", f"p{i:02d}", 3.0 + (i % 2), i % 4 == 0) for i in range(0, 30, 2)]
+               + [(100 + i, "u2", f"p{i:02d}", 5.0, False) for i in (5, 17, 29)])
+    items_df = spark.createDataFrame(items, "id string, vec array<double>")
+    ratings_df = spark.createDataFrame(
+        ratings, "review_id long, user_id string, parent_asin string, rating double, "
+                 "favorite boolean")
+    got = {}
+    for r in rec.recommend_similar(items_df, ratings_df, "id", n=8, per_seed=3).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["product_id"]))
+    for user, lst in _brute_model1_by_id(items, ratings, 3, 8).items():
+        assert [p for _, p in sorted(got.get(user, []))] == lst, user
