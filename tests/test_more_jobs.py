@@ -109,3 +109,10 @@ def test_refresh_run_is_idempotent(spark, base):
     assert sorted(map(tuple, second.select(*cols).collect())) == \
         sorted(map(tuple, again.select(*cols).collect()))
     assert second.groupBy("product_id", "user_id").count().filter("count > 1").count() == 0
+
+
+def test_hashed_encoder_gives_unit_or_zero_vectors(spark, base):
+    vectors = V.embed_products(spark, base, "title")
+    norms = vectors.select(F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x * x)
+                           .alias("n")).collect()
+    assert norms and all(abs(r["n"] - 1.0) < 1e-9 or r["n"] == 0.0 for r in norms)
