@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .encoding import TextEncoder
-from .words import binary_rows, spread
+from .words import binary_rows, once_per_worker, spread
 
 #: Windows that are balanced together. More leave less slack but take longer to merge.
 WINDOWS = 64
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     Repeated rows are packed as often as they come; an empty table gives no rows.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = once_per_worker(TextEncoder, tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for lo, hi, ids, counts in encoder.encode(batch.column(1)):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import packing, token_files
+from . import packing, sentence_pieces, token_files
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
                                              _tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens",
                                                          F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """All documents encoded to sentence pieces and decoded again; digests of the ids and of the decoded text."""
+    path = _tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_documents(_table(spark, base, "documents"), path)
+    return sentence_pieces.decode_documents(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

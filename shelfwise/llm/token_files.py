@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .encoding import TextEncoder
-from .words import binary_rows
+from .words import binary_rows, once_per_worker
 
 MANIFEST_SCHEMA = "part int, path string, dtype string, docs long, ids long"
 ROW_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = once_per_worker(TextEncoder, tokenizer_path)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}"
         files, name = _open(path)

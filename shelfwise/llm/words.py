@@ -9,6 +9,8 @@ costly step (tokenising, feature look-up) only once: see ``WordMemo``.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,6 +42,19 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def once_per_worker(make: Callable, *args):
+    """``make(*args)``, kept for later tasks of the same Python worker.
+
+    The package's code travels with each task, so its own module variables do
+    not last from one task to the next; a module of the interpreter does.
+    """
+    kept = sys.modules.setdefault("shelfwise_worker_state", types.ModuleType("shelfwise_worker_state")).__dict__
+    key = f"{make.__qualname__}{args}"
+    if key not in kept:
+        kept[key] = make(*args)
+    return kept[key]
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, grown when a longer text needs them."""
 
