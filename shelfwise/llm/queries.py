@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import packing, sentence_pieces, token_files
+from . import near_duplicates, packing, sentence_pieces, token_files
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def sentence_piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents grouped by word-shingle similarity of 0.75 or more."""
+    return near_duplicates.near_duplicates(_table(spark, base, "documents"))
