@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import near_duplicates, packing, sentence_pieces, token_files
+from . import near_duplicates, packing, sentence_pieces, token_files, toxicity, urls
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -49,3 +49,30 @@ def sentence_piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents grouped by word-shingle similarity of 0.75 or more."""
     return near_duplicates.near_duplicates(_table(spark, base, "documents"))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, base: str) -> toxicity.ToxicityModel:
+    """Classifiers trained on the labels outside the held-out quarter."""
+    return toxicity.train(_table(spark, base, "documents"), _table(spark, base, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """A toxicity score for every document; from ``toxicity.REJECT`` on it is predicted toxic."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return toxicity.score_documents(docs, toxicity_model(spark, base)).select(
+        "doc_id", _held_out().alias("held_out"), "score",
+        (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"))
+
+
+#: Hosts and paths decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every page allowed or blocked by its url: by a rule, or by trees trained on the urls that rules decide."""
+    return urls.judge(_table(spark, base, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
