@@ -48,3 +48,19 @@ def components(links: DataFrame) -> DataFrame:
         if doubled.union(onward).isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         links = reliable_checkpoint(_rewired(_rewired(links, larger_only=True), larger_only=False))
+
+
+def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """Add component_id and kept to ``rows``, which have a node ``key`` that ``links`` connect.
+
+    component_id is the smallest id in all rows of a component, and kept marks
+    the row of that id. Rows with a null key are components of their own.
+    Rows without an id have no component_id and are kept.
+    """
+    own = F.col(id_column)
+    rooted = rows.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key"))
+    least = rooted.where("component is not null").groupBy("component").agg(F.min(own).alias("least"))
+    found = F.when(own.isNotNull(), F.coalesce("least", own))
+    return rooted.join(least, "component", "left").withColumn("component_id", found).withColumn(
+        "kept", F.coalesce(own == F.col("component_id"), F.lit(True))).drop("component", "least", "key")

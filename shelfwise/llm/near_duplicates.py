@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
-from .components import components
+from .components import with_components
 from .shingles import BANDS, ROWS, band_keys, shingle_sets, signature
 from .words import binary_rows
 
@@ -170,14 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _laid_out, "bucket long, low long, high long, own long, key long, signature binary, shingles binary")
     links = laid.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
         _verified, "a long, b long")
-
-    roots = components(links).withColumnRenamed("node", "key")
-    labelled = sketches.drop("bands").join(roots, "key", "left").withColumn("root", F.coalesce("component", "key"))
-    least = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "root", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("least", "doc_id"), F.lit(True)).alias("kept"))
+    return with_components(sketches.drop("bands"), links, "doc_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import near_duplicates, packing, sentence_pieces, token_files, toxicity, urls
+from . import fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
+from . import personal_data as personal_data_operator
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens; one row a piece, with a checksum of its ids."""
-    pieces = packing.pack_documents(_table(spark, base, "documents"), _tokenizer("byte_bpe_50k.json"))
+    pieces = packing.pack_documents(_table(spark, base, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -31,14 +32,14 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     """All documents written as token-id files and read back; one row a document, with a checksum of its ids."""
     manifest = token_files.write_token_files(_table(spark, base, "documents"), work_path(spark, "token-files"),
-                                             _tokenizer("byte_bpe_50k.json"))
+                                             tokenizer_path("byte_bpe_50k.json"))
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens",
                                                          F.crc32("ids").alias("ids_crc32"))
 
 
 def sentence_piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """All documents encoded to sentence pieces and decoded again; digests of the ids and of the decoded text."""
-    path = _tokenizer("piece_bpe_32k.model")
+    path = tokenizer_path("piece_bpe_32k.model")
     encoded = sentence_pieces.encode_documents(_table(spark, base, "documents"), path)
     return sentence_pieces.decode_documents(encoded, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -76,3 +77,31 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every page allowed or blocked by its url: by a rule, or by trees trained on the urls that rules decide."""
     return urls.judge(_table(spark, base, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike each is to a half-edited copy and to the next document."""
+    found = fingerprints.compare_with_edited(_table(spark, base, "documents"))
+    own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(own).alias("fingerprint"), fingerprints.as_text(edited).alias("edited_fingerprint"),
+        fingerprints.containment(own, edited).alias("near_edited"),
+        fingerprints.containment(own, F.col("next_fingerprint")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in all documents: counts of each checked kind, and all spans as ``kind:start:end``."""
+    found = personal_data_operator.find_personal_data(_table(spark, base, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data_operator.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings linked by a cosine of 0.9 or more."""
+    return near_vectors.near_vectors(_table(spark, base, "embeddings"))
