@@ -76,7 +76,7 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every page allowed or blocked by its url: by a rule, or by trees trained on the urls that rules decide."""
-    return urls.judge(_table(spark, base, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return urls.judge(_table(spark, base, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
