@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .words import LOWER_CODES, chunks, span_hashes
 
 #: Most labelled rows (toxic ones, and others) read to fit the classifiers.
-SAMPLE = 5_000
+SAMPLE = 2_500
 
 #: Most features of a classifier.
 FEATURES = 20_000
