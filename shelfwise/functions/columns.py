@@ -72,20 +72,26 @@ def review_document(title, text) -> Column:
 
 
 def main_image(image) -> Column:
-    """Main image URL of a JSON image list: first image's hi_res, else its large URL.
+    """Main image URL of a JSON image list: the first image's hi_res, else its large URL.
 
-    Null stays null. Text that is not a JSON array with an object first
-    (bare URLs, '[]', broken JSON) stays exactly as it was.
+    Only strings count as URLs; with neither the result is null. Null stays
+    null. Text that is not a JSON array with an object first (bare URLs,
+    '[]', broken JSON, JSON followed by other text) stays exactly as it was.
     """
     image = col_(image)
-    first = F.get_json_object(image, "$[0]")
-    is_list_with_object = (F.ltrim(image).startswith("[")
-                           & F.ltrim(first).startswith("{"))
-    hi_res = F.get_json_object(image, "$[0].hi_res")
-    large = F.get_json_object(image, "$[0].large")
-    return (F.when(image.isNull(), F.lit(None).cast("string"))
-            .when(is_list_with_object, F.coalesce(hi_res, large))
-            .otherwise(image))
+    # parsers stop after the first value; inside both kinds of brackets any further text shows
+    parsed = F.try_parse_json(F.concat(F.lit('{"list":'), image, F.lit("}")))
+    alone = F.json_array_length(F.concat(F.lit("["), image, F.lit("]"))) == 1
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+    def text(path: str) -> Column:
+        return F.when(kind(path) == "STRING", F.try_variant_get(parsed, path, "string"))
+
+    is_list_with_object = alone & kind("$.list[0]").startswith("OBJECT")
+    return F.when(F.coalesce(is_list_with_object, F.lit(False)), F.coalesce(
+        text("$.list[0].hi_res"), text("$.list[0].large"))).otherwise(image)
 
 
 def url_extension(url, default: str = ".png") -> Column:

@@ -19,13 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import emoji_segments, is_blank, main_image, strip_ws, url_extension
-from .relational import overlay
+from .relational import ensure_column
 
 TEXT_COLUMNS = ["title", "store", "original_description", "original_features"]
-# Phrase lists up to this size are inlined as a literal array in the plan;
-# larger lists are matched with an Aho-Corasick automaton per task.
-MAX_INLINE_PHRASES = 5_000
-MAX_BROADCAST_PHRASES = 2_000_000
 
 
 def normalise_phrases(lines: DataFrame, column: str = "phrase") -> DataFrame:
@@ -50,80 +46,32 @@ def read_phrases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return normalise_phrases(lines)
 
 
-def phrase_values(phrases: DataFrame, limit: int = MAX_BROADCAST_PHRASES) -> list[str]:
-    """The phrase list as Python strings, after checking its size against ``limit``."""
-    n = phrases.count()
-    if n > limit:
-        raise ValueError(f"phrase list has {n} entries, more than the {limit} allowed")
-    return sorted(r[0] for r in phrases.collect())
-
-
-def _matches_inline(df: DataFrame, phrases: list[str], columns: list[str]) -> Column:
-    arr = F.array(*[F.lit(p) for p in phrases]) if phrases else F.array().cast("array<string>")
-    lowered = [F.lower(F.col(c)) for c in columns]
-
-    def hit(p: Column) -> Column:
-        cond = F.lit(False)
-        for low in lowered:
-            cond = cond | F.coalesce(F.contains(low, p), F.lit(False))
-        return cond
-
-    return F.array_sort(F.filter(arr, hit))
-
-
-def _matches_automaton(df: DataFrame, phrases: list[str], key: str,
-                       columns: list[str]) -> DataFrame:
-    """Sorted distinct phrases found per row, with an Aho-Corasick automaton per task."""
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(phrases)
-    schema = T.StructType([T.StructField(key, T.StringType()),
-                           T.StructField("matched", T.ArrayType(T.StringType()))])
-
-    def scan(batches):
-        import ahocorasick
-        auto = ahocorasick.Automaton()
-        for p in shared.value:
-            auto.add_word(p, p)
-        auto.make_automaton()
-        for pdf in batches:
-            found = []
-            for row in pdf[columns].itertuples(index=False):
-                hits = set()
-                for value in row:
-                    if value is not None and isinstance(value, str):
-                        for _, p in auto.iter(value.lower()):
-                            hits.add(p)
-                found.append(sorted(hits))
-            yield pd.DataFrame({key: pdf[key], "matched": found})
-
-    return df.select(key, *columns).mapInPandas(scan, schema)
-
-
 def flag_inappropriate(products: DataFrame, phrases: DataFrame,
                        columns: list[str] = TEXT_COLUMNS) -> DataFrame:
     """Per product: flagged, and the sorted distinct blocked phrases found.
 
     A phrase matches as a substring of the lower-cased value of any of
     ``columns`` (each tested alone; nulls never match), so short phrases hit
-    inside longer words too.
+    inside longer words too. The phrase list, one value for the whole query,
+    reaches every task as a scalar subquery.
     """
-    values = phrase_values(phrases)
-    if len(values) <= MAX_INLINE_PHRASES:
-        out = products.select("productid", _matches_inline(products, values, columns)
-                              .alias("matched"))
-    else:
-        out = _matches_automaton(products, values, "productid", columns)
-    return out.select("productid", (F.size("matched") > 0).alias("flagged"), "matched")
+    return _with_phrases_found(products, phrases, columns).select(
+        "productid", (F.size("_matched") > 0).alias("flagged"), F.col("_matched").alias("matched"))
+
+
+def _with_phrases_found(products: DataFrame, phrases: DataFrame, columns: list[str]) -> DataFrame:
+    listed = phrases.agg(F.collect_set("phrase")).scalar()
+    found = F.array_sort(F.filter("_phrases", lambda phrase: F.greatest(F.lit(False), F.lit(False), *[
+        F.coalesce(F.contains(F.lower(F.col(c)), phrase), F.lit(False)) for c in columns])))
+    return products.withColumn("_phrases", listed).withColumn("_matched", found).drop("_phrases")
 
 
 def purge_inappropriate(products: DataFrame, phrases: DataFrame,
                         columns: list[str] = TEXT_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(kept catalogue with all columns unchanged, per-product removed flags)."""
-    flags = flag_inappropriate(products, phrases, columns).select(
-        "productid", F.col("flagged").alias("removed"))
-    removed_ids = flags.filter("removed").select("productid")
-    kept = products.join(removed_ids, "productid", "left_anti")
-    return kept, flags
+    found = _with_phrases_found(products, phrases, columns)
+    return found.where("size(_matched) = 0").drop("_matched"), found.select(
+        "productid", (F.size("_matched") > 0).alias("removed"))
 
 
 def extract_main_image(products: DataFrame) -> DataFrame:
@@ -134,9 +82,8 @@ def extract_main_image(products: DataFrame) -> DataFrame:
 
 
 def apply_main_image(products: DataFrame) -> DataFrame:
-    """The catalogue with its image column overlaid by the main image URL."""
-    return overlay(products, extract_main_image(products).select("productid", "image"),
-                   "productid", ["image"])
+    """The catalogue with its image column reduced to the main image URL."""
+    return products.withColumn("image", main_image(F.col("image")))
 
 
 def chosen_replies(completions: DataFrame, field: str) -> DataFrame:
@@ -169,11 +116,12 @@ def fill_text(products: DataFrame, completions: DataFrame, field: str) -> DataFr
     return joined.select("productid", value.alias(field), status.alias("status"))
 
 
-def apply_text(products: DataFrame, filled: DataFrame, field: str) -> DataFrame:
-    """The catalogue with ``field`` overlaid by the fill result (column added when missing)."""
-    base = products if field in products.columns else products.withColumn(
-        field, F.lit(None).cast("string"))
-    return overlay(base, filled.select("productid", field), "productid", [field])
+def apply_text(products: DataFrame, completions: DataFrame, field: str) -> DataFrame:
+    """The catalogue with pending values of ``field`` filled from replies (column added when missing)."""
+    base = ensure_column(products, field, T.StringType())
+    replies = chosen_replies(completions, field).withColumnRenamed("reply", "_reply")
+    return base.join(replies, "productid", "left").withColumn(
+        field, F.coalesce(field, "_reply")).select(base.columns)
 
 
 def pending_products(products: DataFrame) -> DataFrame:
@@ -188,17 +136,15 @@ def _field(name: str) -> Column:
 
 
 def description_prompt() -> Column:
-    """Prompt asking for an embedding-friendly product description."""
+    """Prompt asking for a description by which shoppers can find the product."""
     return F.concat(
-        F.lit("Write a factual product description for search and embeddings.\n"
-              "Title: "), _field("title"),
-        F.lit("\nDetails: "), _field("details"),
-        F.lit("\nStore: "), _field("store"),
-        F.lit("\nOriginal description: "), _field("original_description"),
-        F.lit("\nFeatures: "), _field("original_features"),
-        F.lit("\nCover: product type and audience, purpose, category, weight and size in "
-              "words, age range, release date, maker, keywords, mood, function and "
-              "number of players."))
+        F.lit("Describe this catalogue item so that a search for its kind finds it.\nTitle: "), _field("title"),
+        F.lit("\nSold by: "), _field("store"),
+        F.lit("\nCategory: "), _field("main_category"),
+        F.lit("\nSeller's text: "), _field("original_description"),
+        F.lit("\nSeller's feature list: "), _field("original_features"),
+        F.lit("\nSpecifications: "), _field("details"),
+        F.lit("\nUse plain sentences and only facts found above. Leave out what is not stated."))
 
 
 def summary_prompt() -> Column:

@@ -8,10 +8,10 @@ request whole, which makes later requests depend on earlier decisions.
 The reject rule is resolved exactly without ordering all requests in one
 task: requests touching only uncontested pairs (a pair in one request only)
 are decided at once; the rest are decided in rounds, keyed by (user,
-product) pair. In each round every undecided request whose pairs have no
-undecided earlier request is decided (inserted unless an earlier inserted
-request shares a pair). Rounds equal the longest chain of requests
-sharing pairs, usually one or two.
+product) pair. In each round a request is refused once an earlier inserted
+request shares a pair with it, and inserted once all earlier requests that
+share one are refused. So however often a pair is submitted, two rounds
+decide it unless the requests are chained by other pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from .positions import with_positions
 from .relational import top_n_per_group
 
 ITEM_COLUMNS = ["request_id", "user_id", "parent_asin", "rating", "favorite"]
-MAX_ROUNDS = 10_000
 
 
 def quarantined_items(requests: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def decide_reject(items: DataFrame, stored: DataFrame) -> DataFrame:
     decided = reliable_checkpoint(refused_stored.join(contested_reqs, "request_id", "left_semi"))
     pair = Window.partitionBy("user_id", "parent_asin").orderBy(
         "_first", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round decides at least the earliest open request
         state = contested.join(decided, "request_id", "left")
         flags = state.select(
             "request_id", "inserted",
@@ -98,7 +97,7 @@ def decide_reject(items: DataFrame, stored: DataFrame) -> DataFrame:
         per_req = flags.filter(F.col("inserted").isNull()).groupBy("request_id").agg(
             F.max(F.coalesce("_wait", F.lit(0))).alias("_wait"),
             F.max(F.coalesce("_clash", F.lit(0))).alias("_clash"))
-        ready = per_req.filter(F.col("_wait") == 0).select(
+        ready = per_req.filter((F.col("_wait") == 0) | (F.col("_clash") == 1)).select(
             "request_id", (F.col("_clash") == 0).alias("inserted"))
         ready = reliable_checkpoint(ready)
         if ready.isEmpty():

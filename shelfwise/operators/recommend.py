@@ -242,28 +242,28 @@ RANKED_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
 
 
 def rank_prompt(seed_title: Column, cands: Column) -> Column:
-    """Prompt text asking a ranking model to order candidate ids, one line per candidate."""
-    lines = F.transform(cands, lambda c: F.format_string(
-        "Product ID: %s, Title: %s, Similarity Score: %s", c["neighbour_id"],
-        F.coalesce(c["title"], F.lit("")), c["score"].cast("string")))
+    """Prompt text asking a ranking model to order candidate ids, one tab-separated line per candidate."""
+    def line(value: Column) -> Column:
+        return F.regexp_replace(F.coalesce(value, F.lit("")), r"\s+", " ")
+
+    lines = F.transform(cands, lambda c: F.concat_ws("\t", c["neighbour_id"], c["score"].cast("string"), line(c["title"])))
     return F.concat(
-        F.lit("Rank these products for recommendation based on their similarity, relevance, "
-              "and potential user interest. The original product is: '"),
-        F.coalesce(seed_title, F.lit("")),
-        F.lit("'. Format your response as a comma-separated list of product IDs, ordered "
-              "from most to least recommended.\n\n"),
+        F.lit("A customer liked this product: "), line(seed_title),
+        F.lit("\nBelow are other products, one per line, as id, likeness and title. Answer only with their ids, "
+              "the best suggestion for this customer first, with commas between them.\n\n"),
         F.array_join(lines, "\n"))
 
 
 def rerank(cands: DataFrame, ranker: Callable, keep: int, score: str = "score",
-           titles: DataFrame | None = None) -> DataFrame:
+           titles: DataFrame | None = None, batch_size: int = 10) -> DataFrame:
     """Rerank each (user, seed) candidate list with an external ranking model.
 
     ``ranker(prompts: pandas.Series) -> pandas.Series`` returns one reply per
     prompt: product ids separated by commas (None on failure). Replies are
     parsed, unknown and repeated ids dropped, and the first ``keep`` kept.
     A failed or empty reply falls back to the first half of the list in its
-    given order. Lists are bounded by the fetch size, so collecting one
+    given order, of which at most ``keep`` are kept. Prompts are sent
+    ``batch_size`` at a time, and a failure concerns only its own batch. Lists are bounded by the fetch size, so collecting one
     list per (user, seed) is safe.
     """
     c = cands
@@ -287,10 +287,13 @@ def rerank(cands: DataFrame, ranker: Callable, keep: int, score: str = "score",
 
     def apply_ranker(batches):
         for pdf in batches:
-            try:
-                replies = list(ranker(pdf["prompt"]))
-            except Exception:
-                replies = [None] * len(pdf)
+            replies = []
+            for start in range(0, len(pdf), batch_size):
+                part = pdf["prompt"].iloc[start:start + batch_size].reset_index(drop=True)
+                try:
+                    replies += list(ranker(part))
+                except Exception:
+                    replies += [None] * len(part)
             users, seeds, nbrs, poss = [], [], [], []
             for user, seed, ids, reply in zip(pdf["user_id"], pdf["seed_id"], pdf["ids"],
                                               replies):
@@ -302,7 +305,7 @@ def rerank(cands: DataFrame, ranker: Callable, keep: int, score: str = "score",
                         pid = token.strip()
                         if pid in known and pid not in picked:
                             picked.append(pid)
-                picked = picked[:keep] if picked else ids[: len(ids) // 2]
+                picked = (picked or ids[:len(ids) // 2])[:keep]
                 for i, pid in enumerate(picked):
                     users.append(user)
                     seeds.append(seed)
@@ -319,12 +322,9 @@ def score_order_ranker(prompts: pd.Series) -> pd.Series:
     out = []
     for text in prompts:
         found = []
-        for line in str(text).split("\n"):
-            if not line.startswith("Product ID:"):
-                continue
-            pid = line.split(",")[0].replace("Product ID:", "").strip()
-            score = float(line.rsplit("Similarity Score:", 1)[1].strip())
-            found.append((-score, pid))
+        for line in str(text).partition("\n\n")[2].split("\n"):
+            pid, score, _ = line.split("\t", 2)
+            found.append((-float(score), pid))
         out.append(", ".join(pid for _, pid in sorted(found)))
     return pd.Series(out, dtype=object)
 

@@ -42,12 +42,11 @@ def distinct_positions(df: DataFrame, column: str, pos_col: str = "pos") -> Data
 def page(df: DataFrame, key: str, size: int, number: int, pos_col: str = "pos") -> DataFrame:
     """Rows ``number*size`` .. ``number*size + size - 1`` of ``df`` ordered by unique ``key``.
 
-    Positions come from one distributed sort, so deep pages cost the same as
-    the first and every page of the same order agrees.
+    Each task passes on only the rows that can still be on the page.
     """
-    ranked = with_positions(df, [key], pos_col=pos_col)
-    lo = number * size
-    return ranked.filter((F.col(pos_col) >= lo) & (F.col(pos_col) < lo + size))
+    first = number * size
+    rows = df.orderBy(key).offset(first).limit(size)
+    return rows.withColumn(pos_col, F.row_number().over(Window.orderBy(key)).cast("long") + (first - 1))
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, approx_name: str,

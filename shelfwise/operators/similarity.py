@@ -64,14 +64,19 @@ def block_count(items: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
     return max(by_size, by_cores)
 
 
+#: Upper limit of the kernel's shuffle partitions.
+PARTITIONS_PER_CORE = 32
+
+
 def _replicate(items: DataFrame, blocks: int) -> DataFrame:
     """Each item once per block pair (min(b, x), max(b, x)) it takes part in.
 
     The work per block pair is a matrix product, not proportional to the
     shuffled bytes, so the rows are hash-partitioned on the pair's index
-    with an explicit partition count (twice the number of pairs, to limit
-    pairs sharing a task) instead of being left to byte-based coalescing,
-    which would pack all pairs of a small catalogue into one task.
+    with an explicit partition count instead of being left to byte-based
+    coalescing, which would pack all pairs of a small catalogue into one
+    task. There are at most ``PARTITIONS_PER_CORE`` partitions for each core,
+    so a large catalogue does not drown in tiny shuffle blocks.
     """
     b = F.pmod(F.xxhash64(F.col("id")), F.lit(blocks)).cast("int")
     with_block = items.withColumn("_b", b)
@@ -81,7 +86,8 @@ def _replicate(items: DataFrame, blocks: int) -> DataFrame:
                      F.greatest("_b", "_x").alias("_rb")).drop("_x")
     rep = rep.withColumn("_g", F.col("_lb") * F.lit(blocks) + F.col("_rb"))
     groups = blocks * (blocks + 1) // 2
-    return rep.repartition(2 * groups, "_g")
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    return rep.repartition(min(2 * groups, PARTITIONS_PER_CORE * cores), "_g")
 
 
 def _round8(x: np.ndarray) -> np.ndarray:

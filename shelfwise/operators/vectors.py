@@ -56,11 +56,10 @@ def pair_similarity(items: DataFrame, blocks: int | None = None) -> DataFrame:
 
 def symmetric_edges(edges: DataFrame) -> DataFrame:
     """Both orientations of every edge, keyed by seed, for lookups from either end."""
-    a = edges.select(F.col("product1_id").alias("seed_id"),
-                     F.col("product2_id").alias("neighbour_id"), "similarity_score")
-    b = edges.select(F.col("product2_id").alias("seed_id"),
-                     F.col("product1_id").alias("neighbour_id"), "similarity_score")
-    return a.unionByName(b)
+    def edge(seed: str, other: str):
+        return F.struct(F.col(seed).alias("seed_id"), F.col(other).alias("neighbour_id"), "similarity_score")
+
+    return edges.select(F.inline(F.array(edge("product1_id", "product2_id"), edge("product2_id", "product1_id"))))
 
 
 def product_neighbours(items: DataFrame, n: int = 8, blocks: int | None = None) -> DataFrame:

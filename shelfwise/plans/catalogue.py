@@ -193,11 +193,7 @@ def refreshed_catalogue(products: DataFrame, phrases: DataFrame,
     """Purge, main image, then description and summary fill, as one plan."""
     kept, _ = cat.purge_inappropriate(products, phrases)
     imaged = cat.apply_main_image(kept)
-    described = cat.apply_text(imaged, cat.fill_text(imaged, completions, "description"),
-                               "description")
-    summarised = cat.apply_text(described, cat.fill_text(described, completions, "summary"),
-                                "summary")
-    return summarised
+    return cat.apply_text(cat.apply_text(imaged, completions, "description"), completions, "summary")
 
 
 def catalogue_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -225,10 +221,8 @@ def run_catalogue_refresh(spark: SparkSession, products: DataFrame, phrases: Dat
     removed = stage("1_removed_ids", lambda: cat.purge_inappropriate(products, phrases)[1]
                     .filter("removed").select("productid"))
     imaged = stage("2_images", lambda: cat.apply_main_image(kept))
-    described = stage("3_descriptions", lambda: cat.apply_text(
-        imaged, cat.fill_text(imaged, completions, "description"), "description"))
-    final = stage("4_summaries", lambda: cat.apply_text(
-        described, cat.fill_text(described, completions, "summary"), "summary"))
+    described = stage("3_descriptions", lambda: cat.apply_text(imaged, completions, "description"))
+    final = stage("4_summaries", lambda: cat.apply_text(described, completions, "summary"))
     counts = final.agg(
         F.count(F.lit(1)).alias("kept"),
         F.sum(F.col("description").isNotNull().cast("int")).alias("descriptions_written"),

@@ -7,6 +7,7 @@ named like the tables; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import generate as gen
 from ..operators import ratings as rt
@@ -31,7 +32,8 @@ FROM s
 
 def new_products(spark: SparkSession, base: str) -> DataFrame:
     """Accepted new product rows with fresh 12-character ids."""
-    rows, _ = gen.new_products(gen.parse_concepts(read_table(spark, base, "concept_replies")))
+    rows, _ = gen.new_products(gen.parse_concepts(read_table(spark, base, "concept_replies")),
+                               read_table(spark, base, "products"))
     return rows
 
 
@@ -43,14 +45,15 @@ WHERE title <> '' AND length(summary) <= 1024 AND length(description) <= 2048
 
 
 def run_new_products(spark: SparkSession, replies: DataFrame, table: str, rejected: str,
-                     run_prefix: str) -> dict:
+                     run_prefix: str = "G") -> dict:
     """Append accepted concepts to the generated-products table (created when missing).
 
     Rejected candidates are published under the ``rejected`` root with their
-    reason. ``run_prefix`` keeps ids of different runs apart.
+    reason. New ids go on after those in the table; runs at the same time need
+    different prefixes.
     """
-    read_or_empty(spark, table, GENERATED_PRODUCT_SCHEMA)
-    rows, bad = gen.new_products(gen.parse_concepts(replies), id_prefix=run_prefix)
+    existing = read_or_empty(spark, table, GENERATED_PRODUCT_SCHEMA)
+    rows, bad = gen.new_products(gen.parse_concepts(replies), existing, run_prefix)
     append_rows(rows, table, GENERATED_PRODUCT_SCHEMA)
     rejected_path = publish_table(bad, rejected)
     return {"appended": spark.read.parquet(table).count(),
@@ -65,7 +68,8 @@ def _history_sample(spark: SparkSession, base: str, k: int = 10, seed: int = 42)
 
 def concept_prompts(spark: SparkSession, base: str) -> DataFrame:
     """One new-product prompt per user from sampled history and four random domains."""
-    return gen.concept_prompts(_history_sample(spark, base), 4, 42)
+    categories = read_table(spark, base, "products").select(F.col("main_category").alias("domain"))
+    return gen.concept_prompts(_history_sample(spark, base), categories, 4, 42)
 
 
 def generate_product_concepts(spark: SparkSession, base: str) -> DataFrame:

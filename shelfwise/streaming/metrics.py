@@ -1,14 +1,14 @@
 """Service metrics as Structured Streaming jobs.
 
-Events are read from a folder of files with an explicit schema. Re-delivered
-events are identical rows, so they are dropped with a watermarked
-``dropDuplicates(event_id, ts)``, whose state expires with the watermark.
-Windowed metrics are aggregated per 5-minute event-time window and appended
-once, when the watermark (latest event time minus ``LATENESS``) passes the
-window's end; late rows inside that delay still count in their own window.
-Sinks are exactly-once: the file sink commits through its own log, and the
-running-totals sink stores each micro-batch as a version named by its batch
-id; a batch replayed after a restart finds its committed version.
+Events are read from a folder of files with an explicit schema. No event is
+dropped as late, however much the files overlap in time: counts per group and
+window are kept as running results, and a re-delivered event is recognised by
+its id. The state therefore holds every event id and every window.
+
+Each micro-batch stores the results that it changed as a version named by its
+batch id, so a batch replayed after a restart finds its committed version. The
+newest version of each result is the current one. A window is closed once it
+ended two hours before the latest event of any kind.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ..operators.relational import latest_per_key
 from ..sources.sinks import read_versions, write_version
 from ..sources.tables import SCHEMAS
 
-# Rows arrive at most 90 minutes late; the watermark waits two hours.
+# Windows that ended this long before the latest event count as closed.
 LATENESS = "2 hours"
 
 
@@ -32,13 +32,12 @@ def event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def deduplicated(events: DataFrame, kinds: list[str] | None = None,
-                 lateness: str = LATENESS) -> DataFrame:
-    """Watermarked events of ``kinds`` with re-deliveries dropped."""
+def deduplicated(events: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """Events of ``kinds`` with re-deliveries dropped."""
     df = events
     if kinds is not None:
         df = df.filter(F.col("kind").isin(*kinds))
-    return df.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
+    return df.dropDuplicates(["event_id"])
 
 
 def _window(df: DataFrame, *labels: str):
@@ -46,7 +45,7 @@ def _window(df: DataFrame, *labels: str):
 
 
 def recommendation_rate_stream(events: DataFrame) -> DataFrame:
-    """Recommendations per second per endpoint and closed 5-minute window."""
+    """Recommendations per second per endpoint and 5-minute window."""
     agg = _window(deduplicated(events, ["recommendation"]), "endpoint").agg(
         F.count(F.lit(1)).alias("events"))
     return agg.select("endpoint", F.col("w.start").alias("window_start"),
@@ -55,7 +54,7 @@ def recommendation_rate_stream(events: DataFrame) -> DataFrame:
 
 
 def error_rate_stream(events: DataFrame) -> DataFrame:
-    """Error percentage per endpoint and closed 5-minute window."""
+    """Error percentage per endpoint and 5-minute window."""
     agg = _window(deduplicated(events, ["error", "recommendation"]), "endpoint").agg(
         F.sum(F.when(F.col("kind") == "error", 1).otherwise(0)).cast("long").alias("errors"),
         F.sum(F.when(F.col("kind") == "recommendation", 1).otherwise(0)).cast("long")
@@ -67,7 +66,7 @@ def error_rate_stream(events: DataFrame) -> DataFrame:
 
 
 def db_query_p90_stream(events: DataFrame) -> DataFrame:
-    """Histogram p90 of database query latency per endpoint, query type and closed window."""
+    """Histogram p90 of database query latency per endpoint, query type and window."""
     df = deduplicated(events, ["db_query"]).filter(F.col("latency_s").isNotNull())
     agg = _window(df, "endpoint", "query_type").agg(*bucket_counts())
     return agg.select("endpoint", "query_type", F.col("w.start").alias("window_start"),
@@ -80,16 +79,21 @@ def request_totals_stream(events: DataFrame) -> DataFrame:
     return df.groupBy("endpoint", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def run_closed_windows(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append closed windows to a parquet table until the source is drained.
+def run_closed_windows(events: DataFrame, build, out_root: str, checkpoint: str) -> DataFrame:
+    """Bring a windowed metric up to date with the source and return its closed windows, each once.
 
-    Restarting with the same checkpoint resumes where the last committed
-    micro-batch ended; the file sink never writes a window twice.
+    ``build`` is one of the window streams above. Restarting with the same
+    folders resumes after the last committed micro-batch. An event that
+    arrives after its window closed still corrects that window.
     """
-    query = (stream.writeStream.outputMode("append").format("parquet")
-             .option("path", out_path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    stream = build(events)
+    run_running_totals(stream, f"{out_root}/windows", f"{checkpoint}/windows")
+    run_running_totals(events.agg(F.max("ts").alias("latest")), f"{out_root}/latest", f"{checkpoint}/latest")
+    spark = events.sparkSession
+    keys = [c for c in ("endpoint", "query_type", "window_start") if c in stream.columns]
+    latest = read_versions(spark, f"{out_root}/latest", "latest timestamp").agg(F.max("latest")).scalar()
+    return current_totals(spark, f"{out_root}/windows", keys, stream.schema).where(
+        F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") <= latest - F.expr(f"INTERVAL {LATENESS}"))
 
 
 def run_running_totals(stream: DataFrame, out_root: str, checkpoint: str) -> None:

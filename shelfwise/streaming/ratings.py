@@ -1,27 +1,16 @@
 """Streaming ingestion of rating submissions, exactly once across restarts.
 
-Each micro-batch is handled by ``foreachBatch``:
-
-1. items without a product id go to ``quarantine/``; items of a
-   request that was already decided (they arrived later than the lateness
-   bound) are quarantined too, never applied twice;
-2. the batch's items join the *open pool* carried over from the previous
-   batch (requests not yet decided), so a batch reads only recent rows, not
-   the whole history;
-3. requests are *closed* once the latest submission time seen, minus
-   ``lateness``, passes their earliest submission: all their items have
-   arrived, and so have those of every request ordered before them;
-4. closed requests are decided with the batch rule (``insert_ratings`` in
-   reject mode) against the stored ratings plus the rows inserted by earlier
-   micro-batches; inserted rows, decisions and the remaining open pool are
-   stored under ``inserted/``, ``decisions/`` and ``open/`` as version
-   ``<batch id>``, with the latest submission time seen under ``horizon/``.
-
-Batch ``id`` reads only outputs of earlier batches, and a replayed batch
-finds its own committed versions instead of writing them again, so it gives
-the same result and nothing is ever deleted. When the source is
-drained, a final step decides every request still open; the inserted rows
-then equal one batch run over all requests.
+A request's items may arrive in any micro-batch and at any distance, and an
+earlier request can refuse a later one. So each micro-batch only lands its
+items, as a version named by its batch id: those with a product id under
+``landed/``, the others under ``quarantine/``. When the source is drained, all landed
+requests are decided together by the batch rule (``insert_ratings`` in reject
+mode) and stored under ``inserted/`` as the version of the last batch.
+
+The newest version holds the rows to add to the stored ratings. A replayed
+batch finds its committed version, and when more files arrive later, the next
+run replaces the decision by one over everything, so stopping and restarting
+changes nothing in the final rows.
 """
 
 from __future__ import annotations
@@ -29,18 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ratings import insert_ratings, request_items
-from ..sources.sinks import committed_versions, read_version, read_versions, write_version
+from ..operators.ratings import insert_ratings, quarantined_items
+from ..sources.sinks import committed_versions, read_version, read_versions, version_done, write_version
 from ..sources.tables import SCHEMAS
 
-LATENESS_SECONDS = 3 * 3600
-FINAL = 2 ** 31 - 1  # batch label of the step that closes every remaining request
-
 _INSERTED = ("request_id bigint, user_id string, parent_asin string, rating double, "
              "favorite boolean, review_id bigint")
-_DECIDED = "request_id bigint, inserted boolean"
-_REQUEST = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                     for f in SCHEMAS["rating_requests"].fields)
 
 
 def rating_request_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -49,81 +32,42 @@ def rating_request_stream(spark: SparkSession, path: str, files_per_trigger: int
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def _before(spark: SparkSession, root: str, part: str, batch_id: int, schema: str) -> DataFrame:
-    """Union of ``part`` outputs of batches before ``batch_id``."""
-    rows = read_versions(spark, f"{root}/{part}", schema, keep=lambda v: int(v) < batch_id)
-    return rows.drop("version")
+def land_batch(root: str, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch's items, those without a product id apart."""
+    items = batch.select(*SCHEMAS["rating_requests"].fieldNames())
+    write_version(quarantined_items(items), f"{root}/quarantine", batch_id)
+    write_version(items.filter(F.col("parent_asin").isNotNull()), f"{root}/landed", batch_id)
 
 
-def _latest_before(spark: SparkSession, root: str, part: str, batch_id: int,
-                   schema: str) -> DataFrame:
-    """The ``part`` output of the latest batch before ``batch_id`` (a snapshot)."""
-    earlier = [int(v) for v in committed_versions(spark, f"{root}/{part}") if int(v) < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, f"{root}/{part}", max(earlier), schema)
+def _last_version(spark: SparkSession, path: str) -> int | None:
+    return max(map(int, committed_versions(spark, path)), default=None)
 
 
-def process_batch(spark: SparkSession, stored: DataFrame, root: str, batch: DataFrame | None,
-                  batch_id: int, lateness_seconds: int | None = LATENESS_SECONDS) -> None:
-    """Handle one micro-batch (``batch=None`` with ``lateness_seconds=None`` closes all)."""
-    root = root.rstrip("/")
-    decided = _before(spark, root, "decisions", batch_id, _DECIDED).select("request_id")
-    pool = _latest_before(spark, root, "open", batch_id, _REQUEST)
-    previous_horizon = _latest_before(spark, root, "horizon", batch_id,
-                                      "horizon timestamp").agg(F.max("horizon")).first()[0]
-    if batch is not None:
-        fresh = batch.select(*SCHEMAS["rating_requests"].fieldNames())
-        late = fresh.join(decided, "request_id", "left_semi")
-        quarantine = (fresh.filter(F.col("parent_asin").isNull())
-                      .withColumn("reason", F.lit("missing parent_asin"))
-                      .unionByName(late.filter(F.col("parent_asin").isNotNull())
-                                   .withColumn("reason", F.lit("request already decided"))))
-        write_version(quarantine, f"{root}/quarantine", batch_id)
-        fresh = fresh.filter(F.col("parent_asin").isNotNull()).join(
-            decided, "request_id", "left_anti")
-        pool = pool.unionByName(fresh)
-    horizon = pool.agg(F.max("submitted_at")).first()[0]
-    if previous_horizon is not None and (horizon is None or previous_horizon > horizon):
-        horizon = previous_horizon
-    firsts = request_items(pool).select("request_id", "_first").distinct()
-    if lateness_seconds is None:
-        closing = firsts.select("request_id")
-    elif horizon is None:
-        closing = firsts.select("request_id").limit(0)
-    else:
-        cut = F.lit(horizon).cast("timestamp") - F.expr(
-            f"INTERVAL {int(lateness_seconds)} SECONDS")
-        closing = firsts.filter(F.col("_first") < cut).select("request_id")
-    closed_items = pool.join(closing, "request_id", "left_semi")
-    prior = stored.select("review_id", "user_id", "parent_asin").unionByName(
-        _before(spark, root, "inserted", batch_id, _INSERTED).select(
-            "review_id", "user_id", "parent_asin"))
-    rows = insert_ratings(prior, closed_items, "reject")
-    inserted_path = write_version(rows, f"{root}/inserted", batch_id)
-    done = spark.read.parquet(inserted_path).select(
-        "request_id").distinct().withColumn("inserted", F.lit(True))
-    outcome = closing.join(done, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("inserted"), F.lit(False)).alias("inserted"))
-    write_version(outcome, f"{root}/decisions", batch_id)
-    write_version(pool.join(closing, "request_id", "left_anti"), f"{root}/open", batch_id)
-    write_version(spark.createDataFrame([(horizon,)], "horizon timestamp"), f"{root}/horizon",
-                  batch_id)
+def decide_landed(spark: SparkSession, stored: DataFrame, root: str) -> None:
+    """Decide all landed requests against the stored ratings, unless that is done already."""
+    last = _last_version(spark, f"{root}/landed")
+    if last is not None and not version_done(spark, f"{root}/inserted", last):
+        landed = read_versions(spark, f"{root}/landed", SCHEMAS["rating_requests"]).drop("version")
+        write_version(insert_ratings(stored, landed, "reject"), f"{root}/inserted", last)
 
 
 def run_rating_ingest(spark: SparkSession, stream: DataFrame, stored: DataFrame, root: str,
-                      checkpoint: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Run the ingestion stream until drained, close all remaining requests, return inserts."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, stored, root, batch, batch_id, lateness_seconds)
+                      checkpoint: str) -> DataFrame:
+    """Run the ingestion stream until drained and return the rows to insert.
 
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    ``stored`` must stay the same between runs with the same ``root``: the ratings
+    without the rows inserted here.
+    """
+    root = root.rstrip("/")
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: land_batch(root, batch, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    process_batch(spark, stored, root, None, FINAL, None)
+    decide_landed(spark, stored, root)
     return inserted_rows(spark, root)
 
 
 def inserted_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All rows the stream inserted so far."""
-    return read_versions(spark, f"{root.rstrip('/')}/inserted", _INSERTED).drop("version")
+    """The rows to insert by the newest decision."""
+    path = f"{root.rstrip('/')}/inserted"
+    last = _last_version(spark, path)
+    return spark.createDataFrame([], _INSERTED) if last is None else read_version(spark, path, last, _INSERTED)

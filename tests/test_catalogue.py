@@ -59,15 +59,25 @@ def test_phrase_matching_inside_words_and_case(spark):
     assert kept.count() == 3
 
 
-def test_automaton_path_agrees_with_inline(spark, base, monkeypatch):
+def test_long_phrase_lists_are_matched_alike(spark, base):
     products = spark.read.parquet(f"{base}/products.parquet")
     phrases = cat.normalise_phrases(spark.read.parquet(f"{base}/blocked_phrases.parquet"))
-    a = {tuple(r) for r in cat.flag_inappropriate(products, phrases)
-         .select("productid", "flagged", F.array_join("matched", "|")).collect()}
-    monkeypatch.setattr(cat, "MAX_INLINE_PHRASES", 0)
-    b = {tuple(r) for r in cat.flag_inappropriate(products, phrases)
-         .select("productid", "flagged", F.array_join("matched", "|")).collect()}
-    assert a == b
+    more = spark.range(6000).select(F.concat(F.lit("no such phrase "), "id").alias("phrase"))
+    found = [cat.flag_inappropriate(products, p) for p in (phrases, phrases.union(more))]
+    assert found[0].exceptAll(found[1]).count() == found[1].exceptAll(found[0]).count() == 0
+
+
+def test_main_image_needs_a_whole_list_and_strings(spark):
+    cases = {
+        None: None, "[]": "[]", "http://x/y.jpg": "http://x/y.jpg", '{"hi_res": "h"}': '{"hi_res": "h"}',
+        '[{"hi_res": "h", "large": "l"}]': "h", '\n [{"hi_res": null, "large": "l"}, 3] ': "l",
+        '[{"hi_res": true, "large": "l"}]': "l", '[{"hi_res": {"a": "h"}, "large": "l"}]': "l", '[{"large": 5}]': None,
+    }
+    for text in ('[{"hi_res": "x"}] junk', '[{"hi_res": "x"}], 1', '[{"hi_res": "x"}]]', '[{"hi_res": "x"}]} 1', '["x"]', '[{"hi_res": "x"}'):
+        cases[text] = text  # stays as it was
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(cases)], "productid string, image string")
+    got = {int(r.productid): r.image for r in cat.extract_main_image(rows).collect()}
+    assert got == dict(enumerate(cases.values()))
 
 
 def test_catalogue_refresh_is_idempotent_and_resumable(spark, base):
@@ -97,3 +107,8 @@ def test_prompts_and_completer(spark, base):
     assert prompts.count() == n
     replies = P.complete_product_text(spark, base)
     assert replies.count() == n
+
+
+def test_catalogue_refresh_reads_products_once(spark, base):
+    plan = P.catalogue_refresh(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [productid#") == 3  # the products, and the replies for each field

@@ -48,8 +48,8 @@ def test_length_limits_reject_not_cut(spark):
 def test_run_new_products_appends(spark, base):
     root = tempfile.mkdtemp(prefix="generated-")
     replies = spark.read.parquet(f"{base}/concept_replies.parquet")
-    first = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected", "GA")
-    second = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected2", "GB")
+    first = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected")
+    second = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected2")
     assert second["appended"] == 2 * first["appended"]
     ids = [r[0] for r in spark.read.parquet(f"{root}/table").select("productid").collect()]
     assert len(ids) == len(set(ids))
@@ -58,7 +58,8 @@ def test_run_new_products_appends(spark, base):
 def test_prompts_and_concepts(spark, base):
     prompts = P.concept_prompts(spark, base).collect()
     assert prompts and all(len(r["domains"].split(", ")) == 4 for r in prompts)
-    assert all(d in gen.BASE_DOMAINS for r in prompts for d in r["domains"].split(", "))
+    known = {r[0] for r in spark.read.parquet(f"{base}/products.parquet").select("main_category").collect()}
+    assert all(len(set(r["domains"].split(", ")) & known) == 4 for r in prompts)
     again = P.concept_prompts(spark, base).collect()
     assert {(r[0], r[1]) for r in prompts} == {(r[0], r[1]) for r in again}
     replies = P.generate_product_concepts(spark, base)

@@ -1,5 +1,6 @@
 """Ratings and accounts jobs against SQL, brute force and laws."""
 
+from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,14 @@ def test_sample_history_laws(spark, base):
         vals = [v for _, v in rows]
         nn = [v for v in vals if v is not None]
         assert nn == sorted(nn, reverse=True) and vals[:len(nn)] == nn
+
+
+def test_pair_submitted_many_times_is_decided_in_few_rounds(spark, monkeypatch):
+    requests = spark.createDataFrame([(i, "u", "p", 1.0, None, datetime(2024, 1, 1, 0, i)) for i in range(50)],
+                                     "request_id long, user_id string, parent_asin string, rating double, "
+                                     "favorite boolean, submitted_at timestamp")
+    ratings = spark.createDataFrame([], "review_id long, user_id string, parent_asin string, rating double, favorite boolean")
+    saved = []
+    monkeypatch.setattr(rt, "reliable_checkpoint", lambda df, save=rt.reliable_checkpoint: saved.append(1) or save(df))
+    assert [r.request_id for r in rt.insert_ratings(ratings, requests, "reject").collect()] == [0]
+    assert len(saved) <= 8

@@ -96,7 +96,7 @@ def test_failing_ranker_falls_back_to_first_half(spark, base):
     sizes = cands.groupBy("user_id", "seed_id").agg(F.count("*").alias("n"))
     got = out.groupBy("user_id", "seed_id").agg(F.count("*").alias("m"))
     bad = sizes.join(got, ["user_id", "seed_id"], "left").filter(
-        F.coalesce(F.col("m"), F.lit(0)) != F.floor(F.col("n") / 2))
+        F.coalesce(F.col("m"), F.lit(0)) != F.least(F.floor(F.col("n") / 2), F.lit(4)))
     assert bad.count() == 0
 
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
@@ -30,13 +31,15 @@ def _write_files(df, folder, files):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
-def test_window_streams_equal_batch_on_closed_windows(spark, base):
-    events = spark.read.parquet(f"{base}/api_events.parquet")
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_window_streams_equal_batch_on_closed_windows(spark, base, overlapping):
+    events = spark.read.parquet(f"{base.replace('sf0.01', 'sf0.001') if overlapping else base}/api_events.parquet")
     src = tempfile.mkdtemp(prefix="events-")
-    _write_files(events, src, 6)
+    # overlapping: each file spans the whole time, in time order
+    _write_files(events.orderBy(F.pmod("event_id", F.lit(4)), "ts") if overlapping else events, src, 4)
     edge = events.agg(F.max("ts")).first()[0]
     cases = [(sm.recommendation_rate_stream, ev.recommendation_rate(events),
               ["endpoint", "window_start", "events"]),
@@ -49,8 +52,7 @@ def test_window_streams_equal_batch_on_closed_windows(spark, base):
               ["endpoint", "query_type", "window_start", "observations", "p90_s"])]
     for build, batch, cols in cases:
         out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-        sm.run_closed_windows(build(sm.event_stream(spark, src)), out, ckpt)
-        got = spark.read.parquet(out)
+        got = sm.run_closed_windows(sm.event_stream(spark, src), build, out, ckpt)
         closed = batch.filter(F.col("window_start") + F.expr("INTERVAL 5 MINUTES")
                               <= F.lit(edge) - F.expr("INTERVAL 2 HOURS"))
         assert _rows(got, cols) == _rows(closed, cols)
@@ -78,18 +80,23 @@ def test_totals_stream_survives_restart(spark, base):
     assert _rows(got.fillna("~"), cols) == _rows(expect.fillna("~"), cols)
 
 
-def test_rating_stream_equals_batch_insert(spark, base):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_stream_equals_batch_insert_across_restarts(spark, base, folder):
+    base = base.replace("sf0.01", folder)
     ratings = spark.read.parquet(f"{base}/ratings.parquet")
     requests = spark.read.parquet(f"{base}/rating_requests.parquet")
-    src = tempfile.mkdtemp(prefix="requests-")
-    _write_files(requests, src, 5)
+    staging, src = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="requests-")
+    _write_files(requests, staging, 6)
     root, ckpt = tempfile.mkdtemp(prefix="ingest-"), tempfile.mkdtemp(prefix="ckpt-")
-    got = sr.run_rating_ingest(spark, sr.rating_request_stream(spark, src), ratings, root, ckpt)
+    files = sorted(glob.glob(os.path.join(staging, "f*")))
+    for part in (files[:3], files[3:], []):  # the last run finds nothing new
+        for i, f in enumerate(part):
+            dest = os.path.join(src, os.path.basename(f))
+            os.link(f, dest)
+            os.utime(dest, (time.time() + i, time.time() + i))
+        got = sr.run_rating_ingest(spark, sr.rating_request_stream(spark, src), ratings, root, ckpt)
     expect = rt.insert_ratings(ratings, requests, "reject")
     cols = ["request_id", "user_id", "parent_asin", "rating", "favorite"]
-    assert _rows(got, cols) == _rows(expect, cols)
+    assert sorted(_rows(got, cols), key=str) == sorted(_rows(expect, cols), key=str)
     ids = [r[0] for r in got.select("review_id").collect()]
     assert len(ids) == len(set(ids))
-    # replaying the final step changes nothing
-    sr.process_batch(spark, ratings, root, None, sr.FINAL, None)
-    assert _rows(sr.inserted_rows(spark, root), cols) == _rows(expect, cols)
