@@ -193,6 +193,21 @@ def recommend_similar(items: DataFrame, ratings: DataFrame, order: str = "id",
     return score_lists(lists, seeds, n)
 
 
+def recommend_trusted_unrated(items: DataFrame, ratings: DataFrame, trust: DataFrame,
+                              n: int = TOP_N, per_seed: int = 8) -> DataFrame:
+    """Model 2 over products that nobody has rated yet.
+
+    Products with a rating are marked down so far that they follow all others
+    in a seed's neighbours, and then dropped.
+    """
+    seeds = user_seeds(ratings)
+    taken = usable_ratings(ratings).select(F.col("parent_asin").alias("id"), F.lit(-1e6).alias("_taken")).distinct()
+    marked = with_trust(items, trust).join(taken, "id", "left").withColumn("trust", F.coalesce("_taken", "trust"))
+    cands = seed_candidates(marked.drop("_taken"), seeds, rated_products(ratings.limit(0)), per_seed,
+                            bonus_col="trust", blocks=block_count(items))
+    return score_lists(exclude_rated(cands, ratings, "anyone"), seeds, n)
+
+
 def recommend_trusted(items: DataFrame, ratings: DataFrame, trust: DataFrame,
                       n: int = TOP_N, per_seed: int = 8) -> DataFrame:
     """Model 2: neighbours ranked by similarity + trust score (0 when absent)."""
@@ -204,11 +219,11 @@ def recommend_trusted(items: DataFrame, ratings: DataFrame, trust: DataFrame,
 
 def recommend_reranked(items: DataFrame, ratings: DataFrame, n: int = TOP_N,
                        fetch: int = 16, keep: int | None = None,
-                       ranker: Callable | None = None) -> DataFrame:
+                       ranker: Callable | None = None, titles: DataFrame | None = None) -> DataFrame:
     """Model 3: over-fetch ``fetch`` per seed (both sides, cut by id), rerank, keep ``n // 2``.
 
-    The default ranker orders by similarity desc, id asc. A caller's
-    ``ranker`` runs through ``rerank``.
+    Without a ``ranker``, Spark orders by similarity desc, id asc. A
+    ``ranker`` runs through ``rerank`` and sees the products' ``titles``.
     """
     keep = n // 2 if keep is None else keep
     seeds, rated = user_seeds(ratings), rated_products(ratings)
@@ -216,13 +231,13 @@ def recommend_reranked(items: DataFrame, ratings: DataFrame, n: int = TOP_N,
     if ranker is None:
         lists = cut_by_score(cands, keep, "sim")
     else:
-        lists = rerank(cands, ranker, keep, "sim")
+        lists = rerank(cands, ranker, keep, "sim", titles)
     return score_lists(lists, seeds, n)
 
 
 def recommend_trusted_reranked(items: DataFrame, ratings: DataFrame, trust: DataFrame,
                                n: int = TOP_N, fetch: int = 16, keep: int | None = None,
-                               ranker: Callable | None = None) -> DataFrame:
+                               ranker: Callable | None = None, titles: DataFrame | None = None) -> DataFrame:
     """Model 4: model 2 candidates over-fetched to ``fetch``, reranked, ``n`` kept per seed."""
     keep = n if keep is None else keep
     seeds, rated = user_seeds(ratings), rated_products(ratings)
@@ -231,7 +246,7 @@ def recommend_trusted_reranked(items: DataFrame, ratings: DataFrame, trust: Data
     if ranker is None:
         lists = cut_by_score(cands, keep, "score")
     else:
-        lists = rerank(cands, ranker, keep, "score")
+        lists = rerank(cands, ranker, keep, "score", titles)
     return score_lists(lists, seeds, n)
 
 
@@ -263,11 +278,12 @@ def rerank(cands: DataFrame, ranker: Callable, keep: int, score: str = "score",
     parsed, unknown and repeated ids dropped, and the first ``keep`` kept.
     A failed or empty reply falls back to the first half of the list in its
     given order, of which at most ``keep`` are kept. Prompts are sent
-    ``batch_size`` at a time, and a failure concerns only its own batch. Lists are bounded by the fetch size, so collecting one
-    list per (user, seed) is safe.
+    ``batch_size`` at a time, and a failure concerns only its own batch. Lists are
+    bounded by the fetch size, so collecting one list per (user, seed) is safe.
     """
     c = cands
     if titles is not None:
+        titles = titles.groupBy("productid").agg(F.max("title").alias("title"))
         c = c.join(titles.select(F.col("productid").alias("neighbour_id"), "title"),
                    "neighbour_id", "left")
     else:

@@ -14,6 +14,11 @@ repeated reviews never fan out into k*k joined rows.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +166,7 @@ NEGATIVE_WORDS = ["broke", "broken", "bad", "poor", "cheap", "disappointed", "di
                   "waste", "missing", "terrible", "awful", "worst", "flimsy", "boring", "return",
                   "returned", "defective", "useless", "not", "never", "hate"]
 LOGIT_SCHEMA = ("product_id string, user_id string, logit_neg double, logit_neu double, "
-                "logit_pos double, model_version string, scored_at timestamp")
+                "logit_pos double, model_version string, scored_at timestamp, error string")
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
@@ -171,50 +176,56 @@ def review_documents(reviews: DataFrame) -> DataFrame:
                           review_document("title", "text").alias("document")).distinct()
 
 
-def score_lexicon(docs: DataFrame, model_version: str = "lexicon-1") -> DataFrame:
-    """Offline classifier: logits from counts of positive and negative words, in the JVM.
+def lexicon_scorer(documents: pd.Series) -> np.ndarray:
+    """Offline classifier: logits from the numbers of positive and negative words in whole documents.
 
-    Stands in for an external model with the same output; it reads the
-    whole document.
+    Stands in for an external model with the same output.
     """
-    tokens = F.regexp_extract_all(F.lower(F.col("document")), F.lit(r"[\p{L}']+"), 0)
-    pos = F.size(F.filter(tokens, lambda t: F.array_contains(
-        F.array(*[F.lit(w) for w in POSITIVE_WORDS]), t)))
-    neg = F.size(F.filter(tokens, lambda t: F.array_contains(
-        F.array(*[F.lit(w) for w in NEGATIVE_WORDS]), t)))
-    return docs.select("product_id", "user_id", (F.lit(0.7) * neg).alias("logit_neg"),
-                       F.lit(0.5).alias("logit_neu"), (F.lit(0.7) * pos).alias("logit_pos"),
-                       F.lit(model_version).alias("model_version"),
-                       F.current_timestamp().alias("scored_at"))
-
-
-def score_with(docs: DataFrame, scorer, model_version: str, batch_size: int = 500) -> DataFrame:
+    logits = np.full((len(documents), 3), 0.5)
+    for row, text in enumerate(documents):
+        words = re.findall(r"(?:[^\W\d_]|')+", text.lower())
+        logits[row, 0] = 0.7 * sum(word in NEGATIVE_WORDS for word in words)
+        logits[row, 2] = 0.7 * sum(word in POSITIVE_WORDS for word in words)
+    return logits
+
+
+def score_with(docs: DataFrame, scorer: Callable, model_version: str, batch_size: int = 500) -> DataFrame:
     """Run a caller's classifier over documents in batches, one logit row per document.
 
     ``scorer(documents: pandas.Series) -> array of shape (n, 3)`` returns
-    negative, neutral and positive logits. A failing batch is left out (its
-    pairs stay unscored and are retried by the next refresh).
+    negative, neutral and positive logits. Documents of a failing batch keep a
+    row without logits, with the reason in ``error``; store only rows without
+    one, so that the next refresh tries the others again.
     """
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    schema = T._parse_datatype_string(LOGIT_SCHEMA)
-
     def call(batches):
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
+                part, error = pdf.iloc[start:start + batch_size], None
                 try:
-                    logits = scorer(part["document"].reset_index(drop=True))
-                except Exception:
-                    continue
+                    logits = np.asarray(scorer(part["document"].reset_index(drop=True)), dtype=float)
+                    if logits.shape != (len(part), 3):
+                        raise ValueError(f"logits of shape {logits.shape} for {len(part)} documents")
+                except Exception as failure:
+                    logits, error = np.full((len(part), 3), None), repr(failure)
                 yield pd.DataFrame({
-                    "product_id": part["product_id"].to_numpy(),
-                    "user_id": part["user_id"].to_numpy(),
-                    "logit_neg": [float(x[0]) for x in logits],
-                    "logit_neu": [float(x[1]) for x in logits],
-                    "logit_pos": [float(x[2]) for x in logits],
+                    "product_id": part["product_id"].to_numpy(), "user_id": part["user_id"].to_numpy(),
+                    "logit_neg": logits[:, 0], "logit_neu": logits[:, 1], "logit_pos": logits[:, 2],
                     "model_version": model_version,
-                    "scored_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
+                    "scored_at": pd.Timestamp.now(tz="UTC").tz_localize(None), "error": error})
 
-    return docs.mapInPandas(call, schema)
+    return docs.mapInPandas(call, LOGIT_SCHEMA)
+
+
+def trust_score_changes(reviews: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trust score of each product by an earlier and a later sentiment table, to watch it drift.
+
+    One row per product with a scored review in the later table;
+    ``score_before`` and ``change`` are null if the earlier one has none.
+    """
+    old, new = (trust_scores(reviews, table).select("product_id", F.col("trust_score").alias(f"score_{when}"),
+                                                    F.col("scored_reviews").alias(f"reviews_{when}"))
+                for table, when in ((before, "before"), (after, "after")))
+    return new.join(old, "product_id", "left").select(
+        "product_id", "score_before", "score_after",
+        round8(F.col("score_after") - F.col("score_before")).alias("change"),
+        F.coalesce("reviews_before", F.lit(0)).cast("long").alias("reviews_before"), "reviews_after")

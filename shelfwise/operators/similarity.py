@@ -326,98 +326,103 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     return ranked.select("seed_id", "side", "rank", "neighbour_id", "sim", "score")
 
 
-SIGNATURE_BITS = 48
+# Items whose exact neighbours tell how many lists the others have to visit.
+PROBE_SAMPLE = 256
 
 
-def _signatures(items: DataFrame, tables: int, seed: int) -> DataFrame:
-    """Random-hyperplane signatures: one ``SIGNATURE_BITS``-bit key per table per item."""
-    schema = T.StructType([T.StructField("id", T.StringType()),
-                           T.StructField("vec", T.ArrayType(T.DoubleType())),
-                           T.StructField("sig", T.ArrayType(T.LongType()))])
+def _hashed_sample(items: DataFrame, size: int, seed: int) -> pd.DataFrame:
+    """The ``size`` items with the smallest hash of their id: the same ones in every run."""
+    return items.select("id", "vec").orderBy(F.xxhash64(F.lit(seed), F.col("id")), "id").limit(size).toPandas()
 
-    def sign(batches):
+
+def _lists_to_visit(items: DataFrame, centres: np.ndarray, n: int, recall: float, seed: int) -> int:
+    """Number of nearest lists that hold the share ``recall`` of the sample's exact top ``n`` neighbours."""
+    sample = _hashed_sample(items, PROBE_SAMPLE, seed + 1)
+    queries, query_ids = _matrix(sample, False, None), sample["id"].to_numpy(dtype=object)
+    order = np.argsort(-(queries @ centres.T), axis=1, kind="stable")
+    place = np.argsort(order, axis=1)  # of each list in the order that a query visits them
+
+    def nearest(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            mat = _matrix(pdf, False, None)
-            rng = np.random.default_rng(seed + mat.shape[1])
-            planes = rng.standard_normal((tables, SIGNATURE_BITS, mat.shape[1]))
-            weights = (1 << np.arange(SIGNATURE_BITS - 1, -1, -1, dtype=np.int64))
-            sigs = []
-            for t in range(tables):
-                bits = (mat @ planes[t].T) > 0
-                sigs.append(bits.astype(np.int64) @ weights)
-            sig = np.stack(sigs, axis=1)
-            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "sig": list(sig)})
-
-    return items.mapInPandas(sign, schema)
-
-
-def approx_top_neighbours(items: DataFrame, n: int = 8, tables: int = 12,
-                          max_bucket: int = 1024, seed: int = 17) -> DataFrame:
-    """Approximate top ``n`` neighbours per item with exact scores (random-hyperplane LSH).
-
-    Items are bucketed by signature prefixes in ``tables`` independent
-    tables; only items sharing a bucket are compared, with one exact matrix
-    product per bucket. Prefix length adapts per bucket: a bucket larger
-    than ``max_bucket`` is split by more signature bits, so no bucket holds
-    more than ``max_bucket`` items unless their signatures are identical,
-    in which case it is split into hash chunks. Items without a usable
-    (non-zero) vector are left out. Output: seed_id, rank, neighbour_id, sim.
+            mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
+            home = np.argmax(mat @ centres.T, axis=1)
+            _, id_rank = np.unique(ids.astype(str), return_inverse=True)
+            raw = queries @ mat.T
+            rows, cols = _best_per_row(raw, query_ids[:, None] != ids[None, :],
+                                       np.full(len(queries), n), id_rank, _finish)
+            yield pd.DataFrame({"query": rows, "neighbour_id": ids[cols], "sim": _finish(raw[rows, cols]),
+                                "place": place[rows, home[cols]]})
+
+    found = items.select("id", "vec").mapInPandas(nearest, "query long, neighbour_id string, sim double, place long")
+    best = Window.partitionBy("query").orderBy(F.desc("sim"), F.asc("neighbour_id"))
+    last = found.where("sim > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).agg(
+        F.percentile("place", F.lit(recall))).first()[0]
+    return math.ceil(last or 0) + 1
+
+
+def approx_top_neighbours(items: DataFrame, n: int = 8, recall: float = 0.96, seed: int = 17) -> DataFrame:
+    """Approximate top ``n`` neighbours per item with exact scores, from lists of similar items.
+
+    About sqrt(items) items, picked by hash, serve as centres. Every item is
+    listed under its nearest centre and compared with the lists of its
+    nearest few. How many lists it visits is measured on each catalogue: the exact
+    neighbours of ``PROBE_SAMPLE`` items, found by comparing those with
+    all others, show how many lists hold the share ``recall``. So recall
+    doesn't fall as the catalogue grows, and the work grows with about
+    items ** 1.5. Long lists are compared in blocks, whole.
+
+    Items without a usable (non-zero) vector are left out. Output: seed_id,
+    rank, neighbour_id, sim.
     """
-    usable = items.filter(F.col("vec").isNotNull() & F.exists(
-        "vec", lambda x: x != F.lit(0.0)))
-    total = usable.count()
+    items = reliable_checkpoint(items.select("id", "vec").where(F.exists("vec", lambda x: x != F.lit(0.0))))
+    total = items.count()
     if total == 0:
-        return usable.sparkSession.createDataFrame(
-            [], "seed_id string, rank int, neighbour_id string, sim double")
-    k = max(1, min(SIGNATURE_BITS, math.ceil(math.log2(max(2, total / max_bucket))) + 1))
-    sig = _signatures(usable, tables, seed)
-    rows = sig.select("id", "vec", F.posexplode("sig").alias("tbl", "sig"))
-    rows = rows.withColumn("bits", F.lit(k))
-    step = 4
-    settled = None
-    while True:
-        keyed = rows.withColumn("bucket", F.expr(
-            f"shiftrightunsigned(sig, {SIGNATURE_BITS} - bits)"))
-        sizes = keyed.groupBy("tbl", "bits", "bucket").agg(F.count(F.lit(1)).alias("_sz"))
-        keyed = keyed.join(sizes, ["tbl", "bits", "bucket"])
-        small = keyed.filter((F.col("_sz") <= max_bucket)
-                             | (F.col("bits") >= SIGNATURE_BITS))
-        settled = small if settled is None else settled.unionByName(small)
-        big = keyed.filter((F.col("_sz") > max_bucket) & (F.col("bits") < SIGNATURE_BITS))
-        big = big.drop("bucket", "_sz").withColumn(
-            "bits", F.least(F.col("bits") + step, F.lit(SIGNATURE_BITS)))
-        big = reliable_checkpoint(big)
-        if big.isEmpty():
-            break
-        rows = big
-    chunks = F.when(F.col("_sz") > max_bucket,
-                    F.pmod(F.xxhash64("id"), F.ceil(F.col("_sz") / max_bucket))).otherwise(0)
-    grouped = settled.withColumn("_chunk", chunks.cast("long")).select(
-        "tbl", "bits", "bucket", "_chunk", "id", "vec")
-    out_schema = T.StructType([T.StructField("seed_id", T.StringType()),
-                               T.StructField("neighbour_id", T.StringType()),
-                               T.StructField("sim", T.DoubleType())])
+        return items.sparkSession.createDataFrame([], "seed_id string, rank int, neighbour_id string, sim double")
+    centres = np.unique(_matrix(_hashed_sample(items, math.ceil(math.sqrt(total)), seed), False, None), axis=0)
+    visits = min(len(centres), _lists_to_visit(items, centres, n, recall, seed))
 
-    def best_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < 2:
-            return pd.DataFrame({"seed_id": [], "neighbour_id": [], "sim": []})
-        mat = _matrix(pdf, False, None)
-        ids = pdf["id"].to_numpy(dtype=object)
+    def assign(batches):
+        for pdf in batches:
+            near = np.argsort(-(_matrix(pdf, False, None) @ centres.T), axis=1, kind="stable")[:, :visits]
+            yield pdf.assign(lists=list(near))
+
+    listed = items.mapInPandas(assign, "id string, vec array<double>, lists array<int>")
+    # a list's items (members) meet the items that visit it (seeds), each side cut into blocks
+    sides = F.concat(F.array(F.struct(F.col("lists")[0].alias("list"), F.lit(False).alias("seed"))),
+                     F.transform("lists", lambda x: F.struct(x.alias("list"), F.lit(True).alias("seed"))))
+    rows = listed.select("id", "vec", F.inline(sides))
+    blocks = rows.groupBy("list").agg(*[
+        F.ceil(F.count_if(F.col("seed") == side) / DEFAULT_BLOCK_ROWS).alias(name)
+        for name, side in (("seed_blocks", True), ("member_blocks", False))])
+    mine, other = (F.when(F.col("seed"), F.col(a)).otherwise(F.col(b))
+                   for a, b in (("seed_blocks", "member_blocks"), ("member_blocks", "seed_blocks")))
+    # lists without members have nothing to compare
+    rows = rows.join(blocks.where("member_blocks > 0"), "list").select(
+        "id", "vec", "list", "seed", F.pmod(F.xxhash64("id"), mine).alias("mine"),
+        F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other"))
+    seed_block, member_block = (F.when(F.col("seed"), F.col(a)).otherwise(F.col(b))
+                                for a, b in (("mine", "other"), ("other", "mine")))
+    keys = ["list", "seed_block", "member_block"]
+    rows = rows.select("id", "vec", "seed", "list", seed_block.alias("seed_block"), member_block.alias("member_block"))
+    cores = items.sparkSession.sparkContext.defaultParallelism
+
+    def best_in_list(pdf: pd.DataFrame) -> pd.DataFrame:
+        mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
         _, id_rank = np.unique(ids.astype(str), return_inverse=True)
-        sim = _sims(mat, mat)
-        score = sim.copy()
-        np.fill_diagonal(score, -1.0)
-        ranks = np.broadcast_to(id_rank, score.shape)
-        order = np.lexsort((ranks, -score), axis=1)[:, :min(n, len(pdf) - 1)]
-        r = np.repeat(np.arange(len(pdf)), order.shape[1])
-        c = order.ravel()
-        return pd.DataFrame({"seed_id": ids[r], "neighbour_id": ids[c], "sim": sim[r, c]})
-
-    found = grouped.groupBy("tbl", "bits", "bucket", "_chunk").applyInPandas(
-        best_in_bucket, out_schema)
-    found = found.dropDuplicates(["seed_id", "neighbour_id"])
-    w = Window.partitionBy("seed_id").orderBy(F.desc("sim"), F.asc("neighbour_id"))
-    ranked = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return ranked.select("seed_id", F.col("rank").cast("int"), "neighbour_id", "sim")
+        seeds, members = np.nonzero(pdf["seed"])[0], np.nonzero(~pdf["seed"])[0]
+        out = [pd.DataFrame({"seed_id": [], "neighbour_id": [], "sim": []})]
+        step = _chunk_rows(len(members))
+        for start in range(0, len(seeds) if len(members) else 0, step):
+            part = seeds[start:start + step]
+            raw = mat[part] @ mat[members].T
+            r, c = _best_per_row(raw, id_rank[part][:, None] != id_rank[members][None, :], np.full(len(part), n),
+                                 id_rank[members], _finish)
+            out.append(pd.DataFrame({"seed_id": ids[part][r], "neighbour_id": ids[members][c],
+                                     "sim": _finish(raw[r, c])}))
+        return pd.concat(out[1:] or out, ignore_index=True)
+
+    found = rows.repartition(min(2 * len(centres), PARTITIONS_PER_CORE * cores), *keys).groupBy(*keys).applyInPandas(
+        best_in_list, "seed_id string, neighbour_id string, sim double")
+    best = Window.partitionBy("seed_id").orderBy(F.desc("sim"), F.asc("neighbour_id"))
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "seed_id", "rank", "neighbour_id", "sim")

@@ -6,8 +6,11 @@ with a later ``embedded_at``, and the latest row is the current vector.
 
 from __future__ import annotations
 
-import json
+import re
+import zlib
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,77 +85,52 @@ def neighbour_lists(neighbours: DataFrame) -> DataFrame:
                       F.col("_l.similarity_score").alias("scores"))
 
 
-VECTOR_FILE_SCHEMA = T.StructType([T.StructField("productid", T.StringType()),
-                                   T.StructField("vector", T.ArrayType(T.DoubleType()))])
-
-
 def read_vector_file(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON object files ``{productid: [numbers, ...], ...}`` into rows.
 
-    One JSON object cannot be split, so each file is parsed by one task;
-    a key repeated in a file keeps its last value. Missing or empty files
-    give no rows. For large vector sets prefer one object per line
-    (``read_vector_lines``), which splits across tasks.
+    Files are read in pieces that end with a vector's closing bracket, so
+    several tasks share a large one. A key repeated in a file keeps its last
+    value. Missing or empty files give no rows. A piece that isn't such JSON,
+    also because an id contains ``]``, stops the job with an error.
     """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], VECTOR_FILE_SCHEMA)
-    texts = spark.read.text(path, wholetext=True)
-
-    def parse(batches):
-        for pdf in batches:
-            ids, vecs = [], []
-            for text in pdf["value"]:
-                if text is None or not text.strip():
-                    continue
-                obj = json.loads(text)
-                if not isinstance(obj, dict):
-                    continue
-                for key, value in obj.items():
-                    ids.append(key)
-                    vecs.append([float(x) for x in value] if value is not None else None)
-            yield pd.DataFrame({"productid": pd.Series(ids, dtype=object),
-                                "vector": pd.Series(vecs, dtype=object)})
-
-    return texts.mapInPandas(parse, VECTOR_FILE_SCHEMA)
-
-
-def read_vector_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON lines ``{"productid": ..., "vector": [...]}``, split across tasks."""
-    return spark.read.schema(VECTOR_FILE_SCHEMA).json(path)
+        return spark.createDataFrame([], "productid string, vector array<double>")
+    pieces = spark.read.text(path, lineSep="]").select(
+        F.regexp_replace("value", r"^\s*[{,]?\s*", "").alias("piece"), F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    text = F.concat(F.lit("{"), "piece", F.when(F.col("piece").rlike(r"\}\s*$"), "").otherwise("]}"))
+    entries = F.coalesce(F.from_json(text, "map<string, array<double>>"),
+                         F.raise_error(F.concat(F.lit("not an object of vectors: "), F.substring("piece", 1, 200))))
+    rows = pieces.where("piece != ''").select("file", "place", F.explode(entries).alias("productid", "vector"))
+    return rows.groupBy("file", "productid").agg(F.max_by("vector", "place").alias("vector")).drop("file")
 
 
 EMBED_SCHEMA = T.StructType([T.StructField("productid", T.StringType()),
                              T.StructField("field", T.StringType()),
                              T.StructField("embedded_at", T.TimestampType()),
-                             T.StructField("vector", T.ArrayType(T.DoubleType()))])
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+                             T.StructField("vector", T.ArrayType(T.DoubleType())),
+                             T.StructField("error", T.StringType())])
 
 
-def embed_hashed(products: DataFrame, field: str = "description", dim: int = 32) -> DataFrame:
-    """Offline encoder: hashed bag of words, L2-normalised, computed in the JVM.
+def hashing_encoder(texts: pd.Series, dim: int = 32) -> np.ndarray:
+    """Offline encoder: counts of hashed words, scaled to unit length.
 
     Stands in for an external text encoder with the same output shape.
     """
-    from pyspark.ml.feature import HashingTF, Normalizer
-    from pyspark.ml.functions import vector_to_array
-
-    rows = products.filter(F.col(field).isNotNull()).select(
-        "productid", F.regexp_extract_all(F.lower(F.col(field)), F.lit(TOKEN_PATTERN), 0)
-        .alias("_tokens"))
-    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(rows)
-    unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
-    return unit.select("productid", F.lit(field).alias("field"),
-                       F.current_timestamp().alias("embedded_at"),
-                       vector_to_array("_unit").alias("vector"))
+    vectors = np.zeros((len(texts), dim))
+    for row, text in enumerate(texts):
+        for word in re.findall(r"\w{2,}", text.lower()):
+            vectors[row, zlib.crc32(word.encode()) % dim] += 1
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def embed_with(products: DataFrame, encoder, field: str = "description",
+def embed_with(products: DataFrame, encoder: Callable, field: str = "description",
                batch_size: int = 50) -> DataFrame:
     """Encode ``field`` of every product with a caller's encoder, ``batch_size`` texts per call.
 
-    ``encoder(texts: pandas.Series) -> list of float sequences`` is loaded
-    once per task by the caller's closure. Rows whose batch fails are left
-    out, so a rerun picks them up.
+    ``encoder(texts: pandas.Series)`` returns one sequence of floats per text.
+    Products whose batch fails keep a row without a vector, with the reason
+    in ``error``.
     """
     rows = products.filter(F.col(field).isNotNull()).select("productid", F.col(field).alias("_t"))
 
@@ -160,12 +138,15 @@ def embed_with(products: DataFrame, encoder, field: str = "description",
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size]
+                error = None
                 try:
                     vecs = [list(map(float, v)) for v in encoder(part["_t"].reset_index(drop=True))]
-                except Exception:
-                    continue
+                    if len(vecs) != len(part):
+                        raise ValueError(f"{len(vecs)} vectors for {len(part)} texts")
+                except Exception as failure:
+                    vecs, error = [None] * len(part), repr(failure)
                 yield pd.DataFrame({"productid": part["productid"].to_numpy(), "field": field,
                                     "embedded_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
-                                    "vector": vecs})
+                                    "vector": vecs, "error": error})
 
     return rows.mapInPandas(call, EMBED_SCHEMA)

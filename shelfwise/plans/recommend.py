@@ -20,6 +20,10 @@ def _ratings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ratings")
 
 
+def _titles(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "products", ["productid", "title"])
+
+
 def _trust(spark: SparkSession, base: str) -> DataFrame:
     pairs = sent.pair_sentiments(read_table(spark, base, "review_logits"), rounded=False)
     return sent.trust_scores(read_table(spark, base, "reviews"), pairs)
@@ -53,15 +57,23 @@ def recommend_trusted(spark: SparkSession, base: str, field: str = "description"
                                  _trust(spark, base))
 
 
+def recommend_trusted_unrated(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
+    """Model 2 for all users, leaving out every product that anyone has rated."""
+    return rec.recommend_trusted_unrated(description_items(spark, base, field), _ratings(spark, base),
+                                         _trust(spark, base))
+
+
 def recommend_reranked(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
-    """Model 3 for all users with the default ranker."""
-    return rec.recommend_reranked(description_items(spark, base, field), _ratings(spark, base))
+    """Model 3 for all users; the ranking model, here the offline one, sees titles."""
+    return rec.recommend_reranked(description_items(spark, base, field), _ratings(spark, base),
+                                  ranker=rec.score_order_ranker, titles=_titles(spark, base))
 
 
 def recommend_trusted_reranked(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
-    """Model 4 for all users with the default ranker."""
+    """Model 4 for all users; the ranking model, here the offline one, sees titles."""
     return rec.recommend_trusted_reranked(description_items(spark, base, field),
-                                          _ratings(spark, base), _trust(spark, base))
+                                          _ratings(spark, base), _trust(spark, base),
+                                          ranker=rec.score_order_ranker, titles=_titles(spark, base))
 
 
 def rerank_with_ranker(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
@@ -71,8 +83,7 @@ def rerank_with_ranker(spark: SparkSession, base: str, field: str = "description
     ratings = _ratings(spark, base)
     seeds, rated = rec.user_seeds(ratings), rec.rated_products(ratings)
     cands = rec.cut_by_id(rec.seed_candidates(items, seeds, rated, 16, split_sides=True), 16)
-    products = read_table(spark, base, "products", ["productid", "title"])
-    ranked = rec.rerank(cands, rec.score_order_ranker, 4, "sim", titles=products)
+    ranked = rec.rerank(cands, rec.score_order_ranker, 4, "sim", titles=_titles(spark, base))
     return ranked.select("user_id", "seed_id", F.col("pos").alias("rank"), "neighbour_id")
 
 
@@ -157,6 +168,8 @@ l8 AS (SELECT user_id, seed, cand FROM cs WHERE rk <= 8),""" + _SCORE_SQL
 
 RECOMMEND_TRUSTED_RERANKED_SQL = RECOMMEND_TRUSTED_SQL
 
+RECOMMEND_TRUSTED_UNRATED_SQL = RECOMMEND_TRUSTED_SQL.replace("x.user_id = s.user_id\n                        AND ", "")
+
 RECOMMENDATION_CARDS_SQL = RECOMMEND_SIMILAR_SQL.replace(
     """SELECT user_id, CAST(rank AS INTEGER) AS rank, cand AS product_id, score FROM fin
 WHERE rank <= 8

@@ -178,8 +178,8 @@ def run_ingest_raw_reviews(spark: SparkSession, path: str, table: str, quarantin
 
 
 def score_review_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
-    """Class logits per distinct review from the classifier plug point (offline lexicon)."""
-    return sent.score_lexicon(sent.review_documents(read_table(spark, base, "reviews")))
+    """Class logits per distinct review from a classifier called in batches (here the offline one)."""
+    return sent.score_with(sent.review_documents(read_table(spark, base, "reviews")), sent.lexicon_scorer, "lexicon-1")
 
 
 def run_refresh_sentiments(spark: SparkSession, reviews: DataFrame, new_logits: DataFrame,

@@ -75,6 +75,14 @@ FROM r WHERE rk <= 8
 """
 
 
+def title_product_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Top 8 other products for every catalogue product by title, for recommenders that compare titles."""
+    return vec.product_neighbours(description_items(spark, base, "title"))
+
+
+TITLE_PRODUCT_NEIGHBOURS_SQL = PRODUCT_NEIGHBOURS_SQL.replace("field = 'description'", "field = 'title'")
+
+
 def neighbour_lists(spark: SparkSession, base: str) -> DataFrame:
     """Ordered list of the 8 nearest neighbour ids per product, scores aligned."""
     return vec.neighbour_lists(product_neighbours(spark, base))
@@ -88,7 +96,7 @@ FROM r WHERE rk <= 8 GROUP BY a
 
 
 def approx_product_neighbours(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate top 8 neighbours per product (hyperplane LSH, exact scores)."""
+    """Approximate top 8 neighbours per product (similar items are listed together; exact scores)."""
     from ..operators.similarity import approx_top_neighbours
     nb = approx_top_neighbours(description_items(spark, base), 8)
     return nb.select(nb["seed_id"].alias("productid"), "rank", "neighbour_id",
@@ -96,8 +104,8 @@ def approx_product_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def embed_products(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
-    """Vectors of each product's ``field`` from the encoder plug point (offline hashing)."""
-    return vec.embed_hashed(read_table(spark, base, "products"), field)
+    """Vectors of each product's ``field`` from an encoder called in batches (here the offline one)."""
+    return vec.embed_with(read_table(spark, base, "products", ["productid", field]), vec.hashing_encoder, field)
 
 
 def title_pair_similarity(spark: SparkSession, base: str) -> DataFrame:

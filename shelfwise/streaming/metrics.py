@@ -73,6 +73,14 @@ def db_query_p90_stream(events: DataFrame) -> DataFrame:
                       F.col("_le_inf").alias("observations"), p90_from_buckets().alias("p90_s"))
 
 
+def model_call_p90_stream(events: DataFrame) -> DataFrame:
+    """Histogram p90 of the latency of external model calls per model endpoint and window."""
+    df = deduplicated(events, ["model_call"]).filter(F.col("latency_s").isNotNull())
+    agg = _window(df, "model_endpoint").agg(*bucket_counts())
+    return agg.select("model_endpoint", F.col("w.start").alias("window_start"),
+                      F.col("_le_inf").alias("observations"), p90_from_buckets().alias("p90_s"))
+
+
 def request_totals_stream(events: DataFrame) -> DataFrame:
     """Running request counts per endpoint and status (update mode)."""
     df = deduplicated(events, ["request"])
@@ -90,7 +98,7 @@ def run_closed_windows(events: DataFrame, build, out_root: str, checkpoint: str)
     run_running_totals(stream, f"{out_root}/windows", f"{checkpoint}/windows")
     run_running_totals(events.agg(F.max("ts").alias("latest")), f"{out_root}/latest", f"{checkpoint}/latest")
     spark = events.sparkSession
-    keys = [c for c in ("endpoint", "query_type", "window_start") if c in stream.columns]
+    keys = [c for c in ("endpoint", "query_type", "model_endpoint", "window_start") if c in stream.columns]
     latest = read_versions(spark, f"{out_root}/latest", "latest timestamp").agg(F.max("latest")).scalar()
     return current_totals(spark, f"{out_root}/windows", keys, stream.schema).where(
         F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") <= latest - F.expr(f"INTERVAL {LATENESS}"))
@@ -120,5 +128,5 @@ def current_totals(spark: SparkSession, out_root: str, keys: list[str],
 
 
 __all__ = ["event_stream", "deduplicated", "recommendation_rate_stream", "error_rate_stream",
-           "db_query_p90_stream", "request_totals_stream", "run_closed_windows",
+           "db_query_p90_stream", "model_call_p90_stream", "request_totals_stream", "run_closed_windows",
            "run_running_totals", "current_totals", "LATENESS", "LATENCY_BUCKETS"]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import sentiment as sent
+from shelfwise.operators import similarity
 from shelfwise.operators import vectors as vec
 from shelfwise.plans import catalogue as C
 from shelfwise.plans import reviews as R
 from shelfwise.plans import vectors as V
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 
 def test_ingest_matches_sql(spark, base, odd):
@@ -51,6 +52,59 @@ def test_approx_neighbours_recall(spark, base):
             assert r["similarity_score"] == pytest.approx(scores[key], abs=1e-8)
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_approx_neighbours_keep_their_recall_on_larger_catalogues(spark, copies):
+    # catalogue made up for the test: the given vectors, and noisy copies of them
+    vectors = V.description_items(spark, data_dir("sf0.1")).where("vec IS NOT NULL")
+    items = vectors.select(F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"), "id", "vec").select(
+        F.concat_ws("-", "id", "copy").alias("id"),
+        F.transform("vec", lambda x, i: x + F.when(F.col("copy") > 1, 0.1).otherwise(0.0) * (
+            F.pmod(F.xxhash64("id", "copy", i), F.lit(2001)) / 1000 - 1)).alias("vec"))
+    approx = similarity.approx_top_neighbours(items)
+    some = items.withColumn("depth", F.when(F.pmod(F.xxhash64("id"), F.lit(copies * 4)) == 0, 8))
+    exact = similarity.top_neighbours(some, "depth").where("sim > 0").select("seed_id", "neighbour_id")
+    assert exact.join(approx, ["seed_id", "neighbour_id"]).count() >= 0.9 * exact.count() > 0
+
+
+def test_large_vector_file_is_read_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="vecfile-large-")
+    want = {f"B{i:05d}": [i / 7, -1.5e-7 * i] for i in range(20000)} | {"none": None, "no numbers": []}
+    with open(os.path.join(folder, "vectors.json"), "w") as fh:
+        fh.write(json.dumps(want)[:-1] + ', "B00000": [5]}\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert spark.read.text(folder, lineSep="]").rdd.getNumPartitions() > 4
+        got = {r[0]: r[1] for r in vec.read_vector_file(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == want | {"B00000": [5.0]}
+
+
+def test_broken_vector_file_stops_the_job(spark):
+    folder = tempfile.mkdtemp(prefix="vecfile-broken-")
+    with open(os.path.join(folder, "vectors.json"), "w") as fh:
+        fh.write('{"B]1": [1, 2]}')
+    with pytest.raises(Exception, match="not an object of vectors"):
+        vec.read_vector_file(spark, folder).collect()
+
+
+def test_failed_model_batches_keep_their_rows_and_reason(spark):
+    def broken(texts):
+        if "b" in set(texts):
+            raise OSError("model is away")
+        return [[1.0, 2.0, 3.0]] * len(texts)
+
+    products = spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p3", None)], "productid string, title string")
+    rows = vec.embed_with(products.coalesce(1), broken, "title", batch_size=1).collect()
+    assert {(r["productid"], r["vector"] is None, r["error"]) for r in rows} == {
+        ("p1", False, None), ("p2", True, "OSError('model is away')")}
+    docs = spark.createDataFrame([("p1", "u", "a"), ("p2", "u", "b")], "product_id string, user_id string, document string")
+    rows = sent.score_with(docs.coalesce(1), broken, "m", batch_size=1).collect()
+    assert {(r["product_id"], r["logit_pos"], r["error"]) for r in rows} == {
+        ("p1", 3.0, None), ("p2", None, "OSError('model is away')")}
+
+
 def test_vector_file_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="vecfile-")
     with open(os.path.join(folder, "vectors.json"), "w") as fh:

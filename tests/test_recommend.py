@@ -13,6 +13,7 @@ CASES = [
     (P.recommend_similar_by_score, P.RECOMMEND_SIMILAR_BY_SCORE_SQL),
     (P.recommend_reranked, P.RECOMMEND_RERANKED_SQL),
     (P.recommend_trusted, P.RECOMMEND_TRUSTED_SQL),
+    (P.recommend_trusted_unrated, P.RECOMMEND_TRUSTED_UNRATED_SQL),
     (P.recommend_trusted_reranked, P.RECOMMEND_TRUSTED_RERANKED_SQL),
 ]
 

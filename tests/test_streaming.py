@@ -49,7 +49,9 @@ def test_window_streams_equal_batch_on_closed_windows(spark, base, overlapping):
               ["endpoint", "window_start", "errors", "recommendations"]),
              (sm.db_query_p90_stream, ev.latency_p90(events, "db_query",
                                                      ["endpoint", "query_type"]),
-              ["endpoint", "query_type", "window_start", "observations", "p90_s"])]
+              ["endpoint", "query_type", "window_start", "observations", "p90_s"]),
+             (sm.model_call_p90_stream, ev.latency_p90(events, "model_call", ["model_endpoint"]),
+              ["model_endpoint", "window_start", "observations", "p90_s"])]
     for build, batch, cols in cases:
         out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
         got = sm.run_closed_windows(sm.event_stream(spark, src), build, out, ckpt)

@@ -15,6 +15,7 @@ CASES = [
     (P.pair_similarity, P.PAIR_SIMILARITY_SQL),
     (P.symmetric_edges, P.SYMMETRIC_EDGES_SQL),
     (P.product_neighbours, P.PRODUCT_NEIGHBOURS_SQL),
+    (P.title_product_neighbours, P.TITLE_PRODUCT_NEIGHBOURS_SQL),
     (P.neighbour_lists, P.NEIGHBOUR_LISTS_SQL),
 ]
 
