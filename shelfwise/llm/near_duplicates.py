@@ -8,8 +8,13 @@
 4. Pairs that survive are verified on their full shingle sets. Pairs already
    connected through verified links need no check of their own.
 
-A task returns links that connect what it found connected, not every pair, and large
-buckets are split into blocks that are compared two at a time.
+A task returns links that connect what it found connected, not every pair.
+
+A bucket with very many classes is mostly one large group of near copies, so it is
+compared in two rounds. The first splits it into blocks, compares each block
+in itself, and places a few hubs in all blocks so that groups grow together across them.
+The second compares only what is still apart, block against block. No pair
+of classes is left out unless both are already connected.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
-from .components import with_components
+from .components import components, with_components
 from .shingles import BANDS, ROWS, band_keys, shingle_sets, signature
 from .words import binary_rows
 
@@ -36,9 +41,15 @@ MISS = 1e-6
 #: Hash functions compared at once.
 BATCH = 32
 
-#: Most classes of one bucket in a block.
+#: Usual number of classes in a block of a large bucket.
 BLOCK = 512
 
+#: Expected number of classes of a large bucket that take part in all its blocks.
+HUBS = 16
+
+#: Most shingles copied into one batch; bounds memory for long texts with many comparisons.
+COPIED = 1 << 20
+
 
 def least_matches() -> list[int]:
     """Per batch end, the fewest matches with which a pair may still reach the threshold.
@@ -110,22 +121,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signature and shingles of each class, once for every pair of blocks it takes part in."""
+    """Signature and shingles of each class, once for every comparison of blocks it takes part in."""
     for batch in batches:
-        for key, buckets, shingles in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(),
-                                          shingle_sets(batch.column(0))):
-            rows = []
-            for bucket, size in (b.values() for b in buckets):
-                blocks = -(-size // BLOCK)
-                own = key % blocks
-                rows += [(bucket, min(own, other), max(own, other), own) for other in range(blocks)]
-            bucket, low, high, own = np.array(rows, dtype=np.int64).T
-            n = len(rows)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(bucket), pa.array(low), pa.array(high), pa.array(own), pa.array(np.full(n, key)),
-                binary_rows(np.tile(signature(shingles), n), np.full(n, BANDS * ROWS)).cast(pa.binary()),
-                binary_rows(np.tile(shingles, n), np.full(n, len(shingles))).cast(pa.binary()),
-            ], names=["bucket", "low", "high", "own", "key", "signature", "shingles"])
+        for key, comparisons, shingles in zip(batch.column(1).to_pylist(), batch.column(2), shingle_sets(batch.column(0))):
+            sketch, places = signature(shingles), comparisons.values.flatten()
+            step = max(1, COPIED // len(shingles))
+            for at in range(0, len(places[0]), step):
+                part = [column.slice(at, step) for column in places]
+                n = len(part[0])
+                yield pa.RecordBatch.from_arrays([
+                    *part, pa.array(np.full(n, key)),
+                    binary_rows(np.tile(sketch, n), np.full(n, BANDS * ROWS)).cast(pa.binary()),
+                    binary_rows(np.tile(shingles, n), np.full(n, len(shingles))).cast(pa.binary()),
+                ], names=["bucket", "low", "high", "own", "key", "signature", "shingles"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +156,42 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(group)
 
 
+def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Verified links (a, b) from the comparisons that ``placed`` (key, doc_id, comparisons) lists."""
+    wanted = placed.groupBy("key", "doc_id").agg(F.flatten(F.collect_list("comparisons")).alias("comparisons"))
+    laid = docs.join(wanted, "doc_id").select("text", "key", "comparisons").mapInArrow(
+        _laid_out, "bucket long, low long, high long, own long, key long, signature binary, shingles binary")
+    return laid.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
+        _verified, "a long, b long")
+
+
+def _first_round(members: DataFrame) -> DataFrame:
+    """Comparisons of each block of a bucket in itself; hubs take part in all blocks."""
+    return members.withColumn("blocks", F.expr(f"cast(ceil(size / {BLOCK}) as long)")).select("key", "doc_id", F.expr(f"""
+        transform(if(blocks > 1 and pmod(xxhash64(key), size) < {HUBS}, sequence(0L, blocks - 1),
+                     array(pmod(xxhash64(key, band), blocks))),
+                  own -> named_struct('bucket', band, 'low', own, 'high', own, 'own', own))""").alias("comparisons"))
+
+
+def _second_round(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Comparisons between classes of a bucket that the first round left apart.
+
+    The largest connected part of a bucket needs no comparison in itself. Its
+    blocks have the highest numbers and meet only the blocks of the rest.
+    """
+    members = members.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
+        "key", "doc_id", "band", F.coalesce("component", "key").alias("part"))
+    apart = members.groupBy("band", "part").count().groupBy("band").agg(
+        F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("size")).where("main.count < size").select(
+        "band", F.col("main.part").alias("main"), F.expr(f"cast(ceil((size - main.count) / {BLOCK}) as long)").alias("rest"),
+        F.expr(f"cast(ceil(main.count / {BLOCK}) as long)").alias("most"))
+    return members.join(apart, "band").withColumn("own", F.expr(
+        "if(part = main, rest + pmod(xxhash64(key), most), pmod(xxhash64(key), rest))")).select("key", "doc_id", F.expr("""
+        transform(sequence(0L, if(part = main, rest, rest + most) - 1),
+                  other -> named_struct('bucket', band, 'low', least(own, other), 'high', greatest(own, other), 'own', own))
+        """).alias("comparisons"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents (``doc_id``, ``text``).
 
@@ -162,14 +206,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sketches.where("doc_id is not null and key is not null").groupBy("key").agg(
         F.min(F.struct("doc_id", "bands")).alias("first")).select("key", "first.*")
     banded = classes.select("key", "doc_id", F.explode("bands").alias("band"))
-    buckets = (banded.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor("key").alias("members"))
-               .where("size > 1").groupBy("size", "members").agg(F.min("band").alias("band")))  # equal buckets once
-    wanted = banded.join(buckets, "band").groupBy("key", "doc_id").agg(
-        F.collect_list(F.struct("band", "size")).alias("buckets"))  # at most one for each band
-    laid = docs.join(wanted, "doc_id").select("text", "key", "buckets").mapInArrow(
-        _laid_out, "bucket long, low long, high long, own long, key long, signature binary, shingles binary")
-    links = laid.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
-        _verified, "a long, b long")
+    buckets = reliable_checkpoint(
+        banded.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor("key").alias("members"))
+        .where("size > 1").groupBy("size", "members").agg(F.min("band").alias("band")))  # equal buckets once
+    links = _links(docs, _first_round(banded.join(buckets, "band")))
+    large = buckets.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        joined = components(links)
+        apart = reliable_checkpoint(_second_round(banded.join(large, "band"), joined))
+        links = joined.toDF("a", "b")
+        if not apart.isEmpty():
+            links = links.union(_links(docs, apart))
     return with_components(sketches.drop("bands"), links, "doc_id")
 
 

@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from shelfwise.llm import near_duplicates as module
 from shelfwise.llm.components import components
 from shelfwise.llm.near_duplicates import least_matches, near_duplicates, without_near_duplicates
 
@@ -54,6 +56,16 @@ def test_equals_all_pairs(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found} == brute_force(rows)
 
 
+@pytest.mark.parametrize("hubs", [0, 3])
+def test_large_buckets_equal_all_pairs(spark, monkeypatch, hubs):
+    """Buckets of many blocks, with and without hubs to connect them in the first round."""
+    monkeypatch.setattr(module, "BLOCK", 4)
+    monkeypatch.setattr(module, "HUBS", hubs)
+    rows = edited_texts()
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == brute_force(rows)
+
+
 def test_equals_all_pairs_on_tables(spark, base):
     docs = spark.read.parquet(base.replace("sf0.01", "sf0.001") + "/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
