@@ -26,6 +26,9 @@ SPACE = "▁"
 #: Neighbour tests that a codec remembers.
 MEMORY = 1_000_000
 
+#: Ids decoded at once; bounds the arrays of a task.
+IDS = 1 << 18
+
 
 class PieceCodec:
     """Encodes and decodes with the model at ``path``: BPE with byte fallback and identity normalisation."""
@@ -41,7 +44,7 @@ class PieceCodec:
         for text, i in self._ids.items():
             self._found.add_word(text, (i, len(text)))
         self._found.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._memo = WordMemo(self._encode_words, np.int32)
 
         surface = [t.replace(SPACE, " ").encode() for t in self._text]
@@ -77,12 +80,13 @@ class PieceCodec:
 
     def _fit(self, left: int, right: int) -> bool:
         """True if the two pieces stay as they are side by side; ``left`` is -1 where no merge can cross."""
-        known = self._fits.get((left, right))
+        key = left * len(self._text) + right
+        known = self._fits.get(key)
         if known is None:
             if len(self._fits) >= MEMORY:
                 self._fits.clear()
             pair = [self._text[i] for i in (left, right) if i >= 0]
-            known = self._fits[left, right] = self._merged("".join(pair)) == pair
+            known = self._fits[key] = self._merged("".join(pair)) == pair
         return known
 
     def encode_word(self, text: str) -> list[int]:
@@ -123,9 +127,9 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """Texts of lists of ids laid end to end."""
-        lengths = self._length[ids]
-        data = self._surface[spread(self._start[ids], lengths)].tobytes()
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        parts = [ids[at:at + IDS] for at in range(0, len(ids), IDS)]
+        data = b"".join(self._surface[spread(self._start[part], self._length[part])].tobytes() for part in parts)
+        ends = np.concatenate(([0], np.cumsum(self._length[ids])))[np.concatenate(([0], np.cumsum(counts)))].tolist()
         return [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
@@ -148,10 +152,12 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = once_per_worker(PieceCodec, model_path)
         for batch in batches:
-            ids = batch.column(1)
-            counts = ids.value_lengths().fill_null(0).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), ids, pa.array(codec.decode(ids.flatten().to_numpy(), counts), pa.string())],
-                names=["doc_id", "ids", "text"])
+            counts = batch.column(1).value_lengths().fill_null(0).to_numpy()
+            # runs of whole rows with about as many ids as are decoded at once
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts, dtype=np.int64) // IDS)) + 1
+            for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(counts)]):
+                part = batch.slice(lo, hi - lo)
+                texts = codec.decode(part.column(1).flatten().to_numpy(), counts[lo:hi])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

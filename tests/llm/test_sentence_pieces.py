@@ -34,4 +34,7 @@ def test_documents_round_trip(spark, piece_bpe):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     back = decode_documents(encode_documents(docs, piece_bpe), piece_bpe)
     assert sorted((r.doc_id or 0, r.text) for r in back.collect()) == sorted((r[0] or 0, r[1] or "") for r in rows)
+    long = spark.createDataFrame([(i, "a b " * n) for i, n in enumerate([1, 200_000, 0, 3, 150_000, 150_000])], "doc_id long, text string")
+    back = decode_documents(encode_documents(long.coalesce(1), piece_bpe), piece_bpe)
+    assert sorted(map(tuple, back.select("doc_id", "text").collect())) == sorted(map(tuple, long.collect()))
     assert decode_documents(encode_documents(docs.limit(0), piece_bpe), piece_bpe).count() == 0
