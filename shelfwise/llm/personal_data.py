@@ -2,10 +2,10 @@
 
 Emails, IP addresses, payment cards and phone numbers have formats that can be
 checked. They seed a bootstrapped extraction of identifiers that follow no such
-format: the word before an identifier and its shape form a lexical pattern,
-patterns and the identifiers seen with them form a graph, and scores pass from
-known identifiers to patterns and back a few times. Patterns that mostly
-introduce known identifiers then mark the unknown ones they introduce.
+format. The words before identifiers and the shapes of identifiers are the nodes
+of a graph, and identifiers link them. Where a word introduces known identifiers,
+those of a new shape become known too; they then vouch for their shape after other
+words, and these words for further shapes, for a few rounds.
 
 Only DataFrame expressions are used. The regular expressions give nothing back
 once matched, so long runs of digits or letters take linear time.
@@ -27,12 +27,19 @@ KINDS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "length(digits) between 9 and 15"),
 }
 
-#: Words and codes with at least five digits: what contexts are tried on.
-IDENTIFIER = r"(?<![A-Za-z0-9._/+@-])[A-Za-z._/+@-]*+(?:[0-9][A-Za-z._/+@-]*+){5,}+"
+#: Words and codes with at least five digits, and account numbers in groups of four: what contexts are tried on.
+IDENTIFIER = (r"(?<![A-Za-z0-9._/+@-])(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}(?![A-Za-z0-9])){2,7}+(?:\x20[0-9]{1,3}(?![A-Za-z0-9]))?+"
+              r"|[A-Za-z._/+@-]*+(?:[0-9][A-Za-z._/+@-]*+){5,}+)")
 
-#: A pattern counts when its identifiers score this much on average and so many different known ones support it.
-CONFIDENCE, SUPPORT = 0.6, 3
-ROUNDS = 3
+#: Unknown identifiers become known by so many different known ones at least, which are this share of both together.
+SUPPORT, SHARE = 3, 0.25
+
+#: Least share of known identifiers after a word in one shape; for new ones, the mean share that their
+#: word and their shape would have with them.
+CONFIDENCE = 0.6
+
+#: Most steps from the formats to a new word or shape.
+ROUNDS = 6
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
@@ -73,27 +80,40 @@ def find_formats(docs: DataFrame) -> DataFrame:
         filter(others, span -> not exists(base, known -> known.start < span.end and span.start < known.end))"""))
 
 
-def _pattern(span: str) -> Column:
-    """The word before an identifier and the identifier's shape: runs of digits and letters by their kind."""
-    return F.expr(f"concat({span}.before, ' ', regexp_replace(regexp_replace({span}.value, '[A-Za-z]+', 'a'), '[0-9]+', '0'))")
+def _shape(span: str) -> Column:
+    """An identifier's shape: runs of digits and letters by their kind."""
+    return F.expr(f"regexp_replace(regexp_replace({span}.value, '[A-Za-z]+', 'a'), '[0-9]+', '0')")
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """Patterns that mostly introduce known identifiers, from rows with ``base`` and ``others``.
+    """Pairs (``before``, ``shape``) that mark personal data, from rows with ``base`` and ``others``.
 
-    A known identifier scores 1, an unknown one the mean of its patterns, and a
-    pattern the mean of its identifiers. Each pair of pattern and identifier counts once.
+    A pair is trusted if most of its own identifiers are known. It also is if
+    enough known ones share its word or its shape, and few unknown ones do.
+    A shape that is common after other words, like that of plain numbers, thus stays unknown.
+    Formats don't vouch for a shape: what has it and is unknown has failed their check.
+    Each identifier counts once in a pair.
     """
     spans = found.select(F.explode(F.concat("base", "others")).alias("span"))
-    edges = reliable_checkpoint(spans.groupBy(_pattern("span").alias("pattern"), F.col("span.value").alias("value")).agg(
-        F.max((F.col("span.kind") != "id").cast("double")).alias("known")))
-    scored = edges.withColumn("score", F.col("known"))
+    values = spans.groupBy(F.col("span.before").alias("before"), _shape("span").alias("shape"), F.col("span.value").alias("value")).agg(
+        F.max((F.col("span.kind") != "id").cast("long")).alias("known"))
+    pairs = reliable_checkpoint(values.groupBy("before", "shape").agg(
+        F.sum("known").alias("known"), F.sum(1 - F.col("known")).alias("new"), F.count("*").alias("size")).withColumn(
+        "trusted", F.expr(f"known >= {SUPPORT} and known >= {CONFIDENCE} * size")))
+    count = pairs.where("trusted").count()
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("known").alias("support"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(
-            F.greatest(F.max("known"), F.avg("trust")).alias("score"))
-        scored = edges.join(values, "value")
-    return patterns.where(f"trust >= {CONFIDENCE} and support >= {SUPPORT}").select("pattern")
+        words = pairs.groupBy("before").agg(
+            F.sum(F.expr("if(trusted, size, known)")).alias("word_known"), F.sum("size").alias("word_size"))
+        shapes = pairs.groupBy("shape").agg(
+            F.sum(F.expr("if(trusted, new, 0)")).alias("shape_known"), F.sum("new").alias("shape_size"))
+        judged = pairs.join(words, "before").join(shapes, "shape").withColumn("support", F.expr("word_known + shape_known"))
+        pairs = reliable_checkpoint(judged.select("before", "shape", "known", "new", "size", F.expr(f"""
+                trusted or new > 0 and support >= {SUPPORT} and support >= {SHARE} * (support + new) and
+                (word_known + new) / word_size + (shape_known + new) / shape_size >= 2 * {CONFIDENCE}""").alias("trusted")))
+        before, count = count, pairs.where("trusted").count()
+        if count == before:
+            break
+    return pairs.where("trusted").select("before", "shape")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = find_formats(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     found = reliable_checkpoint(found.withColumn("text_digest", F.md5("text")).drop("text"))
     unknown = found.select("text_digest", F.explode("others").alias("span")).distinct()
-    added = unknown.withColumn("pattern", _pattern("span")).join(trusted_patterns(found), "pattern").groupBy(
+    added = unknown.select("*", "span.before", _shape("span").alias("shape")).join(trusted_patterns(found), ["before", "shape"]).groupBy(
         "text_digest").agg(F.array_sort(F.collect_list("span"), lambda a, b: a.start - b.start).alias("added"))
     return found.join(added, "text_digest", "left").select(
         "doc_id", "text_digest", "base", F.concat("base", F.coalesce("added", F.array().cast(_SPANS))).alias("spans"))

@@ -56,6 +56,24 @@ def test_contexts_find_identifiers_without_a_format(spark):
     assert all(s[0].kind == "phone" for i, s in found.items() if i < 50)
 
 
+def test_contexts_find_new_shapes(spark):
+    """Numbers of staff, passports and accounts, made up for the test, have no format of their own."""
+    texts = [f"please contact {name}{i}@mail.example today" for i, name in enumerate(["ann", "bo", "cy", "di"] * 5)]
+    texts += [f"please contact EMP-{i:05d} today" for i in range(10)]  # introduced like emails
+    texts += [f"the badge EMP-{i:05d} was lost" for i in range(50, 60)]  # of a shape found so
+    texts += [f"the badge X{1234567 + i} was lost" for i in range(5)]  # introduced like these
+    texts += [f"her passport X{2234567 + i} is new" for i in range(12)]
+    texts += [f"contact DE{10 + i} 3704 0044 0532 0130 {i:02d} today" for i in range(4)]
+    planted = len(texts)
+    texts += [f"in total {10_000 + 37 * i} people came" for i in range(200)]
+    texts += [f"it rained on 2025-12-{i:02d} again" for i in range(10, 29)] + ["contact 20251 people"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.spans] for r in find_personal_data(docs).collect()}
+    for i, text in enumerate(texts):
+        value = re.search(r"\S+@\S+|DE[0-9 ]+[0-9]|\S*[0-9]{5}\S*", text)
+        assert found[i] == ([value[0]] if i < planted else []), text
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "Mail é a.b@c.de, from 10.0.0.1!", "t"), (1, None, "t"), (None, "x@y.zz", None), (3, "nothing", "u"), (3, "nothing", "u")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
