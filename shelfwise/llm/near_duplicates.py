@@ -105,25 +105,36 @@ def linked_pairs(keys: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray
     return out
 
 
+def class_key(shingles: np.ndarray) -> int | None:
+    """The same number for equal shingle sets; null for an empty one."""
+    return int(np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1))).view(np.int64)) if len(shingles) else None
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, signatures = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
-            keys.append(int(np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1)))) if len(shingles) else None)
+            keys.append(class_key(shingles))
             signatures.append(signature(shingles))
         bands = band_keys(np.stack(signatures)).view(np.int64) if sizes else np.zeros((0, BANDS), np.int64)
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(sizes, pa.int64()),
-            pa.array(None if k is None else k - (1 << 64) if k >> 63 else k for k in keys).cast(pa.int64()),
+            pa.array(keys, pa.int64()),
             pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel())),
-        ], names=["doc_id", "n_shingles", "key", "bands"])
+            batch.column(2),
+        ], names=["doc_id", "n_shingles", "key", "bands", "digest"])
 
 
 def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signature and shingles of each class, once for every comparison of blocks it takes part in."""
+    """Signature and shingles of each class, once for every comparison of blocks it takes part in.
+
+    An id may come with several texts; only those of the class count.
+    """
     for batch in batches:
         for key, comparisons, shingles in zip(batch.column(1).to_pylist(), batch.column(2), shingle_sets(batch.column(0))):
+            if class_key(shingles) != key:
+                continue
             sketch, places = signature(shingles), comparisons.values.flatten()
             step = max(1, COPIED // len(shingles))
             for at in range(0, len(places[0]), step):
@@ -200,9 +211,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     id). Texts that are null or have no words link with nothing. A row
     without an id can't stand for a group: it has no component_id and is kept.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    return _grouped(docs).drop("digest")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with a ``digest`` of each row's text."""
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text", "xxhash64(text) digest")
     sketches = reliable_checkpoint(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, key long, bands array<long>"))
+        _sketch, "doc_id long, n_shingles long, key long, bands array<long>, digest long"))
     classes = sketches.where("doc_id is not null and key is not null").groupBy("key").agg(
         F.min(F.struct("doc_id", "bands")).alias("first")).select("key", "first.*")
     banded = classes.select("key", "doc_id", F.explode("bands").alias("band"))
@@ -222,5 +238,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, each repeated row once, with all columns."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    dropped = _grouped(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
+    return docs.join(dropped, same, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])

@@ -82,6 +82,19 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_id_with_several_texts(spark):
+    """Links belong to the text they were found for, whatever else has its id."""
+    text, other = " ".join(f"w{i}" for i in range(100)), " ".join(f"v{i}" for i in range(100))
+    rows = [(1, None), (1, text), (2, text + " x"), (2, other), (2, ""), (3, other + " y"), (4, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for n in (1, 4):
+        found = near_duplicates(docs.repartition(n)).collect()
+        assert sorted(tuple(r) for r in found) == [
+            (1, 0, 1, True), (1, 96, 1, True), (2, 0, 2, True), (2, 96, 2, True), (2, 97, 1, False), (3, 97, 2, False), (4, 1, 4, True)]
+    assert sorted(without_near_duplicates(docs).collect(), key=str) == sorted(
+        [(1, None), (1, text), (2, other), (2, ""), (4, "alone")], key=str)
+
+
 def test_pruning_bounds_rise_and_stay_below_the_threshold():
     bounds = least_matches()
     assert bounds == sorted(bounds) and all(b < 0.75 * 32 * (i + 1) for i, b in enumerate(bounds))
