@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
+from . import fill_in_middle, fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
 from . import personal_data as personal_data_operator
 
 
@@ -105,3 +105,11 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """All embeddings linked by a cosine of 0.9 or more."""
     return near_vectors.near_vectors(_table(spark, base, "embeddings"))
+
+
+def fill_in_middle_digests(spark: SparkSession, base: str) -> DataFrame:
+    """All documents rearranged to fill in their middle; digests of the outputs and of the texts rebuilt from them."""
+    made = fill_in_middle.fill_in_middle(_table(spark, base, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
