@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import fill_in_middle, fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
+from . import alignment, fill_in_middle, fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
 from . import personal_data as personal_data_operator
 
 
@@ -113,3 +113,15 @@ def fill_in_middle_digests(spark: SparkSession, base: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.original(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """All documents' tokens by a byte-level BPE and a SentencePiece model, aligned; one row a document, with a digest of its groups."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    encoded = alignment.encode_documents(_table(spark, base, "documents"), *paths)
+    support = alignment.link_support(encoded, alignment.pair_counts(encoded, *paths), *paths)
+    groups = alignment.aligned_groups(encoded, *paths).withColumn(
+        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return groups.join(support.withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}), same).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
