@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import table_path
-from . import alignment, fill_in_middle, fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
+from . import alignment, decontamination, fill_in_middle, fingerprints, near_duplicates, near_vectors, packing, sentence_pieces, token_files, toxicity, urls
 from . import personal_data as personal_data_operator
 
 
@@ -125,3 +125,10 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
     return groups.join(support.withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}), same).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many of their words, and a digest of the items' ids."""
+    found = decontamination.benchmark_passages(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
