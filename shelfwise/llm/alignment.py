@@ -13,6 +13,7 @@ number of steps is bounded.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -31,7 +32,7 @@ from .words import binary_rows, chunks, once_per_worker, spread
 STRETCH = 256
 
 #: Most tokens merged at once, unless a single text has more.
-TOKENS = 1 << 20
+TOKENS = 1 << 17
 
 #: The commonest pairs of linked ids that each task holds in memory; others are looked up by a join.
 COMMON = 1 << 20
@@ -93,6 +94,7 @@ class _Tokens:
 
     def __init__(self, tokens: list[bytes]):
         self.length = np.array([len(t) for t in tokens])
+        self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
         self._start = np.cumsum(self.length) - self.length
         self._data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
@@ -131,7 +133,7 @@ class Aligner:
         return PlainEncoder(self._paths[0]), PieceCodec(self._paths[1])
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, list[pa.Array]]]:
-        """Yield (first row, end row, lists of A ids and of B ids) for runs of texts.
+        """Yield (first row, end row, A ids and B ids of each text in binary) for runs of texts.
 
         A space stands before each text. Texts that are null, empty or not given back by both have no ids.
         """
@@ -146,20 +148,20 @@ class Aligner:
                 _, _, ids, counts = zip(*encoder.encode(given))
                 found.append((np.concatenate(ids).astype(np.int32), np.concatenate(counts)))
             right = np.all([tokens.spell(*own, data, offsets) for tokens, own in zip(self._tokens, found)], axis=0)
-            yield lo, hi, [pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(counts * right))).astype(np.int32)), pa.array(ids[np.repeat(right, counts)]))
-                for ids, counts in found]
+            yield lo, hi, [binary_rows(ids[np.repeat(right, counts)].astype(tokens.dtype), counts * right).cast(pa.binary())
+                           for tokens, (ids, counts) in zip(self._tokens, found)]
 
     def merged(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """Yield (first row, end row, ids, first tokens, links, cuts) for runs of rows (``a``, ``b``) of about ``TOKENS`` tokens.
 
         Each but the rows is a pair for A and B.
         """
-        counts = [batch.column(name).value_lengths().to_numpy().astype(np.int64) for name in "ab"]
-        borders = np.flatnonzero(np.diff(np.cumsum(counts[0]) // TOKENS)) + 1
-        for lo, hi in zip([0, *borders.tolist()], [*borders.tolist(), len(batch)]):
-            ids = [batch.column(name).slice(lo, hi - lo).flatten().to_numpy() for name in "ab"]
-            first = [np.concatenate(([0], np.cumsum(count[lo:hi]))) for count in counts]
+        for lo, hi, *_ in chunks(batch.column("a"), TOKENS * self._tokens[0].dtype.itemsize):
+            ids, first = [], []
+            for name, tokens in zip("ab", self._tokens):
+                (_, _, data, offsets), = chunks(batch.column(name).slice(lo, hi - lo), sys.maxsize >> 1)
+                ids.append(data.view(tokens.dtype))
+                first.append(offsets // tokens.dtype.itemsize)
             ends = [np.cumsum(tokens.length[own]) for tokens, own in zip(self._tokens, ids)]
             links_a, links_b, cuts_a, cuts_b = merge(*ends, first[0])
             yield lo, hi, ids, first, (links_a, links_b), (cuts_a, cuts_b)
@@ -185,13 +187,14 @@ def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _linked_ids(ids: list[np.ndarray], links: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    return ids[0][links[0]].astype(np.int64) << 32 | ids[1][links[1]]
+    return ids[0][links[0]].astype(np.int64) << 32 | ids[1][links[1]].astype(np.int64)
 
 
 def encode_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Save the ids of all ``docs`` (``doc_id``, ``text``) in both tokenizers: rows (doc_id, digest, a, b).
 
-    ``digest`` tells the texts of one id apart.
+    Ids are unsigned little-endian integers of 16 bits, or of 32 where a vocabulary needs them. ``digest`` tells
+    the texts of one id apart.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = once_per_worker(Aligner, byte_path, piece_path)
@@ -201,7 +204,7 @@ def encode_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
 
     path = work_path(docs.sparkSession, "token-pairs")
     docs.select(F.col("doc_id").cast("long"), F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "text").mapInArrow(
-        run, "doc_id long, digest string, a array<int>, b array<int>").write.parquet(path)
+        run, "doc_id long, digest string, a binary, b binary").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
