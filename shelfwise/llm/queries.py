@@ -58,8 +58,8 @@ def _held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, base: str) -> toxicity.ToxicityModel:
-    """Classifiers trained on the labels outside the held-out quarter."""
-    return toxicity.train(_table(spark, base, "documents"), _table(spark, base, "labels").where(~_held_out()))
+    """Classifiers trained on texts and labels outside the held-out quarter."""
+    return toxicity.train(*(_table(spark, base, name).where(~_held_out()) for name in ("documents", "labels")))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

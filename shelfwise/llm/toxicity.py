@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from .words import LOWER_CODES, chunks, span_hashes
 
-#: Most labelled rows (toxic ones, and others) read to fit the classifiers.
-SAMPLE = 2_500
+#: Most confirmed texts, and most unlabelled ones, read to fit the classifiers.
+CONFIRMED, UNLABELLED = 2_500, 7_500
 
 #: Most features of a classifier.
 FEATURES = 20_000
@@ -90,34 +90,49 @@ def choose_features(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -
 
 
 def fit_classifier(owner: np.ndarray, column: np.ndarray, size: int, toxic: np.ndarray, prior: float,
-                   steps: int = 300, rate: float = 0.5, decay: float = 1e-4) -> np.ndarray:
-    """Weights (the intercept last) that minimise the non-negative positive-unlabelled risk.
+                   steps: int = 300, rate: float = 0.5, decay: float = 1e-4) -> tuple[np.ndarray, int]:
+    """Weights (the intercept last) that minimise the non-negative positive-unlabelled risk, and the number of corrected steps.
 
     ``owner`` and ``column`` list which text has which feature. ``toxic`` marks the
-    confirmed texts. All texts serve as unlabelled ones, weighted so that
-    confirmed ones have the share ``prior`` there. The loss is logistic.
+    confirmed texts; the others are unlabelled, and a share ``prior`` of them is toxic. The loss is logistic.
     """
     n = len(toxic)
     confirmed = toxic.sum()
-    if not 0 < confirmed < n:
-        return np.append(np.zeros(size), np.log(prior / (1 - prior)))
     weights = np.zeros(size + 1)
     weights[-1] = np.log(prior / (1 - prior))
+    if not 0 < confirmed < n:
+        return weights, 0
     first, second = np.zeros(size + 1), np.zeros(size + 1)
-    positive = toxic / confirmed
-    unlabelled = np.where(toxic, prior / confirmed, (1 - prior) / (n - confirmed))
+    positive, unlabelled = toxic / confirmed, ~toxic / (n - confirmed)
+    corrected = 0
     for step in range(1, steps + 1):
         score = np.bincount(owner, weights[column], n) + weights[-1]
-        chance = 1 / (1 + np.exp(-score))
+        chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         as_clean = np.logaddexp(0, score)  # loss when called clean
         negative_risk = unlabelled @ as_clean - prior * (positive @ as_clean)
-        of_negative = unlabelled * chance - prior * positive * chance
-        slope = prior * positive * (chance - 1) + of_negative if negative_risk >= 0 else -of_negative
+        of_negative = (unlabelled - prior * positive) * chance
+        if negative_risk >= 0:
+            slope = prior * positive * (chance - 1) + of_negative
+        else:  # no such risk exists: the classifier has learned single texts, so step back
+            slope, corrected = -of_negative, corrected + 1
         gradient = np.append(np.bincount(column, slope[owner], size), slope.sum()) + decay * np.append(weights[:-1], 0)
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         weights -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6) / np.sqrt(step)
-    return weights
+    return weights, corrected
+
+
+def toxic_share(score: np.ndarray, toxic: np.ndarray) -> float:
+    """The share of toxic texts among unlabelled ones, from scores of both; never 0 or 1.
+
+    Among the unlabelled texts, those above any limit include the toxic ones above it. So the share can't be more
+    than their frequency there, divided by that among confirmed texts. The limit that allows the least is taken.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        return 1e-3
+    limits = np.quantile(score[toxic], np.arange(0.1, 0.65, 0.1))
+    above = [(score[~toxic] >= limit).mean() / (score[toxic] >= limit).mean() for limit in limits]
+    return float(np.clip(min(above), 1e-3, 1 - 1e-3))
 
 
 class ToxicityModel:
@@ -128,20 +143,24 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: list[str], toxic: np.ndarray, prior: float) -> ToxicityModel:
-        """Train on some texts of which ``toxic`` marks the confirmed ones."""
+        """Train on some texts of which ``toxic`` marks the confirmed ones; ``prior`` is a first guess at the toxic share of the others."""
         owner, feature = _matrix(texts)
         features = choose_features(owner, feature, toxic)
         at = np.searchsorted(features, feature)
         known = at < len(features)
         known[known] = features[at[known]] == feature[known]
         owner, column = owner[known], at[known]
-        weights = []
-        for part in range(MODELS):  # each leaves out another part of the texts
-            own = np.arange(len(toxic)) % MODELS != part
-            place = np.cumsum(own) - 1
+        shares = []
+        parts = [np.arange(len(toxic)) % MODELS != part for part in range(MODELS)]  # each leaves out another part of the texts
+
+        def fitted(own: np.ndarray, share: float) -> np.ndarray:
             used = own[owner]
-            weights.append(fit_classifier(place[owner[used]], column[used], len(features), toxic[own], prior))
-        return cls(features, np.stack(weights))
+            return fit_classifier((np.cumsum(own) - 1)[owner[used]], column[used], len(features), toxic[own], share)[0]
+
+        for own in parts:  # scores of texts that were not learned tell how many are toxic
+            score = np.bincount(owner, fitted(own, prior)[column], len(toxic))
+            shares.append(toxic_share(score[~own], toxic[~own]))
+        return cls(features, np.stack([fitted(own, float(np.mean(shares))) for own in parts]))
 
     def score(self, column: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text."""
@@ -156,20 +175,32 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most ``SAMPLE`` confirmed toxic texts and as many other rows of ``labels`` (``doc_id``, ``toxic``).
+    """Fit on at most ``CONFIRMED`` toxic texts and at most ``UNLABELLED`` others.
+
+    ``labels`` (``doc_id``, ``toxic``) tells which texts are confirmed. Unlabelled texts are drawn from all
+    ``docs`` (``doc_id``, ``text``), whatever their labels. Both are chosen by a hash of their id. Toxic texts
+    are labelled more readily than others, so their share of all labelled rows is only a first guess at the
+    prior, which is then estimated; it is never taken as 0 or 1. Null labels say nothing and are left out.
 
-    Rows are chosen by a hash of their id. The prior is the toxic share of all
-    labelled rows; it is never taken as 0 or 1. Null labels say nothing and are left out.
+    One task fits the classifiers, and only their weights reach the driver.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max(F.col("toxic") == 1).alias("toxic"))
     counts = dict(labels.groupBy("toxic").count().collect())
-    prior = min(0.5, max(1e-3, counts.get(True, 0) / max(1, sum(counts.values()))))
-    toxic, others = (labels.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-                     for kind in ("toxic", "not toxic"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        F.broadcast(toxic.union(others)), "doc_id").select("text", "toxic").toArrow()
-    return ToxicityModel.fit(rows.column("text").to_pylist(), np.array(rows.column("toxic").to_pylist(), dtype=bool), prior)
+    prior = min(1 - 1e-3, max(1e-3, counts.get(True, 0) / max(1, sum(counts.values()))))
+    chosen = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("toxic", F.lit(toxic))
+              for ids, most, toxic in ((labels.where("toxic").select("doc_id"), CONFIRMED, True),
+                                       (docs.select("doc_id").where("doc_id is not null"), UNLABELLED, False))]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        model = ToxicityModel.fit([text for text, _ in rows], np.array([toxic for _, toxic in rows], dtype=bool), prior)
+        yield pa.RecordBatch.from_arrays([pa.array([model.features.tobytes()]), pa.array([model.weights.tobytes()])], names=["features", "weights"])
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
+    found = texts.coalesce(1).mapInArrow(fit, "features binary, weights binary").first()
+    return ToxicityModel(np.frombuffer(found.features, np.uint64), np.frombuffer(found.weights).reshape(MODELS, -1))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

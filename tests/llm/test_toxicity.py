@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.llm.toxicity import REJECT, ToxicityModel, score_documents, train
+from shelfwise.llm.toxicity import REJECT, ToxicityModel, fit_classifier, score_documents, toxic_share, train
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -53,3 +53,21 @@ def test_tables_without_examples(spark, trained):
     model = train(docs, labels)
     assert isinstance(model, ToxicityModel) and score_documents(docs, model).first().score < REJECT
     assert score_documents(docs.limit(0), trained).count() == 0
+
+
+def test_correction_acts_when_single_texts_are_learned():
+    # every text has a feature of its own, so nothing but the texts themselves can be learned
+    toxic = np.arange(60) < 20
+    weights, corrected = fit_classifier(np.arange(60), np.arange(60), 60, toxic, 0.3)
+    assert corrected > 0
+    chance = 1 / (1 + np.exp(-weights[:60] - weights[-1]))
+    assert chance[toxic].min() > chance[~toxic].max() > 0.05  # unlabelled texts aren't driven to zero
+
+
+def test_share_of_toxic_texts_is_estimated():
+    rng = np.random.default_rng(5)
+    toxic = np.arange(6000) < 2000
+    hidden = toxic | (rng.random(6000) < 0.08)
+    score = rng.normal(4 * hidden, 1)
+    assert 0.05 < toxic_share(score, toxic) < 0.11
+    assert toxic_share(score, ~toxic | toxic) > 0  # nothing unlabelled
