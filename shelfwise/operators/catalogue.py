@@ -94,7 +94,8 @@ def chosen_replies(completions: DataFrame, field: str) -> DataFrame:
     aggregation for products with many replies.
     """
     usable = completions.filter((F.col("field") == field) & ~is_blank("text"))
-    best = F.min(F.struct((-F.unix_micros("created_at")).alias("k"), F.col("text").alias("t")))
+    age = F.coalesce(-F.unix_micros("created_at"), F.lit((1 << 63) - 1))  # undated replies come last
+    best = F.min(F.struct(age.alias("k"), F.col("text").alias("t")))
     return usable.groupBy("productid").agg(best.alias("_b")).select(
         "productid", F.col("_b.t").alias("reply"))
 
@@ -148,15 +149,13 @@ def description_prompt() -> Column:
 
 
 def summary_prompt() -> Column:
-    """Prompt asking for a short selling summary with a few emoji."""
+    """Prompt asking for a summary in the form that ``split_summary_on_emoji`` takes apart."""
     return F.concat(
-        F.lit("Write a short, engaging product summary (under 120 words, a few emoji, "
-              "a gentle call to action).\nTitle: "), _field("title"),
-        F.lit("\nDescription: "), _field("description"),
-        F.lit("\nOriginal description: "), _field("original_description"),
-        F.lit("\nFeatures: "), _field("original_features"),
-        F.lit("\nStore: "), _field("store"),
-        F.lit("\nPrice: "), _field("price"))
+        F.lit("The app shows every product as a handful of short sentences, and each begins with an emoji that fits it. "
+              "Write them for a shopper who sees this product for the first time.\n\nProduct: "), _field("title"),
+        F.lit("\nPrice: "), _field("price"),
+        F.lit("\nAbout it: "), F.coalesce(F.col("description"), F.col("original_description"), F.lit("")),
+        F.lit("\nGood to know: "), _field("original_features"))
 
 
 def build_prompts(products: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ..functions.columns import sections, strip_ws
 from .positions import with_positions
 from .relational import enforce_lengths
+from .sampling import draw_for_each
 
 # Column limits of the generated-products table, in characters.
 LIMITS = {"summary": 1024, "description": 2048}
@@ -59,28 +60,21 @@ def new_products(parsed: DataFrame, existing: DataFrame | None = None,
     return rows, rejected
 
 
-def _hist_line(c: Column) -> Column:
-    return F.format_string("- %s (user's rating: %s)\n  Description: %s\n  Specs: %s",
-                           F.coalesce(c["title"], F.lit("")),
-                           F.coalesce(c["rating"].cast("string"), F.lit("none")),
-                           F.coalesce(c["summary"], F.lit("")),
-                           F.coalesce(c["description"], F.lit("")))
+def _rated_line(c: Column) -> Column:
+    """One rated product as stars, name and text, with tabs between."""
+    def flat(value: Column) -> Column:
+        return F.regexp_replace(F.coalesce(value, F.lit("")), r"\s+", " ")
 
+    return F.concat_ws("\t", F.coalesce(c["rating"].cast("string"), F.lit("?")), flat(c["title"]),
+                       flat(F.coalesce(c["summary"], c["description"])))
 
-def drawn_domains(users: DataFrame, domains: DataFrame, k: int, seed: int) -> DataFrame:
-    """Per ``user_id``, up to ``k`` distinct values of ``domain``, reproducible for ``seed``.
 
-    The domains stand in a circle in an order that depends on the seed; each
-    user gets neighbours from a place of their own.
-    """
-    named = domains.select(strip_ws(F.col("domain")).alias("domain")).where("domain <> ''").distinct()
-    circle = with_positions(named.withColumn("_key", F.xxhash64("domain", F.lit(seed))), ["_key", "domain"],
-                            pos_col="_at").select("domain", "_at")
-    size = circle.count()
-    start = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(max(1, size)))
-    steps = F.array(*[F.pmod(start + i, F.lit(max(1, size))) for i in range(min(k, size))]).cast("array<bigint>")
-    picked = users.select("user_id", F.explode_outer(steps).alias("_at")).join(circle, "_at", "left")
-    return picked.groupBy("user_id").agg(F.array_join(F.sort_array(F.collect_list("domain")), ", ").alias("domains"))
+def drawn_domains(users: DataFrame, domains: DataFrame, k: int, seed: int) -> DataFrame:
+    """Per ``user_id``, up to ``k`` distinct values of ``domain``, drawn for each user and reproducible for ``seed``."""
+    named = domains.select(strip_ws(F.col("domain")).alias("domain")).where("domain <> ''")
+    drawn = draw_for_each(users, "user_id", named, "domain", k, seed)
+    picked = drawn.groupBy("user_id").agg(F.array_join(F.sort_array(F.collect_list("domain")), ", ").alias("domains"))
+    return users.select("user_id").join(picked, "user_id", "left").select("user_id", F.coalesce("domains", F.lit("")).alias("domains"))
 
 
 def concept_prompts(history_sample: DataFrame, domains: DataFrame, k_domains: int = 4,
@@ -92,15 +86,14 @@ def concept_prompts(history_sample: DataFrame, domains: DataFrame, k_domains: in
     """
     per_user = history_sample.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(
         "rank", "title", "rating", "summary", "description"))).alias("_h"))
-    lines = F.array_join(F.transform(F.col("_h"), _hist_line), "\n")
+    lines = F.array_join(F.transform(F.col("_h"), _rated_line), "\n")
     per_user = per_user.join(drawn_domains(per_user, domains, k_domains, seed), "user_id")
     prompt = F.concat(
-        F.lit("Invent a new game or toy for this user, based on what they rated:\n\n"), lines,
-        F.lit("\n\nGive it a catchy name, an engaging description and a clear audience. "
-              "Answer in three sections, each starting with '@@@':\n"
-              "@@@ product title\n@@@ product description (at most 120 words)\n"
-              "@@@ product specs (at most 120 words)\n"
-              "Domains to consider: "), F.col("domains"), F.lit("."))
+        F.lit("A shop wants to add one article that a certain customer would love and cannot buy yet. It belongs to one of "
+              "these departments: "), F.col("domains"),
+        F.lit(".\n\nThe customer's ratings, one per line (stars, article, about it):\n"), lines,
+        F.lit(f"\n\nReply with exactly three parts. Put @@@ before each: the article's name; a teaser of up to {LIMITS['summary']} "
+              f"characters; the text for its page, of up to {LIMITS['description']} characters."))
     return per_user.select("user_id", prompt.alias("prompt"), "domains")
 
 
@@ -140,11 +133,8 @@ def echo_concept_completer(prompts: pd.Series) -> pd.Series:
     """Offline completer: builds a three-section reply from the prompt's first history item."""
     out = []
     for text in prompts:
-        first = ""
-        for line in str(text).split("\n"):
-            if line.startswith("- "):
-                first = line[2:].split(" (user's rating")[0].strip()
-                break
+        rated = [line.split("\t") for line in str(text).split("\n") if "\t" in line]
+        first = rated[0][1].strip() if rated else ""
         name = f"New {first}".strip() if first else "New Game"
         out.append(f"@@@ {name}\n@@@ A fresh take on {first or 'play'}.\n"
                    f"@@@ Ages 8+, 2-4 players.")

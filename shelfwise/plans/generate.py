@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import generate as gen
 from ..operators import ratings as rt
+from ..session import reliable_checkpoint
 from ..sources.sinks import append_rows, publish_table, read_or_empty
 from ..sources.tables import GENERATED_PRODUCT_SCHEMA, read_table
 
@@ -54,9 +55,10 @@ def run_new_products(spark: SparkSession, replies: DataFrame, table: str, reject
     """
     existing = read_or_empty(spark, table, GENERATED_PRODUCT_SCHEMA)
     rows, bad = gen.new_products(gen.parse_concepts(replies), existing, run_prefix)
+    rows = reliable_checkpoint(rows)
     append_rows(rows, table, GENERATED_PRODUCT_SCHEMA)
     rejected_path = publish_table(bad, rejected)
-    return {"appended": spark.read.parquet(table).count(),
+    return {"appended": rows.count(),
             "rejected": spark.read.parquet(rejected_path).count()}
 
 

@@ -50,9 +50,9 @@ def test_run_new_products_appends(spark, base):
     replies = spark.read.parquet(f"{base}/concept_replies.parquet")
     first = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected")
     second = P.run_new_products(spark, replies, f"{root}/table", f"{root}/rejected2")
-    assert second["appended"] == 2 * first["appended"]
+    assert second["appended"] == first["appended"] > 0
     ids = [r[0] for r in spark.read.parquet(f"{root}/table").select("productid").collect()]
-    assert len(ids) == len(set(ids))
+    assert len(ids) == len(set(ids)) == 2 * first["appended"]
 
 
 def test_prompts_and_concepts(spark, base):
