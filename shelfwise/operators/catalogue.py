@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import emoji_segments, is_blank, main_image, strip_ws, url_extension
+from ..functions.columns import emoji_segments, is_blank, main_image, row_fingerprint, strip_ws, url_extension
 from .relational import ensure_column
 
 TEXT_COLUMNS = ["title", "store", "original_description", "original_features"]
@@ -125,6 +125,26 @@ def apply_text(products: DataFrame, completions: DataFrame, field: str) -> DataF
         field, F.coalesce(field, "_reply")).select(base.columns)
 
 
+def popular_products(reviews: DataFrame, products: DataFrame, n: int = 1000) -> DataFrame:
+    """The ``n`` catalogue products with the most distinct reviews, ties by id.
+
+    Returns rank, productid, title, image, summary, review_count and reviewer_count. Repeated reviews are told by a
+    fingerprint of the whole row, so their texts aren't shuffled.
+    """
+    once = reviews.select(F.col("parent_asin").alias("productid"), "user_id", *row_fingerprint(reviews.columns)).distinct()
+    counts = once.groupBy("productid", "user_id").count().groupBy("productid").agg(
+        F.sum("count").alias("review_count"), F.count("user_id").alias("reviewer_count"))
+    best = products.select("productid", "title", "image", "summary").join(counts, "productid").orderBy(F.desc("review_count"), "productid").limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("review_count"), "productid"))
+    return best.select(rank.alias("rank"), "productid", "title", "image", "summary", "review_count", "reviewer_count")
+
+
+def reviews_of(reviews: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All reviews of a bounded set of ``chosen`` products (``productid``), each distinct row once."""
+    ids = F.broadcast(chosen.select(F.col("productid").alias("parent_asin")))
+    return reviews.join(ids, "parent_asin", "left_semi").select(reviews.columns).distinct()
+
+
 def pending_products(products: DataFrame) -> DataFrame:
     """Products whose description or summary is not yet written (empty counts as written)."""
     return products.filter(F.col("description").isNull() | F.col("summary").isNull()).select(

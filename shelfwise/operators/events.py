@@ -153,3 +153,37 @@ def latency_percentiles_approx(events: DataFrame, accuracy: int = 10000) -> Data
     out = df.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"), qs.alias("_q"))
     return out.select("endpoint", "requests",
                       *[F.col("_q")[i].alias(n) for i, (_, n) in enumerate(PERCENTILES)])
+
+
+def sliding_recommendation_rate(events: DataFrame, slide: int = 15) -> DataFrame:
+    """Recommendations per second over the last 5 minutes, for every ``slide`` seconds.
+
+    Events are first counted in slots of ``slide`` seconds. Each slot's count, not each event, is then added to the windows that it lies in.
+    """
+    df = events_once(events, ["recommendation"], ["endpoint", "ts"])
+    slot = F.floor(F.unix_micros("ts") / (slide * 1_000_000)).alias("slot")
+    counts = df.groupBy("endpoint", slot).agg(F.count("*").alias("n"))
+    ends = F.sequence(F.col("slot") + 1, F.col("slot") + WINDOW_SECONDS // slide)
+    sums = counts.select("endpoint", "n", F.explode(ends).alias("end")).groupBy("endpoint", "end").agg(F.sum("n").alias("events"))
+    return sums.select("endpoint", F.timestamp_seconds(F.col("end") * slide - WINDOW_SECONDS).alias("window_start"),
+                       F.timestamp_seconds(F.col("end") * slide).alias("window_end"), "events",
+                       (F.col("events") / F.lit(float(WINDOW_SECONDS))).alias("rate_per_s"))
+
+
+#: Size parameter of the latency sketches: ranks are right to about 0.1% of the observations.
+SKETCH_K = 3000
+
+
+def hourly_latency(events: DataFrame) -> DataFrame:
+    """One mergeable summary of request latency per endpoint and UTC hour: endpoint, hour, requests and sketch."""
+    df = events_once(events, ["request"], ["endpoint", "ts", "latency_s"]).where("latency_s is not null")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600).alias("hour")
+    return df.groupBy("endpoint", hour).agg(F.count("*").alias("requests"), F.kll_sketch_agg_double("latency_s", SKETCH_K).alias("sketch"))
+
+
+def latency_over(summaries: DataFrame, period: F.Column) -> DataFrame:
+    """Latency percentiles per endpoint and ``period`` (an expression over ``hour``), from ``hourly_latency`` alone."""
+    merged = summaries.groupBy("endpoint", period.alias("period")).agg(
+        F.sum("requests").alias("requests"), F.kll_merge_agg_double("sketch", SKETCH_K).alias("_sketch"))
+    return merged.select("endpoint", "period", "requests",
+                         *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(name) for q, name in PERCENTILES])

@@ -326,6 +326,49 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     return ranked.select("seed_id", "side", "rank", "neighbour_id", "sim", "score")
 
 
+def _best_in_group(n: int):
+    """Best ``n`` members for the seeds of a group; rows with ``seed`` true are seeds, the others members."""
+    def best_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
+        _, id_rank = np.unique(ids.astype(str), return_inverse=True)
+        seeds, members = np.nonzero(pdf["seed"])[0], np.nonzero(~pdf["seed"])[0]
+        out = [pd.DataFrame({"seed_id": pd.Series(dtype=object), "neighbour_id": pd.Series(dtype=object), "sim": pd.Series(dtype=float)})]
+        step = _chunk_rows(len(members))
+        for start in range(0, len(seeds) if len(members) else 0, step):
+            part = seeds[start:start + step]
+            raw = mat[part] @ mat[members].T
+            r, c = _best_per_row(raw, id_rank[part][:, None] != id_rank[members][None, :], np.full(len(part), n),
+                                 id_rank[members], _finish)
+            out.append(pd.DataFrame({"seed_id": ids[part][r], "neighbour_id": ids[members][c],
+                                     "sim": _finish(raw[r, c])}))
+        return pd.concat(out[1:] or out, ignore_index=True)
+
+    return best_of_group
+
+
+def best_among(seeds: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """For each of ``seeds`` its ``n`` most similar ``members`` (both ``id``, ``vec``) other than itself; exact.
+
+    Only seeds and members are compared with each other, in blocks of both. Output: seed_id, rank, neighbour_id, sim.
+    """
+    cores = seeds.sparkSession.sparkContext.defaultParallelism
+    seed_count, member_count = seeds.count(), members.count()
+    member_blocks = max(1, math.ceil(member_count / DEFAULT_BLOCK_ROWS))
+    seed_blocks = max(1, math.ceil(seed_count / DEFAULT_BLOCK_ROWS),
+                      min(math.ceil(seed_count / MIN_BLOCK_ROWS), math.ceil(2 * cores / member_blocks)))
+
+    def side(rows: DataFrame, seed: bool, own: int, other: int) -> DataFrame:
+        names = ("seed_block", "member_block") if seed else ("member_block", "seed_block")
+        return rows.select("id", "vec", F.lit(seed).alias("seed"), F.pmod(F.xxhash64("id"), F.lit(own)).alias(names[0]),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other - 1).cast("long"))).alias(names[1]))
+
+    rows = side(seeds, True, seed_blocks, member_blocks).unionByName(side(members, False, member_blocks, seed_blocks))
+    found = rows.repartition(min(2 * seed_blocks * member_blocks, PARTITIONS_PER_CORE * cores), "seed_block", "member_block").groupBy(
+        "seed_block", "member_block").applyInPandas(_best_in_group(n), "seed_id string, neighbour_id string, sim double")
+    best = Window.partitionBy("seed_id").orderBy(F.desc("sim"), F.asc("neighbour_id"))
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("seed_id", "rank", "neighbour_id", "sim")
+
+
 # Items whose exact neighbours tell how many lists the others have to visit.
 PROBE_SAMPLE = 256
 
@@ -406,23 +449,8 @@ def approx_top_neighbours(items: DataFrame, n: int = 8, recall: float = 0.96, se
     rows = rows.select("id", "vec", "seed", "list", seed_block.alias("seed_block"), member_block.alias("member_block"))
     cores = items.sparkSession.sparkContext.defaultParallelism
 
-    def best_in_list(pdf: pd.DataFrame) -> pd.DataFrame:
-        mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
-        _, id_rank = np.unique(ids.astype(str), return_inverse=True)
-        seeds, members = np.nonzero(pdf["seed"])[0], np.nonzero(~pdf["seed"])[0]
-        out = [pd.DataFrame({"seed_id": [], "neighbour_id": [], "sim": []})]
-        step = _chunk_rows(len(members))
-        for start in range(0, len(seeds) if len(members) else 0, step):
-            part = seeds[start:start + step]
-            raw = mat[part] @ mat[members].T
-            r, c = _best_per_row(raw, id_rank[part][:, None] != id_rank[members][None, :], np.full(len(part), n),
-                                 id_rank[members], _finish)
-            out.append(pd.DataFrame({"seed_id": ids[part][r], "neighbour_id": ids[members][c],
-                                     "sim": _finish(raw[r, c])}))
-        return pd.concat(out[1:] or out, ignore_index=True)
-
     found = rows.repartition(min(2 * len(centres), PARTITIONS_PER_CORE * cores), *keys).groupBy(*keys).applyInPandas(
-        best_in_list, "seed_id string, neighbour_id string, sim double")
+        _best_in_group(n), "seed_id string, neighbour_id string, sim double")
     best = Window.partitionBy("seed_id").orderBy(F.desc("sim"), F.asc("neighbour_id"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "seed_id", "rank", "neighbour_id", "sim")

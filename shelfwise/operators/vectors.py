@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_exists
-from .relational import latest_per_key, merge_upsert
-from .similarity import all_pairs, top_neighbours
+from ..session import path_exists, reliable_checkpoint
+from .relational import latest_per_key, merge_upsert, top_n_per_group
+from .similarity import all_pairs, best_among, top_neighbours
 
 
 def current_vectors(vectors: DataFrame) -> DataFrame:
@@ -73,6 +73,51 @@ def product_neighbours(items: DataFrame, n: int = 8, blocks: int | None = None)
                      "neighbour_id", F.col("sim").alias("similarity_score"))
 
 
+def refresh_neighbours(stored: DataFrame, before: DataFrame, after: DataFrame, n: int = 8) -> DataFrame:
+    """Bring a table of ``product_neighbours`` up to date after some vectors or products changed.
+
+    ``stored`` was made from the items ``before`` (``id``, ``vec``); the result is right for ``after``. Only changed
+    products are compared with all others. Every other list keeps its unchanged members and takes in changed
+    products that are similar enough. That is complete as long as its last place doesn't fall behind the old one. Where it
+    does, a product outside the list may follow, and the list is made anew.
+
+    Returns the columns of ``stored``, vector_changed (the product's vector is new or another) and
+    list_changed (any of its neighbours, ranks or scores changed).
+    """
+    old = before.select("id", F.col("vec").alias("_old"), F.lit(True).alias("_known"))
+    items = reliable_checkpoint(after.join(old, "id", "left").select(
+        "id", "vec", (F.col("vec").isNotNull() & ~F.col("vec").eqNullSafe(F.col("_old"))).alias("vector_changed"),
+        (F.col("_known").isNull() | ~F.col("vec").eqNullSafe(F.col("_old"))).alias("_new")))
+    fresh, same = items.where("_new").select("id", "vec"), items.where("not _new").select("id", "vec")
+
+    kept = stored.join(same.select(F.col("id").alias("productid")), "productid", "left_semi").join(
+        same.select(F.col("id").alias("neighbour_id")), "neighbour_id", "left_semi")
+    joining = best_among(same, fresh, n).select(F.col("seed_id").alias("productid"), "neighbour_id", F.col("sim").alias("similarity_score"))
+    merged = reliable_checkpoint(top_n_per_group(
+        kept.select(joining.columns).unionByName(joining), ["productid"], [F.desc("similarity_score"), F.asc("neighbour_id")], n))
+
+    def last(rows: DataFrame, name: str) -> DataFrame:
+        place = F.struct((-F.col("similarity_score")).alias("score"), "neighbour_id")
+        return rows.where(F.col("rank") == n).select("productid", place.alias(name))
+
+    # shorter lists held the whole catalogue, so nothing can follow from outside
+    behind = last(stored, "_before").join(last(merged, "_now"), "productid", "left").where(
+        F.col("_now").isNull() | (F.col("_now") > F.col("_before"))).select(F.col("productid").alias("id"))
+    anew = reliable_checkpoint(fresh.unionByName(same.join(behind, "id", "left_semi")))
+    found = best_among(anew, items.select("id", "vec"), n).select(
+        F.col("seed_id").alias("productid"), "neighbour_id", F.col("sim").alias("similarity_score"), "rank")
+    lists = merged.join(anew.select(F.col("id").alias("productid")), "productid", "left_anti").unionByName(found)
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("productid").agg(F.array_sort(F.collect_list(F.struct(
+            F.col("rank").cast("int").alias("rank"), "neighbour_id", "similarity_score"))).alias(name))
+
+    compared = listed(lists, "_now").join(listed(stored, "_before"), "productid", "left").join(
+        items.select(F.col("id").alias("productid"), "vector_changed"), "productid")
+    return compared.select("productid", "vector_changed", (~F.col("_now").eqNullSafe(F.col("_before"))).alias("list_changed"),
+                           F.inline("_now")).select("productid", "rank", "neighbour_id", "similarity_score", "vector_changed", "list_changed")
+
+
 def neighbour_lists(neighbours: DataFrame) -> DataFrame:
     """One ordered list of neighbour ids per product, scores aligned with them.
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogue as cat
-from ..sources.sinks import write_version
+from ..operators import disguise
+from ..session import work_path
+from ..sources.sinks import complete_version, new_version, write_version
 from ..sources.tables import read_table
 
 
@@ -247,3 +249,35 @@ SELECT pos, productid, title, store FROM (
   SELECT row_number() OVER (ORDER BY productid) - 1 AS pos, productid, title, store
   FROM products) WHERE pos < 500
 """
+
+
+def run_popular_catalogue(spark: SparkSession, base: str, root: str, n: int = 1000) -> str:
+    """Publish the ``n`` most reviewed products and all their reviews as one version; returns its path.
+
+    The version holds the tables ``products`` and ``reviews``. The second is filtered by the stored first, and readers see both or none.
+    """
+    reviews, path = read_table(spark, base, "reviews"), new_version(root)
+    cat.popular_products(reviews, read_table(spark, base, "products"), n).write.parquet(f"{path}/products")
+    cat.reviews_of(reviews, spark.read.parquet(f"{path}/products")).write.parquet(f"{path}/reviews")
+    return complete_version(spark, path)
+
+
+def popular_product_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """The 1,000 most reviewed products, stored together with their reviews."""
+    return spark.read.parquet(run_popular_catalogue(spark, base, work_path(spark, "popular-catalogue")) + "/products")
+
+
+POPULAR_PRODUCT_CATALOGUE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews),
+c AS (SELECT parent_asin, count(*) AS review_count, count(DISTINCT user_id) AS reviewer_count FROM r GROUP BY parent_asin),
+k AS (SELECT CAST(row_number() OVER (ORDER BY review_count DESC, productid) AS INTEGER) AS rank, productid, title, image, summary,
+             CAST(review_count AS BIGINT) AS review_count, reviewer_count
+      FROM products JOIN c ON parent_asin = productid)
+SELECT * FROM k WHERE rank <= 1000
+"""
+
+
+def flag_disguised_words(spark: SparkSession, base: str) -> DataFrame:
+    """New listings that hold a blocked phrase as whole words, also where look-alike characters disguise it."""
+    return disguise.flag_disguised(read_table(spark, base, "new_listings"), "listing_id", cat.TEXT_COLUMNS,
+                                   cat.normalise_phrases(read_table(spark, base, "blocked_phrases")))

@@ -8,8 +8,11 @@ DuckDB SQL over views named like the tables; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import events as ev
+from ..session import work_path
+from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 
 
@@ -198,3 +201,29 @@ FROM e WHERE latency_s IS NOT NULL GROUP BY endpoint
 def latency_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of request latency per endpoint."""
     return ev.latency_percentiles_approx(_events(spark, base))
+
+
+def sliding_recommendation_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Recommendations per second per endpoint over the last 5 minutes, renewed every 15 seconds."""
+    return ev.sliding_recommendation_rate(read_table(spark, base, "api_events"))
+
+
+SLIDING_RECOMMENDATION_RATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, endpoint, ts FROM api_events WHERE kind = 'recommendation'),
+w AS (SELECT endpoint, unnest(generate_series(1, 20)) + CAST(floor(epoch(ts) / 15) AS BIGINT) AS e15 FROM e)
+SELECT endpoint, to_timestamp(e15 * 15 - 300) AS window_start, to_timestamp(e15 * 15) AS window_end,
+       count(*) AS events, count(*) / 300.0 AS rate_per_s
+FROM w GROUP BY endpoint, e15
+"""
+
+
+def run_latency_rollup(spark: SparkSession, base: str, root: str) -> str:
+    """Publish the hourly latency summaries of all endpoints; returns their path."""
+    return publish_table(ev.hourly_latency(read_table(spark, base, "api_events")), root)
+
+
+def latency_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Request latency percentiles per endpoint for every day and for the whole time, from stored hourly summaries."""
+    hours = spark.read.parquet(run_latency_rollup(spark, base, work_path(spark, "latency-summaries")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("hour") / 86400).cast("int")).cast("string")
+    return ev.latency_over(hours, day).unionByName(ev.latency_over(hours, F.lit("all")))

@@ -8,9 +8,12 @@ tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import evaluate
 from ..operators import recommend as rec
 from ..operators import sentiment as sent
+from ..operators.sampling import weighted_top
 from ..sources.tables import read_table
 from .reviews import _PAIR_SENTIMENT_SQL
 from .vectors import _SIM_SQL, description_items
@@ -78,7 +81,6 @@ def recommend_trusted_reranked(spark: SparkSession, base: str, field: str = "des
 
 def rerank_with_ranker(spark: SparkSession, base: str, field: str = "description") -> DataFrame:
     """Model 3 lists reranked through the ranker plug point (offline ranker by default)."""
-    from pyspark.sql import functions as F
     items = description_items(spark, base, field)
     ratings = _ratings(spark, base)
     seeds, rated = rec.user_seeds(ratings), rec.rated_products(ratings)
@@ -98,6 +100,23 @@ def cold_start_products(spark: SparkSession, base: str, k: int = 8, seed: int =
     return rec.cold_start(read_table(spark, base, "products"), k, seed)
 
 
+def trust_weighted_cold_start(spark: SparkSession, base: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Random catalogue products for a new user, trusted ones more often, reproducible per seed.
+
+    The chance rises with e ** (2 * trust), so a fully trusted product is about seven times as likely as one without trust.
+    """
+    trust = _trust(spark, base).select(F.col("product_id").alias("productid"), "trust_score")
+    rows = read_table(spark, base, "products").select("productid", "title", "image", "summary").join(trust, "productid", "left").withColumn(
+        "trust_score", F.coalesce("trust_score", F.lit(0.0)))
+    return weighted_top(rows, "productid", F.exp(2 * F.col("trust_score")), k, seed).select(
+        "rank", "productid", "title", "image", "summary", "trust_score")
+
+
+def compare_recommenders(spark: SparkSession, base: str) -> DataFrame:
+    """Hit rate and mean reciprocal rank of models 1 to 4 on held-out liked products."""
+    return evaluate.compare_recommenders(description_items(spark, base), _ratings(spark, base), _trust(spark, base))
+
+
 # Seeds, rated sets and per-seed candidates shared by the model statements.
 _SEEDS_SQL = """
 r AS (SELECT * FROM ratings WHERE parent_asin IS NOT NULL),
@@ -178,3 +197,19 @@ WHERE rank <= 8
                            'summary': p.summary})::VARCHAR AS card_json
 FROM fin JOIN products p ON p.productid = fin.cand WHERE fin.rank <= 8
 """)
+
+# The four models over ratings without the held-out products.
+COMPARE_RECOMMENDERS_SQL = """
+WITH u AS (SELECT * FROM main.ratings WHERE parent_asin IS NOT NULL),
+held AS (SELECT user_id, arg_max(parent_asin, review_id) FILTER (WHERE rating >= 4) AS held FROM u GROUP BY user_id
+         HAVING count(DISTINCT parent_asin) > 1 AND count(*) FILTER (WHERE rating >= 4) > 0),
+ratings AS (SELECT u.* FROM u LEFT JOIN held USING (user_id) WHERE held.held IS NULL OR held.held <> u.parent_asin),
+m1 AS (""" + RECOMMEND_SIMILAR_SQL + "), m2 AS (" + RECOMMEND_TRUSTED_SQL + "), m3 AS (" + RECOMMEND_RERANKED_SQL + """),
+a AS (SELECT 'model_1' AS model, * FROM m1 UNION ALL SELECT 'model_2', * FROM m2 UNION ALL
+      SELECT 'model_3', * FROM m3 UNION ALL SELECT 'model_4', * FROM m2),
+h AS (SELECT model, rank FROM a JOIN held ON held.user_id = a.user_id AND held.held = a.product_id)
+SELECT m.model, (SELECT count(*) FROM held) AS test_users, count(h.rank) AS hits,
+       count(h.rank) / nullif((SELECT count(*) FROM held), 0) AS hit_rate,
+       coalesce(sum(1 / h.rank), 0) / nullif((SELECT count(*) FROM held), 0) AS mean_reciprocal_rank
+FROM (VALUES ('model_1'), ('model_2'), ('model_3'), ('model_4')) AS m(model) LEFT JOIN h ON h.model = m.model GROUP BY m.model
+"""

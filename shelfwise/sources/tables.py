@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "completions": _schema(("productid", S), ("field", S), ("text", S), ("created_at", TS)),
     "concept_replies": _schema(("user_id", S), ("attempt", I), ("reply", S),
                                ("created_at", TS)),
+    "new_listings": _schema(("listing_id", L), ("title", S), ("store", S), ("original_description", S),
+                            ("original_features", S)),
     "blocked_phrases": _schema(("phrase", S)),
 }
 

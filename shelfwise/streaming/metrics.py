@@ -8,18 +8,21 @@ its id. The state therefore holds every event id and every window.
 Each micro-batch stores the results that it changed as a version named by its
 batch id, so a batch replayed after a restart finds its committed version. The
 newest version of each result is the current one. A window is closed once it
-ended two hours before the latest event of any kind.
+ended two hours before the latest event of any kind; it is then appended to a sink.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.events import LATENCY_BUCKETS, WINDOW, WINDOW_SECONDS, bucket_counts, \
     p90_from_buckets
 from ..operators.relational import latest_per_key
-from ..sources.sinks import read_versions, write_version
+from ..sources.sinks import read_versions, version_done, write_version
 from ..sources.tables import SCHEMAS
 
 # Windows that ended this long before the latest event count as closed.
@@ -88,20 +91,28 @@ def request_totals_stream(events: DataFrame) -> DataFrame:
 
 
 def run_closed_windows(events: DataFrame, build, out_root: str, checkpoint: str) -> DataFrame:
-    """Bring a windowed metric up to date with the source and return its closed windows, each once.
+    """Bring a windowed metric up to date with the source, append newly closed windows to its sink, and return the sink.
+
+    ``build`` is one of the window streams above. Restarting with the same folders resumes after the last committed
+    micro-batch, and each window is appended once, when it closes. An event that comes later than ``LATENESS``
+    allows still counts in the running results under ``windows``, but no longer changes the sink.
 
-    ``build`` is one of the window streams above. Restarting with the same
-    folders resumes after the last committed micro-batch. An event that
-    arrives after its window closed still corrects that window.
+    The latest event time is taken before the windows are counted. So files that arrive meanwhile
+    can add to windows, but never close one whose events aren't all counted.
     """
-    stream = build(events)
-    run_running_totals(stream, f"{out_root}/windows", f"{checkpoint}/windows")
+    spark, stream, sink = events.sparkSession, build(events), f"{out_root}/closed"
     run_running_totals(events.agg(F.max("ts").alias("latest")), f"{out_root}/latest", f"{checkpoint}/latest")
-    spark = events.sparkSession
-    keys = [c for c in ("endpoint", "query_type", "model_endpoint", "window_start") if c in stream.columns]
-    latest = read_versions(spark, f"{out_root}/latest", "latest timestamp").agg(F.max("latest")).scalar()
-    return current_totals(spark, f"{out_root}/windows", keys, stream.schema).where(
-        F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") <= latest - F.expr(f"INTERVAL {LATENESS}"))
+    latest = read_versions(spark, f"{out_root}/latest", "latest timestamp").agg(F.unix_micros(F.max("latest"))).first()[0]
+    run_running_totals(stream, f"{out_root}/windows", f"{checkpoint}/windows")
+    if latest is not None and not version_done(spark, sink, latest):
+        keys = [c for c in ("endpoint", "query_type", "model_endpoint", "window_start") if c in stream.columns]
+        edge = F.timestamp_micros(F.lit(latest)) - F.expr(f"INTERVAL {LATENESS}")
+        closed = current_totals(spark, f"{out_root}/windows", keys, stream.schema).where(
+            F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") <= edge)
+        sent = read_versions(spark, sink, stream.schema).select(*[F.col(c).alias(f"_{c}") for c in keys])
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
+        write_version(closed.join(sent, same, "left_anti"), sink, latest)
+    return read_versions(spark, sink, stream.schema).drop("version")
 
 
 def run_running_totals(stream: DataFrame, out_root: str, checkpoint: str) -> None:

@@ -13,7 +13,7 @@ from shelfwise.session import build_session
 
 TABLES = ["reviews", "products", "product_vectors", "review_logits", "ratings",
           "rating_requests", "accounts", "signups", "api_events", "completions",
-          "concept_replies", "blocked_phrases"]
+          "concept_replies", "blocked_phrases", "new_listings"]
 
 
 def data_dir(scale: str) -> str:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
 from shelfwise.operators import ratings as rt
+from shelfwise.operators.recommend import recent_ratings
 from shelfwise.streaming import metrics as sm
 from shelfwise.streaming import ratings as sr
+from shelfwise.streaming import recent
 
 
 def _write_files(df, folder, files):
@@ -102,3 +104,58 @@ def test_rating_stream_equals_batch_insert_across_restarts(spark, base, folder):
     assert sorted(_rows(got, cols), key=str) == sorted(_rows(expect, cols), key=str)
     ids = [r[0] for r in got.select("review_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def _add(files, src):
+    """Link files into a stream's folder, each newer than the last."""
+    start = time.time() + 5 * len(os.listdir(src))
+    for i, f in enumerate(files):
+        dest = os.path.join(src, os.path.basename(f))
+        os.link(f, dest)
+        os.utime(dest, (start + i, start + i))
+
+
+def test_closed_windows_are_appended_once(spark, base, monkeypatch):
+    events = spark.read.parquet(f"{base}/api_events.parquet")
+    staging, src = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="events-")
+    _write_files(events, staging, 6)
+    files = sorted(glob.glob(os.path.join(staging, "f*")))
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    _add(files[:2], src)
+    plain, waiting = sm.run_running_totals, [files[2:4]]
+
+    def with_arrival(stream, root, checkpoint):  # files arrive between the two reads of the source
+        plain(stream, root, checkpoint)
+        if waiting:
+            _add(waiting.pop(), src)
+
+    monkeypatch.setattr(sm, "run_running_totals", with_arrival)
+
+    def run():
+        return {(r.endpoint, r.window_start): r.events for r in sm.run_closed_windows(
+            sm.event_stream(spark, src), sm.recommendation_rate_stream, out, ckpt).collect()}
+
+    first = run()
+    _add(files[4:], src)
+    last = run()
+    assert first.items() <= last.items() and len(first) < len(last)
+    edge = F.lit(events.agg(F.max("ts")).first()[0]) - F.expr("INTERVAL 2 HOURS")
+    batch = ev.recommendation_rate(events).where(F.col("window_end") <= edge)
+    assert last == {(r.endpoint, r.window_start): r.events for r in batch.collect()}
+    sink = sm.run_closed_windows(sm.event_stream(spark, src), sm.recommendation_rate_stream, out, ckpt)
+    assert sink.count() == len(last)  # a run without news appends nothing
+
+
+def test_recent_ratings_stream_equals_batch_across_restarts(spark, base, odd):
+    for folder in (base, odd):
+        ratings = spark.read.parquet(f"{folder}/ratings.parquet")
+        staging, src = tempfile.mkdtemp(prefix="stage-"), tempfile.mkdtemp(prefix="ratings-")
+        again = ratings.unionByName(ratings.where("review_id % 5 = 0")).orderBy(F.xxhash64("review_id", "rating"))
+        _write_files(again, staging, 4)
+        files = sorted(glob.glob(os.path.join(staging, "f*")))
+        out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+        for part in (files[:2], files[2:], []):
+            _add(part, src)
+            found = recent.run_recent_ratings(recent.rating_stream(spark, src), out, ckpt)
+        columns = ["user_id", "rank", "review_id", "parent_asin", "rating", "favorite"]
+        assert _rows(found, columns) == _rows(recent_ratings(ratings), columns)
