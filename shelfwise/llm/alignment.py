@@ -156,6 +156,7 @@ class Aligner:
 
         Each but the rows is a pair for A and B.
         """
+        self.__dict__.pop("_encoders", None)  # what they remember would only take up memory here
         for lo, hi, *_ in chunks(batch.column("a"), TOKENS * self._tokens[0].dtype.itemsize):
             ids, first = [], []
             for name, tokens in zip("ab", self._tokens):
