@@ -1,6 +1,8 @@
 """Linked vectors against all pairs compared exactly."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from shelfwise.llm.near_vectors import near_vectors
 
@@ -43,6 +45,28 @@ def test_equals_all_pairs_on_tables(spark, base):
     assert found == exact([r.vec_id for r in rows], np.array([r.embedding for r in rows], dtype=np.float64))
 
 
+@pytest.mark.parametrize("size", [384, 768])
+def test_finds_links_of_unevenly_spread_vectors(spark, size):
+    """Vectors made up for the test: a few dimensions vary most, and each of the second half is near one of the first."""
+    rng = np.random.default_rng(size)
+    spread = 1 / np.sqrt(np.arange(1, size + 1))
+    base = rng.normal(size=(4000, size)) * spread
+    vectors = np.concatenate((base, base + rng.normal(size=base.shape) * spread * rng.uniform(0.15, 0.48, (len(base), 1))))
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), size).cast(pa.list_(pa.float64()))})
+    found = near_vectors(spark.createDataFrame(table).repartition(8)).toPandas().set_index("vec_id").n_links
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found.sort_index().to_numpy() <= expected).all()
+    assert found.sum() >= 0.98 * expected.sum() > 1000
+
+
+def test_links_vectors_of_each_length(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [1.0, 2.0, 2.9]), (4, [1.0, 2.0]), (5, [2.0, 4.1]), (6, [1.0, 2.0]), (7, [5.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 0, 7)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, []),
             (7, [1.0, 2.0, 3.0]), (8, [1e200, 1e200]), (9, [2.0, 2.0]), (9, [2.0, 2.0]), (None, [2.0, 2.0]), (10, [-2.0, -2.0])]
