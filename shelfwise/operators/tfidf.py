@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+from .inverted import most_similar
 from .similarity import top_neighbours
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -56,11 +58,16 @@ def weights(df: DataFrame, id_col: str = "productid", text_col: str = "descripti
     docs = documents(df, id_col, text_col)
     n_docs = docs.count()
     tf = term_counts(docs)
-    vocab = vocabulary(tf, n_docs, max_features)
+    vocab = reliable_checkpoint(vocabulary(tf, n_docs, max_features))
+    return weigh(tf, vocab), vocab, docs
+
+
+def weigh(tf: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(doc, term, index, weight): unit-length weights of ``term_counts`` rows, for the terms in ``vocab``."""
     raw = tf.join(F.broadcast(vocab), "term").select(
         "doc", "term", "index", (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc")))
-    return raw.select("doc", "term", "index", (F.col("w") / norm).alias("weight")), vocab, docs
+    return raw.select("doc", "term", "index", (F.col("w") / norm).alias("weight"))
 
 
 def sparse_vectors(weights_df: DataFrame, vocab: DataFrame, docs: DataFrame) -> DataFrame:
@@ -85,3 +92,21 @@ def similar_documents(vectors: DataFrame, n: int = 8, blocks: int | None = None)
     nb = top_neighbours(items, "depth", sparse=True, blocks=blocks)
     return nb.select(F.col("seed_id").alias("doc"), F.col("rank").cast("int"),
                      F.col("neighbour_id").alias("similar_id"), F.col("sim").alias("similarity"))
+
+
+def concept_novelty(concepts: DataFrame, products: DataFrame, n: int = 8) -> DataFrame:
+    """The ``n`` described products most like each concept, and how new that makes it.
+
+    Takes ``concepts`` with a ``description`` and any other columns, and ``products`` (productid, description).
+    Adds rank, similar_id, similarity and novelty: 1 less the similarity of the most similar product.
+    Vocabulary and inverse document frequencies are the products' alone. Concepts of equal description are searched once.
+    A description without known terms is like no product: all similarities are 0. Without described products there are no rows.
+    """
+    weighted, vocab, docs = weights(products)
+    concepts = concepts.withColumn("_text", F.sha2(F.coalesce("description", F.lit("")), 256))
+    texts = concepts.groupBy(F.col("_text").alias("doc")).agg(F.coalesce(F.first("description"), F.lit("")).alias("text"))
+    asked = sparse_vectors(weigh(term_counts(texts), vocab), vocab, texts).withColumnRenamed("doc", "query")
+    found = most_similar(asked, sparse_vectors(weighted, vocab, docs), n).groupBy(F.col("query").alias("_text")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", F.col("doc").alias("similar_id"), "similarity"))).alias("_found"))
+    return concepts.join(found, "_text").withColumn("novelty", 1 - F.col("_found")[0]["similarity"]).select(
+        *[F.col(c) for c in concepts.columns if c != "_text"], F.inline("_found"), "novelty")

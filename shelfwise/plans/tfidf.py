@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import generate as gen
 from ..operators import tfidf as tf
 from ..sources.tables import read_table
 
@@ -76,3 +77,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY s DESC, b) AS rk FROM
 SELECT a AS productid, CAST(rk AS INTEGER) AS rank, b AS similar_id, s AS similarity
 FROM r WHERE rk <= 8
 """
+
+
+def new_product_novelty(spark: SparkSession, base: str) -> DataFrame:
+    """For each generated product idea with a title, the 8 catalogue products most like it, and its novelty."""
+    concepts = gen.parse_concepts(read_table(spark, base, "concept_replies").distinct()).where("title <> ''")
+    found = tf.concept_novelty(concepts, read_table(spark, base, "products", ["productid", "description"]))
+    return found.select("user_id", "attempt", "created_at", "title", "rank", "similar_id", "similarity", "novelty")
+
+
+NEW_PRODUCT_NOVELTY_SQL = "WITH " + _WEIGHTS_SQL + """,
+s AS (SELECT *, string_split(reply, '@@@') AS parts FROM (SELECT DISTINCT * FROM concept_replies)),
+c AS (SELECT row_number() OVER () AS c, user_id, attempt, created_at,
+             regexp_replace(parts[2], '^\\s+|\\s+$', '', 'g') AS title,
+             coalesce(regexp_replace(parts[4], '^\\s+|\\s+$', '', 'g'), '') AS description FROM s),
+ct AS (SELECT c, unnest(regexp_extract_all(lower(description), '[\\p{L}\\p{N}_]{2,}')) AS term FROM c WHERE title <> ''),
+cw AS (SELECT c, term, count(*) * (ln((1 + any_value(n.n)) / (1 + any_value(v.df))) + 1) AS w
+       FROM ct JOIN v USING (term) CROSS JOIN n GROUP BY c, term),
+cn AS (SELECT c, term, w / sqrt(sum(w * w) OVER (PARTITION BY c)) AS weight FROM cw),
+dot AS (SELECT c, productid, sum(cn.weight * wt.weight) AS s FROM cn JOIN wt USING (term) GROUP BY ALL),
+sim AS (SELECT c.*, d.productid, round(coalesce(dot.s, 0.0), 8) AS similarity
+        FROM c CROSS JOIN d LEFT JOIN dot ON dot.c = c.c AND dot.productid = d.productid WHERE title <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY c ORDER BY similarity DESC, productid) AS rk FROM sim)
+SELECT user_id, attempt, created_at, title, CAST(rk AS INTEGER) AS rank, productid AS similar_id, similarity,
+       1 - max(similarity) OVER (PARTITION BY c) AS novelty
+FROM r WHERE rk <= 8
+"""
