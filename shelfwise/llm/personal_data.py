@@ -5,7 +5,7 @@ checked. They seed a bootstrapped extraction of identifiers that follow no such
 format. The words before identifiers and the shapes of identifiers are the nodes
 of a graph, and identifiers link them. Where a word introduces known identifiers,
 those of a new shape become known too; they then vouch for their shape after other
-words, and these words for further shapes, for a few rounds.
+words, and these words for further shapes, until nothing new is found.
 
 Only DataFrame expressions are used. The regular expressions give nothing back
 once matched, so long runs of digits or letters take linear time.
@@ -38,8 +38,8 @@ SUPPORT, SHARE = 3, 0.25
 #: word and their shape would have with them.
 CONFIDENCE = 0.6
 
-#: Most steps from the formats to a new word or shape.
-ROUNDS = 6
+#: Characters between words.
+WHITE = " \t\n\v\f\r"
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
@@ -62,8 +62,8 @@ def matches(text: str, kind: str, pattern: str, needed: str) -> Column:
                 sum -> rtrim(sum.starts)), ' '),
                 (x, start) -> named_struct(
                     'kind', '{kind}', 'start', int(start), 'end', int(start) + length(x.value), 'value', x.value,
-                    'before', coalesce(lower(try_element_at(
-                        filter(split(right(x.gap, 40), '[\\\\s]+'), word -> word <> ''), -1)), ''))),
+                    'before', lower(substring_index(translate(
+                        trim(trailing '{WHITE}' from x.gap), '{WHITE}', repeat(' ', {len(WHITE)})), ' ', -1)))),
                 x -> x.value is not null))[0], cast(array() as {_SPANS}))""")
 
 
@@ -101,7 +101,7 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
         F.sum("known").alias("known"), F.sum(1 - F.col("known")).alias("new"), F.count("*").alias("size")).withColumn(
         "trusted", F.expr(f"known >= {SUPPORT} and known >= {CONFIDENCE} * size")))
     count = pairs.where("trusted").count()
-    for _ in range(ROUNDS):
+    while True:  # what is trusted stays so, and there are only so many pairs
         words = pairs.groupBy("before").agg(
             F.sum(F.expr("if(trusted, size, known)")).alias("word_known"), F.sum("size").alias("word_size"))
         shapes = pairs.groupBy("shape").agg(
@@ -112,8 +112,7 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
                 (word_known + new) / word_size + (shape_known + new) / shape_size >= 2 * {CONFIDENCE}""").alias("trusted")))
         before, count = count, pairs.where("trusted").count()
         if count == before:
-            break
-    return pairs.where("trusted").select("before", "shape")
+            return pairs.where("trusted").select("before", "shape")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A short list of rules decides the addresses it covers. Those addresses are also
 the labelled examples from which gradient-boosted trees learn to judge all
 others by lexical features: length, depth, share of digits, entropy,
-parameters, and how common and how often blocked a host's endings are. Everything
+parameters, and how common and how often blocked the other hosts of a site are. A
+top-level domain is no feature: rules often cover one as a whole, and it would decide alone. Everything
 runs as DataFrame expressions and Spark's own tree learner.
 """
 
@@ -16,16 +17,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 #: Most labelled addresses that the trees are fitted on.
 SAMPLE = 50_000
 
-#: Examples of an average ending that a host's ending starts with, so that rare endings stay near the average.
-SMOOTHING = 20
+#: Undecided hosts that each site starts with, so that sites with few labelled hosts stay near the middle.
+SMOOTHING = 2
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 FEATURES = ["length", "path_length", "depth", "labels", "digits", "entropy", "parameters",
-            "top_count", "top_blocked", "site_count", "site_blocked"]
+            "site_hosts", "site_blocked"]
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -60,15 +63,20 @@ def _with_lexical_features(pages: DataFrame) -> DataFrame:
         "labels": F.size(F.split("host", r"\.")),
         "digits": F.length(F.regexp_replace(url, "[^0-9]", "")) / length, "entropy": entropy,
         "parameters": F.size(F.split(url, "[?&]")) - 1,
-        "top": F.substring_index("host", ".", -1), "site": F.substring_index("host", ".", -2)})
+        "site": F.substring_index("host", ".", -2)})
+
 
+def _site_statistics(pages: DataFrame) -> DataFrame:
+    """Per host: the logarithm of the number of hosts of its site (the last two parts), and the blocked share of the others.
 
-def _ending_statistics(pages: DataFrame, ending: str) -> DataFrame:
-    """Per host ending: the logarithm of its number of pages and its share of blocked ones among those labelled."""
-    return pages.groupBy(ending).agg(
-        F.log1p(F.count("*")).alias(f"{ending}_count"),
-        ((F.sum(F.coalesce("blocked", F.lit(0.0))) + SMOOTHING / 2)
-         / (F.count("blocked") + SMOOTHING)).alias(f"{ending}_blocked"))
+    Each host counts once, however many pages it has, and never for itself: an example's own label is not in its features.
+    """
+    hosts = pages.groupBy("site", "host").agg(F.avg("blocked").alias("share"))
+    sites = hosts.groupBy("site").agg(F.count("*").alias("hosts"), F.count("share").alias("labelled"), F.sum("share").alias("shares"))
+    others = F.col("labelled") - F.col("share").isNotNull().cast("int")
+    blocked = F.coalesce("shares", F.lit(0.0)) - F.coalesce("share", F.lit(0.0))
+    return hosts.join(sites, "site").select("host", F.log1p("hosts").alias("site_hosts"), (
+        (blocked + SMOOTHING / 2) / (others + SMOOTHING)).alias("site_blocked"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -76,7 +84,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     Columns of these names are replaced. ``rules`` is a short list of the form
     ``{"example.org/fr/": "allow"}``; the longest match wins. A page without a rule is
-    judged by the trees. When the rules cover no page, or only one verdict
+    judged by the trees, also one without an address, which counts as an empty one. When the rules cover no page, or only one verdict
     occurs, there is nothing to learn: then other pages get that verdict, else ``allow``.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -87,12 +95,10 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     known = _with_lexical_features(known.withColumn("blocked", (F.col("ruled") == "block").cast("double")))
     verdicts = [r.ruled for r in known.where("ruled is not null").select("ruled").distinct().collect()]
     if len(verdicts) == 2:
-        for ending in ("top", "site"):
-            statistics = _ending_statistics(known, ending)
-            known = known.join(statistics, ending, "left")
+        known = known.join(_site_statistics(known), "host")
         known = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
-        examples = known.where("blocked is not null").select("url", "features", "blocked").orderBy(
-            F.xxhash64("url"), "url").limit(SAMPLE)
+        examples = reliable_checkpoint(known.where("blocked is not null").select("url", "features", "blocked").orderBy(
+            F.xxhash64("url"), "url").limit(SAMPLE))  # the learner reads them many times
         trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=7, maxBins=32).fit(examples)
         known = trees.transform(known)
         other = F.when(F.col("prediction") == 1, "block").otherwise("allow")

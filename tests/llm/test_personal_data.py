@@ -3,7 +3,7 @@
 import random
 import re
 
-from shelfwise.llm.personal_data import find_personal_data, redacted
+from shelfwise.llm.personal_data import find_formats, find_personal_data, redacted
 
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,3 +81,11 @@ def test_redaction_keeps_the_rest(spark):
     assert out == sorted([(1, "Mail é [email], from [ip]!", "t"), (1, None, "t"), (None, "[email]", None),
                           (3, "nothing", "u"), (3, "nothing", "u")], key=lambda r: str(docs.sparkSession.createDataFrame([r], docs.schema).first()))
     assert redacted(docs.limit(0)).count() == 0
+
+
+def test_the_whole_word_before_is_read(spark):
+    """Made-up contexts: a long word, white space of all kinds, and none."""
+    long_word = "Kennung" * 20
+    texts = [f"x {long_word} \t\n\x0b\f\r a@b.de", f"{long_word}{' ' * 60}a@b.de", "a@b.de", " \n a@b.de"]
+    found = find_formats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.base[0].before for r in found] == [long_word.lower(), long_word.lower(), "", ""]

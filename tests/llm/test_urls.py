@@ -41,3 +41,12 @@ def test_trees_learn_from_ruled_addresses(spark):
     rows += [(1000, "http://q.org/7919123/104729123/13?a=4&b=1"), (1001, "http://h.org/abc")]
     found = judge(spark.createDataFrame(rows, "page_id long, url string"), {"bad/": "block", "good/": "allow"})
     assert {r.page_id: r.verdict for r in found.where("page_id >= 1000").collect()} == {1000: "block", 1001: "allow"}
+
+
+def test_one_blocked_site_does_not_decide_for_its_domain(spark):
+    """Addresses made up for the test: a rule blocks one .com site; other .com sites are judged by what they look like."""
+    rows = [(i, f"http://h{i}.bad/{i * 7919}/{i * 104729}?a={i}&b=1" if i % 2 else f"http://h{i}.good/{'abc' * (i % 3)}") for i in range(400)]
+    rows += [(i, f"http://shop.com/{i * 7919}/{i * 104729}?a={i}&b=1") for i in range(400, 500)]
+    rows += [(1000, "http://q.com/7919123/104729123?a=4&b=1"), (1001, "http://h.com/abc")]
+    found = judge(spark.createDataFrame(rows, "page_id long, url string"), {"bad/": "block", "shop.com/": "block", "good/": "allow"})
+    assert {r.page_id: r.verdict for r in found.where("page_id >= 1000").collect()} == {1000: "block", 1001: "allow"}
