@@ -38,7 +38,6 @@ from ..session import reliable_checkpoint
 # bound the similarity matrix held at once. Sparse vectors are densified over
 # the terms a block pair uses, so their blocks are smaller.
 DEFAULT_BLOCK_ROWS = 16384
-SPARSE_BLOCK_ROWS = 1024
 CHUNK_ROWS = 2048
 # Cells (seed x candidate) scored at once: bounds a task's matrices to ~64 MB each.
 CHUNK_CELLS = 8_000_000
@@ -95,25 +94,13 @@ def _round8(x: np.ndarray) -> np.ndarray:
     return np.floor(x * 1e8 + 0.5) / 1e8
 
 
-def _matrix(pdf: pd.DataFrame, sparse: bool, dim: int | None) -> np.ndarray:
+def _matrix(pdf: pd.DataFrame) -> np.ndarray:
     """Unit-length rows (zeros for missing or zero vectors)."""
-    n = len(pdf)
-    if sparse:
-        idx_lists = [np.asarray(v if v is not None else [], dtype=np.int64) for v in pdf["indices"]]
-        w_lists = [np.asarray(v if v is not None else [], dtype=np.float64) for v in pdf["weights"]]
-        used = np.unique(np.concatenate(idx_lists)) if n and any(len(i) for i in idx_lists) \
-            else np.zeros(0, dtype=np.int64)
-        m = np.zeros((n, max(len(used), 1)))
-        for r, (ix, w) in enumerate(zip(idx_lists, w_lists)):
-            if len(ix):
-                m[r, np.searchsorted(used, ix)] = w
-    else:
-        vecs = list(pdf["vec"])
-        width = dim or next((len(v) for v in vecs if v is not None), 1)
-        m = np.zeros((n, width))
-        for r, v in enumerate(vecs):
-            if v is not None and len(v):
-                m[r, :len(v)] = np.asarray(v, dtype=np.float64)
+    vecs = list(pdf["vec"])
+    m = np.zeros((len(vecs), next((len(v) for v in vecs if v is not None), 1)))
+    for r, v in enumerate(vecs):
+        if v is not None and len(v):
+            m[r, :len(v)] = np.asarray(v, dtype=np.float64)
     norms = np.linalg.norm(m, axis=1)
     safe = np.where(norms > 0, norms, 1.0)
     return m / safe[:, None]
@@ -127,25 +114,22 @@ def _chunk_rows(candidates: int) -> int:
     return max(1, min(CHUNK_ROWS, CHUNK_CELLS // max(1, candidates)))
 
 
-def all_pairs(items: DataFrame, blocks: int | None = None, sparse: bool = False,
+def all_pairs(items: DataFrame, blocks: int | None = None,
               block_rows: int = ALL_PAIRS_BLOCK_ROWS) -> DataFrame:
     """Every unordered pair of distinct items with its similarity.
 
-    items: ``id`` string plus ``vec`` array<double> (dense) or ``indices``
-    array<int> and ``weights`` array<double> (sparse); vectors may be null.
+    items: ``id`` string plus ``vec`` array<double>; vectors may be null.
     Output: product1_id < product2_id, similarity_score.
     """
-    blocks = blocks or block_count(items, min(block_rows, SPARSE_BLOCK_ROWS) if sparse
-                                   else block_rows)
-    payload = ["indices", "weights"] if sparse else ["vec"]
-    rep = _replicate(items.select("id", *payload), blocks)
+    blocks = blocks or block_count(items, block_rows)
+    rep = _replicate(items.select("id", "vec"), blocks)
     out_schema = T.StructType([T.StructField("product1_id", T.StringType()),
                                T.StructField("product2_id", T.StringType()),
                                T.StructField("similarity_score", T.DoubleType())])
 
     def score_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
         lb, rb = int(pdf["_lb"].iloc[0]), int(pdf["_rb"].iloc[0])
-        mat = _matrix(pdf, sparse, None)
+        mat = _matrix(pdf)
         ids = pdf["id"].to_numpy(dtype=object)
         li = np.nonzero((pdf["_b"] == lb).to_numpy())[0]
         ri = np.nonzero((pdf["_b"] == rb).to_numpy())[0]
@@ -229,7 +213,7 @@ def _best_per_row(score: np.ndarray, mask: np.ndarray | None, depth: np.ndarray,
 
 
 def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str | None = None,
-                   split_sides: bool = False, blocks: int | None = None, sparse: bool = False,
+                   split_sides: bool = False, blocks: int | None = None,
                    block_rows: int = DEFAULT_BLOCK_ROWS,
                    depth_b_col: str | None = None) -> DataFrame:
     """Per seed item, its best candidates among all other items, exactly.
@@ -244,9 +228,8 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
     Output: seed_id, side, rank (from 1), neighbour_id, sim, score; ranks up
     to the seed's depth.
     """
-    blocks = blocks or block_count(items, SPARSE_BLOCK_ROWS if sparse else block_rows)
-    payload = ["indices", "weights"] if sparse else ["vec"]
-    cols = ["id", *payload, F.col(depth_col).cast("int").alias("_depth"),
+    blocks = blocks or block_count(items, block_rows)
+    cols = ["id", "vec", F.col(depth_col).cast("int").alias("_depth"),
             F.col(depth_b_col or depth_col).cast("int").alias("_depth_b"),
             (F.coalesce(F.col(bonus_col), F.lit(0.0)) if bonus_col else F.lit(0.0))
             .cast("double").alias("_bonus")]
@@ -261,7 +244,7 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
 
     def best_in_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
         lb, rb = int(pdf["_lb"].iloc[0]), int(pdf["_rb"].iloc[0])
-        mat = _matrix(pdf, sparse, None)
+        mat = _matrix(pdf)
         ids = pdf["id"].to_numpy(dtype=object)
         # binary id order as integers, so comparisons and tie-breaks stay vectorised
         _, id_rank = np.unique(ids.astype(str), return_inverse=True)

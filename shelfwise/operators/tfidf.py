@@ -7,9 +7,8 @@ document's weights are raw term counts times ln((1+N)/(1+df)) + 1, scaled
 to unit Euclidean length.
 
 The vocabulary is bounded by ``max_features``, so it is the one table here
-that is broadcast. Similar documents are found with the block-wise cosine
-kernel on sparse vectors, which never joins on terms: a very common term
-cannot turn into a quadratic hot key.
+that is broadcast. Similar documents are found by inverted lists in blocks, without
+a join on terms: a very common term cannot turn into a quadratic hot key.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from .inverted import most_similar
-from .similarity import top_neighbours
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MAX_FEATURES = 10_000
@@ -85,13 +83,12 @@ def sparse_vectors(weights_df: DataFrame, vocab: DataFrame, docs: DataFrame) ->
         F.coalesce(F.col("_v.weight"), F.array().cast("array<double>")).alias("weights"))
 
 
-def similar_documents(vectors: DataFrame, n: int = 8, blocks: int | None = None) -> DataFrame:
+def similar_documents(vectors: DataFrame, n: int = 8) -> DataFrame:
     """Top ``n`` other documents per document by cosine (8 decimals), then id."""
-    items = vectors.select(F.col("doc").alias("id"), "indices", "weights",
-                           F.lit(n).alias("depth"))
-    nb = top_neighbours(items, "depth", sparse=True, blocks=blocks)
-    return nb.select(F.col("seed_id").alias("doc"), F.col("rank").cast("int"),
-                     F.col("neighbour_id").alias("similar_id"), F.col("sim").alias("similarity"))
+    found = most_similar(vectors.withColumnRenamed("doc", "query"), vectors, n + 1).where("doc <> query")
+    others = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("rank")))
+    return others.where(F.col("rank") <= n).select(
+        F.col("query").alias("doc"), "rank", F.col("doc").alias("similar_id"), "similarity")
 
 
 def concept_novelty(concepts: DataFrame, products: DataFrame, n: int = 8) -> DataFrame:
