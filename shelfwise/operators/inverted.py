@@ -108,9 +108,10 @@ def most_similar(queries: DataFrame, docs: DataFrame, n: int = 8, block: int = B
     """The ``n`` documents with the highest dot product for each query: rows (query, rank, doc, similarity).
 
     ``queries`` (``query``, ``indices``, ``weights``) and ``docs`` (``doc``, ``indices``, ``weights``) are sparse vectors
-    with weights of zero or more; ids are distinct strings. Similarities have 8 decimals, and
+    with weights of zero or more; ids are distinct strings, and rows without one are left out. Similarities have 8 decimals, and
     equal ones are ranked by id. Documents that share no term with a query count as 0 and fill up its list.
     """
+    docs, queries = docs.where("doc is not null"), queries.where("query is not null")
     blocks = max(1, -(-docs.count() // block))
     shares = max(1, -(-docs.sparkSession.sparkContext.defaultParallelism // blocks), -(-queries.count() // QUERIES))
 

@@ -82,7 +82,7 @@ def test_most_similar_over_many_blocks(spark):
 
 
 def test_novelty_of_copies_and_of_unknown_words(spark):
-    products = spark.createDataFrame([("b", "red cotton shirt"), ("a", "blue steel pan"), ("c", None)], "productid string, description string")
+    products = spark.createDataFrame([("b", "red cotton shirt"), ("a", "blue steel pan"), ("c", None), (None, "red pan")], "productid string, description string")
     concepts = spark.createDataFrame([(1, "Shirt COTTON red"), (2, "zzz"), (3, None), (4, "zzz")], "id int, description string")
     found = sorted((r.id, r["rank"], r.similar_id, r.novelty) for r in tf.concept_novelty(concepts, products).collect())
     assert found == [(1, 1, "b", 0.0), (1, 2, "a", 0.0), *[(i, k, p, 1.0) for i in (2, 3, 4) for k, p in ((1, "a"), (2, "b"))]]
