@@ -312,7 +312,7 @@ def top_neighbours(items: DataFrame, depth_col: str = "depth", bonus_col: str |
 def _best_in_group(n: int):
     """Best ``n`` members for the seeds of a group; rows with ``seed`` true are seeds, the others members."""
     def best_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
+        mat, ids = _matrix(pdf), pdf["id"].to_numpy(dtype=object)
         _, id_rank = np.unique(ids.astype(str), return_inverse=True)
         seeds, members = np.nonzero(pdf["seed"])[0], np.nonzero(~pdf["seed"])[0]
         out = [pd.DataFrame({"seed_id": pd.Series(dtype=object), "neighbour_id": pd.Series(dtype=object), "sim": pd.Series(dtype=float)})]
@@ -364,13 +364,13 @@ def _hashed_sample(items: DataFrame, size: int, seed: int) -> pd.DataFrame:
 def _lists_to_visit(items: DataFrame, centres: np.ndarray, n: int, recall: float, seed: int) -> int:
     """Number of nearest lists that hold the share ``recall`` of the sample's exact top ``n`` neighbours."""
     sample = _hashed_sample(items, PROBE_SAMPLE, seed + 1)
-    queries, query_ids = _matrix(sample, False, None), sample["id"].to_numpy(dtype=object)
+    queries, query_ids = _matrix(sample), sample["id"].to_numpy(dtype=object)
     order = np.argsort(-(queries @ centres.T), axis=1, kind="stable")
     place = np.argsort(order, axis=1)  # of each list in the order that a query visits them
 
     def nearest(batches):
         for pdf in batches:
-            mat, ids = _matrix(pdf, False, None), pdf["id"].to_numpy(dtype=object)
+            mat, ids = _matrix(pdf), pdf["id"].to_numpy(dtype=object)
             home = np.argmax(mat @ centres.T, axis=1)
             _, id_rank = np.unique(ids.astype(str), return_inverse=True)
             raw = queries @ mat.T
@@ -404,12 +404,12 @@ def approx_top_neighbours(items: DataFrame, n: int = 8, recall: float = 0.96, se
     total = items.count()
     if total == 0:
         return items.sparkSession.createDataFrame([], "seed_id string, rank int, neighbour_id string, sim double")
-    centres = np.unique(_matrix(_hashed_sample(items, math.ceil(math.sqrt(total)), seed), False, None), axis=0)
+    centres = np.unique(_matrix(_hashed_sample(items, math.ceil(math.sqrt(total)), seed)), axis=0)
     visits = min(len(centres), _lists_to_visit(items, centres, n, recall, seed))
 
     def assign(batches):
         for pdf in batches:
-            near = np.argsort(-(_matrix(pdf, False, None) @ centres.T), axis=1, kind="stable")[:, :visits]
+            near = np.argsort(-(_matrix(pdf) @ centres.T), axis=1, kind="stable")[:, :visits]
             yield pdf.assign(lists=list(near))
 
     listed = items.mapInPandas(assign, "id string, vec array<double>, lists array<int>")

@@ -60,3 +60,11 @@ def test_kernel_blocks_agree_with_brute_force(spark):
         for pid, _ in items:
             expect = sorted(((-truth[(pid, o)], o) for o, _ in items if o != pid))[:4]
             assert [n for _, n in sorted(got[pid])] == [o for _, o in expect], (blocks, pid)
+
+
+def test_approximate_lists_of_a_small_catalogue_are_exact(spark):
+    items = [(f"p{i:02d}", [math.sin(i), math.cos(i * 1.3), (i % 3) - 1.0]) for i in range(30)] + [("none", None), ("zero", [0.0] * 3)]
+    truth = _brute(items)
+    found = sim.approx_top_neighbours(spark.createDataFrame(items, "id string, vec array<double>"), 4).collect()
+    assert {r.seed_id for r in found} == {i for i, _ in items[:30]}
+    assert all(r.sim == pytest.approx(truth[r.seed_id, r.neighbour_id], abs=1e-8) for r in found)
