@@ -68,3 +68,14 @@ def test_approximate_lists_of_a_small_catalogue_are_exact(spark):
     found = sim.approx_top_neighbours(spark.createDataFrame(items, "id string, vec array<double>"), 4).collect()
     assert {r.seed_id for r in found} == {i for i, _ in items[:30]}
     assert all(r.sim == pytest.approx(truth[r.seed_id, r.neighbour_id], abs=1e-8) for r in found)
+
+
+def test_best_members_of_other_products(spark):
+    items = [(f"p{i:02d}", [math.sin(i), math.cos(i * 1.3), (i % 3) - 1.0]) for i in range(30)] + [("none", None)]
+    truth = _brute(items)
+    df = spark.createDataFrame(items, "id string, vec array<double>")
+    members = [i for i, _ in items[::3]]
+    found = {(r.seed_id, r["rank"]): r.neighbour_id for r in sim.best_among(df, df.where(df["id"].isin(members)), 3).collect()}
+    for seed, _ in items:
+        best = sorted((-truth[seed, m], m) for m in members if m != seed)[:3]
+        assert [found[seed, rank] for rank in (1, 2, 3)] == [m for _, m in best]
