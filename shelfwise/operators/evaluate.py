@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..session import reliable_checkpoint
 from .recommend import (TOP_N, cut_by_id, cut_by_score, rated_products, score_lists, seed_candidates, usable_ratings, user_seeds,
                         with_trust)
-from .similarity import block_count
 
 #: Neighbours fetched for each seed: what the reranked models need, of which the others take the best 8.
 FETCH, PER_SEED = 16, 8
@@ -38,7 +37,7 @@ def compare_recommenders(items: DataFrame, ratings: DataFrame, trust: DataFrame,
     held, history = reliable_checkpoint(held), reliable_checkpoint(history)
     seeds, rated = user_seeds(history), rated_products(history)
     alike = reliable_checkpoint(seed_candidates(items, seeds, rated, FETCH, split_sides=True))
-    trusted = reliable_checkpoint(seed_candidates(with_trust(items, trust), seeds, rated, FETCH, bonus_col="trust", blocks=block_count(items)))
+    trusted = reliable_checkpoint(seed_candidates(with_trust(items, trust), seeds, rated, FETCH, bonus_col="trust"))
     lists = {
         "model_1": cut_by_id(alike.where(F.col("pos") <= PER_SEED), PER_SEED),
         "model_2": trusted.where(F.col("pos") <= PER_SEED),

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import round8
 from .relational import top_n_per_group
-from .similarity import block_count, top_neighbours
+from .similarity import top_neighbours
 
 RECENT = 8
 TOP_N = 8
@@ -80,7 +80,6 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     items: id, vec (and ``bonus_col``) for every catalogue product.
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
     """
-    blocks = blocks or block_count(items)
     if split_sides:
         # per side, only the user's rated products on that side of the seed can be excluded
         mine = seeds.select("user_id", "seed_id").join(
@@ -204,7 +203,7 @@ def recommend_trusted_unrated(items: DataFrame, ratings: DataFrame, trust: DataF
     taken = usable_ratings(ratings).select(F.col("parent_asin").alias("id"), F.lit(-1e6).alias("_taken")).distinct()
     marked = with_trust(items, trust).join(taken, "id", "left").withColumn("trust", F.coalesce("_taken", "trust"))
     cands = seed_candidates(marked.drop("_taken"), seeds, rated_products(ratings.limit(0)), per_seed,
-                            bonus_col="trust", blocks=block_count(items))
+                            bonus_col="trust")
     return score_lists(exclude_rated(cands, ratings, "anyone"), seeds, n)
 
 
@@ -212,8 +211,7 @@ def recommend_trusted(items: DataFrame, ratings: DataFrame, trust: DataFrame,
                       n: int = TOP_N, per_seed: int = 8) -> DataFrame:
     """Model 2: neighbours ranked by similarity + trust score (0 when absent)."""
     seeds, rated = user_seeds(ratings), rated_products(ratings)
-    lists = seed_candidates(with_trust(items, trust), seeds, rated, per_seed, bonus_col="trust",
-                            blocks=block_count(items))
+    lists = seed_candidates(with_trust(items, trust), seeds, rated, per_seed, bonus_col="trust")
     return score_lists(lists, seeds, n)
 
 
@@ -241,8 +239,7 @@ def recommend_trusted_reranked(items: DataFrame, ratings: DataFrame, trust: Data
     """Model 4: model 2 candidates over-fetched to ``fetch``, reranked, ``n`` kept per seed."""
     keep = n if keep is None else keep
     seeds, rated = user_seeds(ratings), rated_products(ratings)
-    cands = seed_candidates(with_trust(items, trust), seeds, rated, fetch, bonus_col="trust",
-                            blocks=block_count(items))
+    cands = seed_candidates(with_trust(items, trust), seeds, rated, fetch, bonus_col="trust")
     if ranker is None:
         lists = cut_by_score(cands, keep, "score")
     else:
