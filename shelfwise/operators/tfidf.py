@@ -85,6 +85,7 @@ def sparse_vectors(weights_df: DataFrame, vocab: DataFrame, docs: DataFrame) ->
 
 def similar_documents(vectors: DataFrame, n: int = 8) -> DataFrame:
     """Top ``n`` other documents per document by cosine (8 decimals), then id."""
+    vectors = reliable_checkpoint(vectors)
     found = most_similar(vectors.withColumnRenamed("doc", "query"), vectors, n + 1).where("doc <> query")
     others = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("rank")))
     return others.where(F.col("rank") <= n).select(
@@ -102,8 +103,8 @@ def concept_novelty(concepts: DataFrame, products: DataFrame, n: int = 8) -> Dat
     weighted, vocab, docs = weights(products)
     concepts = concepts.withColumn("_text", F.sha2(F.coalesce("description", F.lit("")), 256))
     texts = concepts.groupBy(F.col("_text").alias("doc")).agg(F.coalesce(F.first("description"), F.lit("")).alias("text"))
-    asked = sparse_vectors(weigh(term_counts(texts), vocab), vocab, texts).withColumnRenamed("doc", "query")
-    found = most_similar(asked, sparse_vectors(weighted, vocab, docs), n).groupBy(F.col("query").alias("_text")).agg(
+    asked = reliable_checkpoint(sparse_vectors(weigh(term_counts(texts), vocab), vocab, texts).withColumnRenamed("doc", "query"))
+    found = most_similar(asked, reliable_checkpoint(sparse_vectors(weighted, vocab, docs)), n).groupBy(F.col("query").alias("_text")).agg(
         F.array_sort(F.collect_list(F.struct("rank", F.col("doc").alias("similar_id"), "similarity"))).alias("_found"))
     return concepts.join(found, "_text").withColumn("novelty", 1 - F.col("_found")[0]["similarity"]).select(
         *[F.col(c) for c in concepts.columns if c != "_text"], F.inline("_found"), "novelty")
