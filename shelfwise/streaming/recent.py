@@ -1,26 +1,19 @@
 """Each user's newest ratings, kept current from a stream.
 
-The state of a user is at most the rows that are kept, however many ratings the user has and in
-whatever order they come.
+What is kept of a user between two files is at most the rows that are wanted, however many ratings the user has
+and in whatever order they come.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.recommend import RECENT
-from ..sources.sinks import read_versions
+from ..operators.recommend import RECENT, recent_ratings
+from ..sources.sinks import committed_versions, read_version, write_version
 from ..sources.tables import SCHEMAS
-from .metrics import run_running_totals
 
-_COLUMNS = "review_id bigint, parent_asin string, rating double, favorite boolean"
-_KEPT = "review_id array<bigint>, parent_asin array<string>, rating array<double>, favorite array<boolean>"
-_RESULT = f"user_id string, rank int, {_COLUMNS}"
+_RESULT = "user_id string, rank int, review_id bigint, parent_asin string, rating double, favorite boolean"
 
 
 def rating_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -28,30 +21,29 @@ def rating_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     return spark.readStream.schema(SCHEMAS["ratings"]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def recent_ratings_stream(ratings: DataFrame, n: int = RECENT) -> DataFrame:
-    """For every user with new rows, the ``n`` ratings with the largest review_id so far; a repeated review_id counts once."""
-    names = ["review_id", "parent_asin", "rating", "favorite"]
-
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = {row[0]: row for row in zip(*state.get)} if state.exists else {}
-        for batch in batches:
-            newest = batch[names].nlargest(n, "review_id").astype(object)
-            for row in newest.where(newest.notna(), None).itertuples(index=False, name=None):
-                kept.setdefault(int(row[0]), (int(row[0]), *row[1:]))
-            kept = {i: kept[i] for i in sorted(kept, reverse=True)[:n]}
-        columns = [list(column) for column in zip(*kept.values())]
-        state.update(tuple(columns))
-        yield pd.DataFrame({"user_id": key[0], "rank": range(1, len(kept) + 1), **dict(zip(names, columns))})
-
-    return ratings.groupBy("user_id").applyInPandasWithState(keep, _RESULT, _KEPT, "update", GroupStateTimeout.NoTimeout)
+def merge_recent(kept: DataFrame, fresh: DataFrame, n: int = RECENT) -> DataFrame:
+    """The ``n`` ratings with the largest review_id of every user in ``kept`` or ``fresh``; a repeated review_id counts once."""
+    values = F.struct("parent_asin", "rating", "favorite")
+    rows = kept.select("user_id", "review_id", values.alias("row"), F.lit(0).alias("late")).unionByName(
+        fresh.select("user_id", "review_id", values.alias("row"), F.lit(1).alias("late")))
+    once = rows.groupBy("user_id", "review_id").agg(F.min_by("row", "late").alias("row"))
+    return recent_ratings(once.select("user_id", "review_id", "row.*"), n)
 
 
 def run_recent_ratings(ratings: DataFrame, root: str, checkpoint: str, n: int = RECENT) -> DataFrame:
     """Take in what the stream of ratings has new, and return every user's newest ratings.
 
-    Restarting with the same folders resumes after the last committed micro-batch.
+    Each micro-batch is merged into the rows kept by the one before and stored as a new version under ``root``. Restarting with
+    the same folders resumes after the last committed micro-batch, and a replayed one finds its version and changes nothing.
     """
-    run_running_totals(recent_ratings_stream(ratings, n), root, checkpoint)
-    rows = read_versions(ratings.sparkSession, root, _RESULT).withColumn("_batch", F.col("version").cast("long")).drop("version")
-    last = rows.groupBy("user_id").agg(F.max("_batch").alias("_batch"))
-    return rows.join(last, ["user_id", "_batch"], "left_semi").drop("_batch")
+    spark = ratings.sparkSession
+
+    def kept(before: float = float("inf")) -> DataFrame:
+        versions = [int(v) for v in committed_versions(spark, root) if int(v) < before]
+        return read_version(spark, root, max(versions, default=-1), _RESULT)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_version(merge_recent(kept(batch_id), batch, n), root, batch_id)
+
+    ratings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return kept()
