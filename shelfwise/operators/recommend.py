@@ -15,10 +15,9 @@ R_u candidates (R_u = number of products the user rated), so the best
 ``fetch + R_u`` neighbours of a seed always hold the best ``fetch``
 unrated ones; when larger and smaller ids are ranked apart, each side
 needs only ``fetch`` plus the user's rated products on that side. Each seed's neighbour depth is the largest such need among
-its users. To stop a popular seed's deep list from being read by every one
-of its users, neighbour ranks are grouped in power-of-two tiers and a
-(user, seed) joins only the tiers it needs: at most ``2 * (fetch + R_u)``
-rows per (user, seed), however deep the seed's list is.
+its users. It is kept as one ordered array, of which a (user, seed) reads only
+its own first ``fetch + R_u`` entries, so candidates become rows only after the
+user's rated products are out: at most ``fetch`` for each (user, seed) and side.
 """
 
 from __future__ import annotations
@@ -66,12 +65,6 @@ def user_seeds(ratings: DataFrame, n: int = RECENT) -> DataFrame:
                          F.coalesce(F.col("favorite"), F.lit(False)).alias("favorite"))
 
 
-def _tier(rank: Column, fetch: int) -> Column:
-    """Tier of a neighbour rank: 0 for ranks <= fetch, k for (fetch*2^(k-1), fetch*2^k]."""
-    return F.when(rank <= fetch, F.lit(0)).otherwise(
-        F.ceil(F.log2(rank.cast("double") / F.lit(float(fetch))))).cast("int")
-
-
 def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch: int,
                     split_sides: bool = False, bonus_col: str | None = None,
                     blocks: int | None = None) -> DataFrame:
@@ -80,39 +73,32 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     items: id, vec (and ``bonus_col``) for every catalogue product.
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
     """
+    own = rated.groupBy("user_id").agg(F.collect_list("product_id").alias("_rated"))
+    mine = seeds.select("user_id", "seed_id").join(own, "user_id", "left").withColumn(
+        "_rated", F.coalesce("_rated", F.array().cast("array<string>")))
     if split_sides:
         # per side, only the user's rated products on that side of the seed can be excluded
-        mine = seeds.select("user_id", "seed_id").join(
-            rated.select("user_id", F.col("product_id").alias("_p")), "user_id", "left")
-        per_side = mine.groupBy("user_id", "seed_id").agg(
-            F.sum(F.when(F.col("_p") > F.col("seed_id"), 1).otherwise(0)).alias("_ra"),
-            F.sum(F.when(F.col("_p") < F.col("seed_id"), 1).otherwise(0)).alias("_rb"))
-        need = per_side.select("user_id", "seed_id", F.explode(F.array(
-            F.struct(F.lit("A").alias("side"), (F.lit(fetch) + F.col("_ra")).alias("_need")),
-            F.struct(F.lit("B").alias("side"), (F.lit(fetch) + F.col("_rb")).alias("_need"))
-        )).alias("_s")).select("user_id", "seed_id", "_s.side", "_s._need")
-        depth = need.groupBy("seed_id").agg(
-            F.max(F.when(F.col("side") == "A", F.col("_need"))).alias("_depth"),
-            F.max(F.when(F.col("side") == "B", F.col("_need"))).alias("_depth_b"))
+        excluded = {"A": F.size(F.filter("_rated", lambda p: p > F.col("seed_id"))),
+                    "B": F.size(F.filter("_rated", lambda p: p < F.col("seed_id")))}
     else:
-        counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-        need = seeds.select("user_id", "seed_id").join(counts, "user_id", "left").select(
-            "user_id", "seed_id", F.lit("").alias("side"),
-            (F.lit(fetch) + F.coalesce(F.col("_r"), F.lit(0))).alias("_need"))
-        depth = need.groupBy("seed_id").agg(F.max("_need").alias("_depth"),
-                                            F.max("_need").alias("_depth_b"))
-    seeded = items.join(depth.withColumnRenamed("seed_id", "id"), "id", "left")
-    nb = top_neighbours(seeded, "_depth", bonus_col=bonus_col, split_sides=split_sides,
+        excluded = {"": F.size("_rated")}
+    mine = mine.select("*", *[(F.lit(fetch) + n).alias(f"_need{side}") for side, n in excluded.items()])
+    first, last = f"_need{min(excluded)}", f"_need{max(excluded)}"
+    depth = mine.groupBy(F.col("seed_id").alias("id")).agg(F.max(first).alias("_depth"), F.max(last).alias("_depth_b"))
+    nb = top_neighbours(items.join(depth, "id", "left"), "_depth", bonus_col=bonus_col, split_sides=split_sides,
                         blocks=blocks, depth_b_col="_depth_b")
-    nb = nb.withColumn("_tier", _tier(F.col("rank"), fetch))
-    wanted = need.select("user_id", "seed_id", "side", "_need", F.explode(
-        F.sequence(F.lit(0), _tier(F.col("_need"), fetch))).alias("_tier"))
-    cand = wanted.join(nb, ["seed_id", "side", "_tier"]).filter(F.col("rank") <= F.col("_need"))
-    cand = cand.join(rated.select("user_id", F.col("product_id").alias("neighbour_id")),
-                     ["user_id", "neighbour_id"], "left_anti")
-    best = top_n_per_group(cand, ["user_id", "seed_id", "side"],
-                           [F.desc("score"), F.asc("neighbour_id")], fetch, "pos")
-    return best.select("user_id", "seed_id", "side", "neighbour_id", "sim", "score", "pos")
+    near = nb.groupBy("seed_id").agg(*[F.array_sort(F.collect_list(F.when(
+        F.col("side") == side, F.struct("rank", "neighbour_id", "sim", "score")))).alias(f"_near{side}") for side in excluded])
+
+    def unrated(side: str) -> Column:
+        reach = F.slice(f"_near{side}", F.lit(1), F.col(f"_need{side}"))
+        free = F.array_except(F.transform(reach, lambda x: x["neighbour_id"]), F.col("_rated"))
+        return F.struct(F.lit(side).alias("side"), reach.alias("_near"), F.slice(free, 1, fetch).alias("_free"))
+
+    found = mine.join(near, "seed_id").select("user_id", "seed_id", F.inline(F.array(*map(unrated, excluded))))
+    best = found.select("user_id", "seed_id", "side", F.posexplode(
+        F.filter("_near", lambda x: F.array_contains("_free", x["neighbour_id"]))).alias("_at", "_n"))
+    return best.select("user_id", "seed_id", "side", "_n.neighbour_id", "_n.sim", "_n.score", (F.col("_at") + 1).alias("pos"))
 
 
 def cut_by_id(cands: DataFrame, n: int) -> DataFrame:
@@ -133,12 +119,12 @@ def score_lists(lists: DataFrame, seeds: DataFrame, n: int = TOP_N) -> DataFrame
     Seed weight = rating * (1.5 if favorite else 1) * (1 + 0.1 * min(k, 5)),
     k the length of that seed's list.
     """
-    k = F.count(F.lit(1)).over(Window.partitionBy("user_id", "seed_id"))
-    sized = lists.select("user_id", "seed_id", "neighbour_id", k.alias("_k"))
-    weighted = sized.join(seeds, ["user_id", "seed_id"]).select(
-        "user_id", "neighbour_id",
-        (F.col("rating") * F.when(F.col("favorite"), F.lit(1.5)).otherwise(F.lit(1.0))
-         * (F.lit(1.0) + F.lit(0.1) * F.least(F.col("_k"), F.lit(5)))).alias("_w"))
+    own = lists.groupBy("user_id", "seed_id").agg(F.collect_list("neighbour_id").alias("_list")).join(seeds, ["user_id", "seed_id"])
+    weight = (F.col("rating") * F.when(F.col("favorite"), F.lit(1.5)).otherwise(F.lit(1.0))
+              * (F.lit(1.0) + F.lit(0.1) * F.least(F.size("_list"), F.lit(5))))
+    # whole lists are dealt by user, which serves the sums as well as the ranks
+    weighted = own.select("user_id", "_list", weight.alias("_w")).repartition("user_id").select(
+        "user_id", "_w", F.explode("_list").alias("neighbour_id"))
     scores = weighted.groupBy("user_id", "neighbour_id").agg(round8(F.sum("_w")).alias("score"))
     top = top_n_per_group(scores, ["user_id"], [F.desc("score"), F.asc("neighbour_id")], n)
     return top.select("user_id", F.col("rank").cast("int"),

@@ -1,5 +1,7 @@
 """Recommenders against brute-force SQL, laws, and the ranker plug point."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +170,13 @@ def test_side_cut_with_heavy_rater_stays_exact(spark):
         got.setdefault(r["user_id"], []).append((r["rank"], r["product_id"]))
     for user, lst in _brute_model1_by_id(items, ratings, 3, 8).items():
         assert [p for _, p in sorted(got.get(user, []))] == lst, user
+
+
+@pytest.mark.parametrize("order", ["id", "score"])
+def test_single_candidates_are_not_dealt_anew(spark, order):
+    """Lists stay whole until each user's sums, so what is shuffled doesn't grow with the neighbours read per seed."""
+    items = spark.createDataFrame([(f"p{i}", [1.0, float(i)]) for i in range(9)], "id string, vec array<double>")
+    ratings = spark.createDataFrame([(1, "u", "p1", 5.0, True), (2, "v", "p4", 3.0, False)],
+                                    "review_id long, user_id string, parent_asin string, rating double, favorite boolean")
+    plan = rec.recommend_similar(items, ratings, order)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\([^)]*neighbour_id", plan)
