@@ -67,10 +67,10 @@ def user_seeds(ratings: DataFrame, n: int = RECENT) -> DataFrame:
 
 def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch: int,
                     split_sides: bool = False, bonus_col: str | None = None,
-                    blocks: int | None = None) -> DataFrame:
+                    blocks: int | None = None, members: DataFrame | None = None) -> DataFrame:
     """Per (user, seed[, side]) the best ``fetch`` neighbours the user has not rated.
 
-    items: id, vec (and ``bonus_col``) for every catalogue product.
+    items: id, vec (and ``bonus_col``) for every catalogue product. With ``members`` (``id``) only those are neighbours.
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
     """
     own = rated.groupBy("user_id").agg(F.collect_list("product_id").alias("_rated"))
@@ -86,7 +86,7 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     first, last = f"_need{min(excluded)}", f"_need{max(excluded)}"
     depth = mine.groupBy(F.col("seed_id").alias("id")).agg(F.max(first).alias("_depth"), F.max(last).alias("_depth_b"))
     nb = top_neighbours(items.join(depth, "id", "left"), "_depth", bonus_col=bonus_col, split_sides=split_sides,
-                        blocks=blocks, depth_b_col="_depth_b")
+                        blocks=blocks, depth_b_col="_depth_b", members=members)
     near = nb.groupBy("seed_id").agg(*[F.array_sort(F.collect_list(F.when(
         F.col("side") == side, F.struct("rank", "neighbour_id", "sim", "score")))).alias(f"_near{side}") for side in excluded])
 
@@ -182,15 +182,12 @@ def recommend_trusted_unrated(items: DataFrame, ratings: DataFrame, trust: DataF
                               n: int = TOP_N, per_seed: int = 8) -> DataFrame:
     """Model 2 over products that nobody has rated yet.
 
-    Products with a rating are marked down so far that they follow all others
-    in a seed's neighbours, and then dropped.
+    Seeds are compared only with products that have no rating, often a small part of the catalogue.
     """
     seeds = user_seeds(ratings)
-    taken = usable_ratings(ratings).select(F.col("parent_asin").alias("id"), F.lit(-1e6).alias("_taken")).distinct()
-    marked = with_trust(items, trust).join(taken, "id", "left").withColumn("trust", F.coalesce("_taken", "trust"))
-    cands = seed_candidates(marked.drop("_taken"), seeds, rated_products(ratings.limit(0)), per_seed,
-                            bonus_col="trust")
-    return score_lists(exclude_rated(cands, ratings, "anyone"), seeds, n)
+    lists = seed_candidates(with_trust(items, trust), seeds, rated_products(ratings.limit(0)), per_seed, bonus_col="trust",
+                            members=exclude_rated(items.select("id"), ratings, "anyone", "id"))
+    return score_lists(lists, seeds, n)
 
 
 def recommend_trusted(items: DataFrame, ratings: DataFrame, trust: DataFrame,

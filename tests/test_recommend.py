@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import recommend as rec
+from shelfwise.operators.similarity import top_neighbours
 from shelfwise.plans import recommend as P
 from tests.conftest import assert_same_rows
 
@@ -180,3 +181,9 @@ def test_single_candidates_are_not_dealt_anew(spark, order):
                                     "review_id long, user_id string, parent_asin string, rating double, favorite boolean")
     plan = rec.recommend_similar(items, ratings, order)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\([^)]*neighbour_id", plan)
+
+
+def test_seeds_are_compared_with_given_members_only(spark):
+    items = spark.createDataFrame([("a", [1.0, 0.0], 1), ("b", [1.0, 0.1], None), ("c", [0.0, 1.0], None)], "id string, vec array<double>, depth int")
+    found = top_neighbours(items, members=items.where("id = 'c'").select("id")).collect()
+    assert [(r["seed_id"], r["neighbour_id"], r["sim"]) for r in found] == [("a", "c", 0.0)]
