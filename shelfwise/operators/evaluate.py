@@ -36,7 +36,7 @@ def compare_recommenders(items: DataFrame, ratings: DataFrame, trust: DataFrame,
     held, history = hold_out(ratings)
     held, history = reliable_checkpoint(held), reliable_checkpoint(history)
     seeds, rated = user_seeds(history), rated_products(history)
-    alike = reliable_checkpoint(seed_candidates(items, seeds, rated, FETCH, split_sides=True))
+    alike = reliable_checkpoint(seed_candidates(items, seeds, rated, FETCH, split_sides=True, by_id=True))
     trusted = reliable_checkpoint(seed_candidates(with_trust(items, trust), seeds, rated, FETCH, bonus_col="trust"))
     lists = {
         "model_1": cut_by_id(alike.where(F.col("pos") <= PER_SEED), PER_SEED),

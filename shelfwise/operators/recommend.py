@@ -67,11 +67,14 @@ def user_seeds(ratings: DataFrame, n: int = RECENT) -> DataFrame:
 
 def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch: int,
                     split_sides: bool = False, bonus_col: str | None = None,
-                    blocks: int | None = None, members: DataFrame | None = None) -> DataFrame:
+                    blocks: int | None = None, members: DataFrame | None = None, by_id: bool = False) -> DataFrame:
     """Per (user, seed[, side]) the best ``fetch`` neighbours the user has not rated.
 
     items: id, vec (and ``bonus_col``) for every catalogue product. With ``members`` (``id``) only those are neighbours.
     Output: user_id, seed_id, side, neighbour_id, sim, score, pos (1..fetch).
+
+    ``by_id`` is for split sides of which ``cut_by_id`` keeps at most ``fetch``. Smaller ids come first there, so larger ones
+    are compared only with seeds that have too few unrated products with a smaller id.
     """
     own = rated.groupBy("user_id").agg(F.collect_list("product_id").alias("_rated"))
     mine = seeds.select("user_id", "seed_id").join(own, "user_id", "left").withColumn(
@@ -86,7 +89,7 @@ def seed_candidates(items: DataFrame, seeds: DataFrame, rated: DataFrame, fetch:
     first, last = f"_need{min(excluded)}", f"_need{max(excluded)}"
     depth = mine.groupBy(F.col("seed_id").alias("id")).agg(F.max(first).alias("_depth"), F.max(last).alias("_depth_b"))
     nb = top_neighbours(items.join(depth, "id", "left"), "_depth", bonus_col=bonus_col, split_sides=split_sides,
-                        blocks=blocks, depth_b_col="_depth_b", members=members)
+                        blocks=blocks, depth_b_col="_depth_b", members=members, fill_up=by_id)
     near = nb.groupBy("seed_id").agg(*[F.array_sort(F.collect_list(F.when(
         F.col("side") == side, F.struct("rank", "neighbour_id", "sim", "score")))).alias(f"_near{side}") for side in excluded])
 
@@ -171,7 +174,7 @@ def recommend_similar(items: DataFrame, ratings: DataFrame, order: str = "id",
     """
     seeds, rated = user_seeds(ratings), rated_products(ratings)
     if order == "id":
-        cands = seed_candidates(items, seeds, rated, per_seed, split_sides=True)
+        cands = seed_candidates(items, seeds, rated, per_seed, split_sides=True, by_id=True)
         lists = cut_by_id(cands, per_seed)
     else:
         lists = seed_candidates(items, seeds, rated, per_seed)
@@ -208,7 +211,7 @@ def recommend_reranked(items: DataFrame, ratings: DataFrame, n: int = TOP_N,
     """
     keep = n // 2 if keep is None else keep
     seeds, rated = user_seeds(ratings), rated_products(ratings)
-    cands = cut_by_id(seed_candidates(items, seeds, rated, fetch, split_sides=True), fetch)
+    cands = cut_by_id(seed_candidates(items, seeds, rated, fetch, split_sides=True, by_id=True), fetch)
     if ranker is None:
         lists = cut_by_score(cands, keep, "sim")
     else:

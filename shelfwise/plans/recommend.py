@@ -84,7 +84,7 @@ def rerank_with_ranker(spark: SparkSession, base: str, field: str = "description
     items = description_items(spark, base, field)
     ratings = _ratings(spark, base)
     seeds, rated = rec.user_seeds(ratings), rec.rated_products(ratings)
-    cands = rec.cut_by_id(rec.seed_candidates(items, seeds, rated, 16, split_sides=True), 16)
+    cands = rec.cut_by_id(rec.seed_candidates(items, seeds, rated, 16, split_sides=True, by_id=True), 16)
     ranked = rec.rerank(cands, rec.score_order_ranker, 4, "sim", titles=_titles(spark, base))
     return ranked.select("user_id", "seed_id", F.col("pos").alias("rank"), "neighbour_id")
 

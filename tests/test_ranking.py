@@ -39,6 +39,23 @@ def test_lists_equal_brute_force_and_stay_short(sided, with_bonus):
     assert found == want
 
 
+@pytest.mark.parametrize("depth", [3, 40])
+def test_larger_ids_only_fill_up_short_lists(depth):
+    rng = np.random.default_rng(8)
+    mat = rng.standard_normal((700, 5))
+    mat[::7] = 0
+    mat /= np.maximum(np.linalg.norm(mat, axis=1), 1e-9)[:, None]
+    ids = np.array([f"m{i:05d}" for i in range(len(mat))], dtype=object)
+    found = []
+    for fill_up in (False, True):
+        lists = BestLists(ids, mat.astype(np.float32), {side: np.full(len(mat), depth) for side in "AB"}, fill_up=fill_up)
+        for start in range(0, len(mat), 90):
+            part = mat[start:start + 90]
+            lists.take(ids[start:start + 90], part.astype(np.float32), lambda s, m: _finish(np.einsum("ij,ij->i", mat[s], part[m])))
+        found.append({(side, s, r, i) for side, places, ranks, names, *_ in lists.results() for s, r, i in zip(places, ranks, names)})
+    assert found[1] == {x for x in found[0] if x[0] == "B" or x[1] < depth}
+
+
 def test_shares_have_a_partition_each(spark):
     rows = spark.range(500).select(F.col("id").cast("string").alias("id"))
     dealt = stream_past(rows, rows, 7).select("share", F.spark_partition_id().alias("at")).distinct().collect()
