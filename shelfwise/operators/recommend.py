@@ -239,14 +239,22 @@ RANKED_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                               T.StructField("pos", T.IntegerType())])
 
 
+def one_line(text: Column) -> Column:
+    """Text with each run of white space as one space."""
+    return F.regexp_replace(text, r"\s+", " ")
+
+
 def rank_prompt(seed_title: Column, cands: Column) -> Column:
-    """Prompt text asking a ranking model to order candidate ids, one tab-separated line per candidate."""
-    def line(value: Column) -> Column:
-        return F.regexp_replace(F.coalesce(value, F.lit("")), r"\s+", " ")
+    """Prompt text asking a ranking model to order candidate ids, one tab-separated line per candidate.
+
+    Titles hold no line breaks or tabs; missing ones are left empty.
+    """
+    def known(title: Column) -> Column:
+        return F.coalesce(title, F.lit(""))
 
-    lines = F.transform(cands, lambda c: F.concat_ws("\t", c["neighbour_id"], c["score"].cast("string"), line(c["title"])))
+    lines = F.transform(cands, lambda c: F.concat_ws("\t", c["neighbour_id"], c["score"].cast("string"), known(c["title"])))
     return F.concat(
-        F.lit("A customer liked this product: "), line(seed_title),
+        F.lit("A customer liked this product: "), known(seed_title),
         F.lit("\nBelow are other products, one per line, as id, likeness and title. Answer only with their ids, "
               "the best suggestion for this customer first, with commas between them.\n\n"),
         F.array_join(lines, "\n"))
@@ -266,15 +274,18 @@ def rerank(cands: DataFrame, ranker: Callable, keep: int, score: str = "score",
     """
     c = cands
     if titles is not None:
-        titles = titles.groupBy("productid").agg(F.max("title").alias("title"))
-        c = c.join(titles.select(F.col("productid").alias("neighbour_id"), "title"),
+        # white space is tidied once per product here, not once per candidate in the prompts
+        titles = titles.groupBy("productid").agg(one_line(F.max("title")).alias("title"))
+        # titles are few beside candidates, which then needn't be sorted to find theirs
+        c = c.join(titles.select(F.col("productid").alias("neighbour_id"), "title").hint("shuffle_hash"),
                    "neighbour_id", "left")
     else:
         c = c.withColumn("title", F.lit(None).cast("string"))
     seed_titles = (titles.select(F.col("productid").alias("seed_id"),
                                  F.col("title").alias("seed_title"))
                    if titles is not None else None)
-    grouped = c.groupBy("user_id", "seed_id").agg(F.array_sort(F.collect_list(F.struct(
+    # dealt as rows: lists begun before would hold one candidate each
+    grouped = c.repartition("user_id", "seed_id").groupBy("user_id", "seed_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("pos"), F.col("neighbour_id"), F.col(score).alias("score"), F.col("title"))))
         .alias("cands"))
     if seed_titles is not None:

@@ -104,6 +104,24 @@ def test_failing_ranker_falls_back_to_first_half(spark, base):
     assert bad.count() == 0
 
 
+def test_candidates_are_neither_sorted_for_titles_nor_listed_one_by_one(spark):
+    cands = spark.createDataFrame([("u", "S", "A", 0.5, 1), ("u", "S", "B", 0.25, 2), ("u", "S", "C", 0.125, 3)],
+                                  "user_id string, seed_id string, neighbour_id string, score double, pos int")
+    titles = spark.createDataFrame([("S", "Toy\n train"), ("A", "Red\t\tkite"), ("B", None)], "productid string, title string")
+
+    def last_if_tidy(prompts):
+        told = "product: Toy train\n" in prompts[0] and prompts[0].endswith("\n\nA\t0.5\tRed kite\nB\t0.25\t\nC\t0.125\t")
+        return prompts.map(lambda _: "C, A" if told else None)
+
+    out = rec.rerank(cands, last_if_tidy, 4, titles=titles)
+    assert [(r.neighbour_id, r.pos) for r in out.orderBy("pos").collect()] == [("C", 1), ("A", 2)]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Join" in line and "[neighbour_id" in line)
+    assert "ShuffledHashJoin" in joined
+    # whole lists are made from rows that were dealt by user and seed before
+    assert plan.index("partial_collect_list") < plan.index("REPARTITION_BY_COL")
+
+
 def test_offline_ranker_equals_default_rerank(spark, base):
     a = {(r[0], r[1], r[2]) for r in P.rerank_with_ranker(spark, base)
          .select("user_id", "seed_id", "neighbour_id").collect()}
